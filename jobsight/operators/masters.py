@@ -131,3 +131,32 @@ def build_company_master_legacy(staging: DataFrame) -> DataFrame:
     """One company row per staged row, numbered in load order, as the original job wrote them."""
     numbered = number_rows(staging.select("ingest_seq", "company"), [F.col("ingest_seq")], "cmp_id")
     return numbered.select(F.col("cmp_id"), F.col("company").alias("cmp_name"), *_null_attributes())
+
+
+def refresh_ages(master: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """Recompute run date, age and active flag of every job; ages move with the clock."""
+    age = posting_age("job_date_posted", as_of)
+    return (
+        master.withColumn("current_date", run_date(as_of))
+        .withColumn("job_total_days", age)
+        .withColumn("job_active_flag", active_flag("job_total_days"))
+        .select(*JOB_MASTER_COLUMNS)
+    )
+
+
+def upsert_job_master(
+    master: DataFrame, batch: DataFrame, covered_rows: int, as_of: _dt.date | str | None = None, legacy: bool = False
+) -> DataFrame:
+    """Merge newly staged rows into a job master built over the first ``covered_rows`` staged rows.
+
+    Every row of ``batch`` was loaded after the rows the master covers, so a
+    key's latest sighting in the batch replaces its master row, a new key's
+    job_id is ``covered_rows`` plus its position in the batch, keys absent
+    from the batch keep their row, and every job's age is recomputed. The
+    result equals ``build_job_master`` over old plus new staging.
+    """
+    winners = latest_per_key(batch).drop("count_records")
+    positions = row_positions(batch).withColumn("position", F.col("position") + F.lit(covered_rows))
+    fresh = enrich_jobs(winners.join(positions, "ingest_seq"), as_of, legacy)
+    kept = master.join(fresh.select("job_post_id"), "job_post_id", "left_anti")
+    return refresh_ages(kept, as_of).unionByName(fresh)

@@ -110,23 +110,31 @@ def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | st
     )
 
 
-def recent_per_search(matches: DataFrame, searches: DataFrame) -> DataFrame:
-    """The newest ``max_results`` matches of each search, ranked by parsed date then ingest_seq.
-
-    The row-number filter is first applied with the largest limit of any
-    search as a constant, which Spark plans as a partial per-task top-n
-    before the shuffle; the per-search limit is then applied exactly.
+def ranked_matches(matches: DataFrame, searches: DataFrame) -> DataFrame:
+    """The newest ``max_results`` matches of each search with their rank and parsed date (``_d``).
+
+    Order: parsed date descending with unparsed dates last, then ingest_seq
+    descending. The row-number filter is first applied with the largest
+    limit of any search as a constant, which Spark plans as a partial
+    per-task top-n before the shuffle, so a search matching a large share of
+    staging sends at most that many rows per task; the per-search limit is
+    then applied exactly.
     """
-    d = parse_posting_date("date")
     order = Window.partitionBy("search_id").orderBy(F.col("_d").desc_nulls_last(), F.col("ingest_seq").desc())
     limit = searches.agg(F.max("max_results")).first()[0] or 0
-    ranked = (
-        matches.withColumn("_d", d)
+    return (
+        matches.withColumn("_d", parse_posting_date("date"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= F.lit(limit))
         .where(F.col("rank") <= F.col("max_results"))
+        .withColumn("rank", F.col("rank").cast("int"))
     )
-    return ranked.select("search_id", F.col("rank").cast("int").alias("rank"), "ingest_seq", F.col("_d").alias("date"))
+
+
+def recent_per_search(matches: DataFrame, searches: DataFrame) -> DataFrame:
+    """(search_id, rank, ingest_seq, date) of the newest matches of each search."""
+    ranked = ranked_matches(matches, searches)
+    return ranked.select("search_id", "rank", "ingest_seq", F.col("_d").alias("date"))
 
 
 def keyword_matches(jobs: DataFrame, searches: DataFrame, title: str = "job_title") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,8 +36,16 @@ def company_master(spark: SparkSession, root: str) -> DataFrame:
     return build_company_master(read_staging(spark, root))
 
 
-def store(spark: SparkSession) -> TableStore:
-    return TableStore.for_session(spark)
+def store(spark: SparkSession, root: str) -> TableStore:
+    """The stored tables maintained from the input tables in ``root``.
+
+    Each input folder gets its own namespace in the session's store, so state
+    kept between runs (histories, loaded-file records) never mixes sources.
+    """
+    base = TableStore.for_session(spark)
+    name = root.rstrip("/").rsplit("/", 1)[-1] or "root"
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return TableStore(spark, f"{base.root}/{name}-{digest}", base.fmt)
 
 
 def durable(df: DataFrame) -> DataFrame:

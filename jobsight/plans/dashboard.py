@@ -16,7 +16,7 @@ from jobsight.plans.common import company_master, durable, job_master, store
 
 def _stored_summary(spark: SparkSession, root: str, name: str) -> DataFrame:
     rows = S.count_by(job_master(spark, root), *S.SUMMARY_KEYS[name])
-    return store(spark).replace(S.SUMMARY_TABLES[name], rows)
+    return store(spark, root).replace(S.SUMMARY_TABLES[name], rows)
 
 
 def jobs_by_company(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +54,7 @@ def store_summaries(spark: SparkSession, long: DataFrame) -> dict[str, DataFrame
     so the seven writes read it back instead of re-running the aggregate.
     """
     long = durable(long)
-    st = store(spark)
+    st = store(spark, root)
     return {S.SUMMARY_TABLES[n]: st.replace(S.SUMMARY_TABLES[n], S.summary_rows(long, n)) for n in S.SUMMARY_KEYS}
 
 
@@ -62,12 +62,12 @@ def all_summaries(spark: SparkSession, root: str) -> DataFrame:
     """All seven summaries from one aggregate; stores each as its own table."""
     long = S.all_summaries(job_master(spark, root))
     store_summaries(spark, long)
-    return store(spark).replace("all_summaries", long)
+    return store(spark, root).replace("all_summaries", long)
 
 
 def posting_dates(spark: SparkSession, root: str) -> DataFrame:
     """Parsed posting date and employer per job, stored as the job_posting_in_month table."""
-    return store(spark).replace("job_posting_in_month", S.posting_dates(job_master(spark, root)))
+    return store(spark, root).replace("job_posting_in_month", S.posting_dates(job_master(spark, root)))
 
 
 def jobs_in_month(spark: SparkSession, root: str, month: int = 4, year: int | None = None) -> DataFrame:
@@ -130,4 +130,4 @@ def dashboard_panels(spark: SparkSession, root: str, month: int = 4, year: int |
     """
     master = durable(job_master(spark, root))
     panels = R.dashboard_panels(master, company_master(spark, root), month, year)
-    return store(spark).replace("dashboard_panels", panels)
+    return store(spark, root).replace("dashboard_panels", panels)

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def build_job_master(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Rebuild and replace the stored job master; record the insert/update counts of the run."""
-    st = store(spark)
+    st = store(spark, root)
     counts = st.replace("job_master_transactions", M.transaction_counts(staging(spark, root)))
     row = counts.first()
     log.info("job master: %s inserts, %s updates", row["inserts"], row["updates"])
@@ -30,12 +30,12 @@ def build_job_master(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Data
 
 def build_job_master_legacy(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The job master as the original job built it: job_function carries the filled level."""
-    return store(spark).replace("job_master", job_master(spark, root, as_of, legacy=True))
+    return store(spark, root).replace("job_master", job_master(spark, root, as_of, legacy=True))
 
 
 def build_company_master(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and replace the stored company master: one row per distinct employer name."""
-    return store(spark).replace("company_master", company_master(spark, root)).select(
+    return store(spark, root).replace("company_master", company_master(spark, root)).select(
         *COMPANY_MASTER_SCHEMA.fieldNames()
     )
 
@@ -43,7 +43,7 @@ def build_company_master(spark: SparkSession, root: str) -> DataFrame:
 def build_company_master_legacy(spark: SparkSession, root: str) -> DataFrame:
     """One company row per staged row, appended to the stored table on every run (no key check)."""
     rows = M.build_company_master_legacy(staging(spark, root))
-    st = store(spark)
+    st = store(spark, root)
     batch = st.append("company_master_legacy", rows)
     return spark.read.schema(COMPANY_MASTER_SCHEMA).parquet(f"{batch}/rows")
 

@@ -17,7 +17,7 @@ def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_postings(spark: SparkSession, root: str) -> DataFrame:
     """Reason per staged row; valid rows go to a clean table, the rest to a quarantine table."""
     flagged = Q.quarantine_invalid_postings(staging(spark, root))
-    st = store(spark)
+    st = store(spark, root)
     st.replace("staging_clean", flagged.where(F.col("reason").isNull()).select(*STAGING_SCHEMA.fieldNames()))
     st.replace("staging_quarantine", flagged.where(F.col("reason").isNotNull()))
     return flagged.select("ingest_seq", "reason")
@@ -58,7 +58,7 @@ def posting_change_history(spark: SparkSession, root: str) -> DataFrame:
     first_ingest_seq; only later rows are merged in. The merged table is
     written as a new version, so the history being read is never overwritten.
     """
-    st = store(spark)
+    st = store(spark, root)
     rows = staging(spark, root)
     history = st.read("posting_history") if st.exists("posting_history") else None
     if history is not None:

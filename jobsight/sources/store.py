@@ -106,6 +106,30 @@ class TableStore:
             side_df.write.format(self.fmt).save(f"{pending}/{name}")
         return self._commit(pending, table, "batch", _BATCH)
 
+    def stage(self, table: str, parts: dict[str, DataFrame], split_by: str) -> str:
+        """Write several parts at once, each partitioned by ``split_by``, into a hidden folder.
+
+        ``commit_split`` then publishes one value of ``split_by`` at a time as
+        its own batch, so a long load can stop and resume between batches
+        after computing everything in one pass.
+        """
+        staged = self._pending(table)
+        for name, df in parts.items():
+            df.write.format(self.fmt).partitionBy(split_by).save(f"{staged}/{name}")
+        return staged
+
+    def commit_split(self, table: str, staged: str, split_by: str, value) -> str:
+        """Publish the parts of one ``split_by`` value of a staged write as one new batch."""
+        fs = self._fs(staged)
+        pending = self._pending(table)
+        fs.mkdirs(self._path(pending))
+        for status in fs.listStatus(self._path(staged)):
+            part = status.getPath().getName()
+            src = self._path(f"{staged}/{part}/{split_by}={value}")
+            if fs.exists(src):
+                fs.rename(src, self._path(f"{pending}/{part}"))
+        return self._commit(pending, table, "batch", _BATCH)
+
     def read(self, table: str, schema: T.StructType | None = None, part: str = "rows") -> DataFrame | None:
         """The current contents: latest version of a replaced table, or all batches of an appended one."""
         folder = self.path(table)
