@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators.masters import build_company_master, build_job_master
-from jobsight.sources.store import TableStore
+from jobsight.sources.store import TableStore, durable
 from jobsight.sources.tables import read_search_terms, read_snapshot_files, read_staging
 
 # Reports are pinned to an as-of date so that a rerun over the same staging
@@ -46,18 +46,3 @@ def store(spark: SparkSession, root: str) -> TableStore:
     name = root.rstrip("/").rsplit("/", 1)[-1] or "root"
     digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
     return TableStore(spark, f"{base.root}/{name}-{digest}", base.fmt)
-
-
-def durable(df: DataFrame) -> DataFrame:
-    """Cut a long lineage by checkpointing into the cluster's shared checkpoint folder.
-
-    The folder is the session's ``spark.checkpoint.dir``; a reliable checkpoint
-    survives the loss of the executors that computed it.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        sc.setCheckpointDir(folder)
-    return df.checkpoint()

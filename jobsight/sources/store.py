@@ -147,3 +147,18 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(paths)
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Cut a long lineage by checkpointing into the cluster's shared checkpoint folder.
+
+    The folder is the session's ``spark.checkpoint.dir``; a reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint()
