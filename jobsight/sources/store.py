@@ -91,13 +91,29 @@ class TableStore:
         versions = self._children(self.path(table), _VERSION)
         return versions[-1][1] if versions else None
 
-    def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's new version and switch to it; returns the stored table."""
+    def replace(self, table: str, df: DataFrame, **side: DataFrame) -> DataFrame:
+        """Write ``df`` as the table's new version and switch to it; returns the stored table.
+
+        Side tables (such as how much input the version covers) are written
+        inside the version under hidden names and switch with it.
+        """
         pending = self._pending(table)
         df.write.format(self.fmt).save(pending)
+        for name, side_df in side.items():
+            side_df.write.format(self.fmt).save(f"{pending}/_{name}")
         self._commit(pending, table, "v", _VERSION)
         return self.read(table, df.schema)
 
+    def read_side(self, table: str, name: str) -> DataFrame | None:
+        """A side table of the current version, or None."""
+        version = self.current_version(table)
+        if version is None:
+            return None
+        path = f"{version}/_{name}"
+        if not self._fs(path).exists(self._path(path)):
+            return None
+        return self.spark.read.format(self.fmt).load(path)
+
     def append(self, table: str, df: DataFrame, **side: DataFrame) -> str:
         """Commit ``df`` (and optional side tables) as one new batch of the table."""
         pending = self._pending(table)
