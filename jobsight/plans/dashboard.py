@@ -47,7 +47,7 @@ def jobs_by_type_and_seniority(spark: SparkSession, root: str) -> DataFrame:
     return _stored_summary(spark, root, "jobs_by_type_and_seniority")
 
 
-def store_summaries(spark: SparkSession, long: DataFrame) -> dict[str, DataFrame]:
+def store_summaries(spark: SparkSession, root: str, long: DataFrame) -> dict[str, DataFrame]:
     """Write the seven summary tables out of the long table; returns them by table name.
 
     The long table is checkpointed once into the session's checkpoint folder,
@@ -61,7 +61,7 @@ def store_summaries(spark: SparkSession, long: DataFrame) -> dict[str, DataFrame
 def all_summaries(spark: SparkSession, root: str) -> DataFrame:
     """All seven summaries from one aggregate; stores each as its own table."""
     long = S.all_summaries(job_master(spark, root))
-    store_summaries(spark, long)
+    store_summaries(spark, root, long)
     return store(spark, root).replace("all_summaries", long)
 
 
