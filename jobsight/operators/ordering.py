@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsight.sources.store import durable
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -69,3 +71,30 @@ def top_k(df: DataFrame, value: str, label: str, k: int = 20, rank_col: str = "r
     order = [F.col(value).desc(), F.col(label).asc_nulls_last()]
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def lag_within_key(
+    df: DataFrame, key: str, order: str, value: str, out_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: ``value`` of the previous row of the same ``key`` in ``order`` (null for a key's first row).
+
+    A window partitioned by ``key`` would sort a dominant key in one task.
+    Here rows are range-partitioned on (key, order), so a dominant key spans
+    many partitions; the lag is taken inside each (partition, key) slice and
+    each slice's first row takes the last row of the previous non-empty
+    partition when that row has the same key. The carried rows form a table
+    with one row per partition. ``order`` must be unique within a key.
+    """
+    n = _partition_count(df, num_partitions)
+    ranged = durable(df.repartitionByRange(n, F.col(key), F.col(order)).withColumn("_pid", F.spark_partition_id()))
+    slice_w = Window.partitionBy("_pid", key).orderBy(order)
+    local = ranged.withColumn(out_col, F.lag(value).over(slice_w)).withColumn("_first", F.row_number().over(slice_w) == 1)
+    lasts = ranged.groupBy("_pid").agg(
+        F.max_by(F.struct(F.col(key).alias("_ck"), F.col(value).alias("_cv")), F.struct(key, order)).alias("_last")
+    )
+    carry = lasts.select(
+        F.lead("_pid").over(Window.orderBy("_pid")).alias("_pid"), "_last._ck", "_last._cv"
+    ).where(F.col("_pid").isNotNull())
+    joined = local.join(F.broadcast(carry), "_pid", "left")
+    fixed = F.when(F.col("_first") & (F.col(key) == F.col("_ck")), F.col("_cv")).otherwise(F.col(out_col))
+    return joined.withColumn(out_col, fixed).drop("_pid", "_first", "_ck", "_cv")

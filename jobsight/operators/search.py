@@ -68,20 +68,24 @@ def filter_postings(
     internship, posted in the past month. Equality and list conditions are
     plain column predicates, so they reach the Parquet scan as pushed filters.
     """
-    cond = F.lit(True)
+    conds = []
     if keyword is not None:
-        cond = cond & contains_keyword(F.col("title"), F.lit(keyword))
+        conds.append(contains_keyword(F.col("title"), F.lit(keyword)))
     if locations is not None:
-        cond = cond & F.col("location").isin(list(locations))
+        conds.append(F.col("location").isin(list(locations)))
     if types is not None:
-        cond = cond & F.col("employment_type").isin(list(types))
+        conds.append(F.col("employment_type").isin(list(types)))
     if levels is not None:
-        cond = cond & F.col("seniority_level").isin(list(levels))
+        conds.append(F.col("seniority_level").isin(list(levels)))
     if companies is not None:
-        cond = cond & F.col("company").isin(list(companies))
+        conds.append(F.col("company").isin(list(companies)))
     if within_days is not None:
-        cond = cond & posting_age("date", as_of).between(0, within_days)
-    return staging.where(F.coalesce(cond, F.lit(False)))
+        conds.append(posting_age("date", as_of).between(0, within_days))
+    # Each condition is its own filter: a row passes only when every condition
+    # is true (null counts as false), and plain comparisons reach the scan.
+    for cond in conds:
+        staging = staging.where(cond)
+    return staging
 
 
 def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import parse_posting_date, snapshot_day, snapshot_time
 from jobsight.functions.text import code_points, is_na_token, normalize_name
+from jobsight.operators.ordering import lag_within_key, number_rows
 from jobsight.schemas import SCRAPED_COLUMNS, TRACKED_COLUMNS
 
 
@@ -182,8 +183,11 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     ``history`` holds earlier versions (or is None); ``batch`` holds staged
     rows loaded after everything the history covers. Only each key's current
     version takes part in change detection, so the work grows with the batch
-    and the number of keys, not with the history's length. The window sorts
-    narrow rows: key, sequence, load time and the tracked fields.
+    and the number of keys, not with the history's length. No step groups a
+    key's rows into one task: comparisons with the previous row and the next
+    version use range-partitioned lags, and version numbers come from one
+    global numbering, so a posting with a huge number of sightings is spread
+    over many tasks.
     """
     tracked = F.struct(*[F.col(c) for c in TRACKED_COLUMNS]).alias("t")
     new_rows = batch.where(F.col("job_id").isNotNull()).select(
@@ -198,18 +202,21 @@ def merge_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
             F.col("version").alias("base"),
         )
         new_rows = current.unionByName(new_rows)
-    by_key = Window.partitionBy("job_post_id").orderBy("ingest_seq")
-    marked = new_rows.withColumn("_prev", F.lag("t").over(by_key))
-    starts = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("t")))
-    base = F.coalesce(F.first("base", ignorenulls=True).over(by_key), F.lit(1))
-    nxt = F.lead("loaded_at").over(by_key)
-    versions = starts.select(
+    marked = lag_within_key(new_rows, "job_post_id", "ingest_seq", "t", "_prev")
+    starts = marked.where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("t"))).drop("_prev")
+    # valid_to is the next start's load time: a lag in descending sequence order.
+    starts = lag_within_key(starts.withColumn("_neg", -F.col("ingest_seq")), "job_post_id", "_neg", "loaded_at", "valid_to")
+    # version: the start's place among its key's starts, from one global numbering
+    # in (key, sequence) order minus the number of the key's first start.
+    numbered = number_rows(starts, [F.col("job_post_id"), F.col("ingest_seq")], "_g")
+    firsts = numbered.groupBy("job_post_id").agg(F.min("_g").alias("_g0"), F.max("base").alias("_base"))
+    versions = numbered.join(firsts, "job_post_id").select(
         "job_post_id",
-        (base + F.row_number().over(by_key) - F.lit(1)).cast("int").alias("version"),
+        (F.coalesce(F.col("_base"), F.lit(1)) + F.col("_g") - F.col("_g0")).cast("int").alias("version"),
         F.col("ingest_seq").alias("first_ingest_seq"),
         F.col("loaded_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         *[F.col(f"t.{c}").alias(c) for c in TRACKED_COLUMNS],
     )
     if history is None:
