@@ -1,7 +1,7 @@
 """K-means clustering of job postings for the dashboard's clustering panel.
 
-Each job becomes a vector of hashed, IDF-weighted title and description
-terms plus its employment type and seniority level, scaled to unit length
+Each job becomes a vector of hashed, IDF-weighted title terms plus its
+employment type, seniority level, business function and country, scaled to unit length
 so that k-means on it groups postings by cosine similarity. Training and
 assignment are Spark ML stages, so both run distributed over the master.
 """
@@ -14,21 +14,28 @@ from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopW
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.sources.store import durable
+
 
 def posting_text(jobs: DataFrame) -> DataFrame:
-    """One text per job: title, type and level words, and the description."""
+    """One text per job: its title (weighted twice) and one token each for type, level, function and country."""
+
+    def token(prefix: str, c: str):
+        return F.concat(F.lit(prefix), F.regexp_replace(F.lower(F.coalesce(F.col(c), F.lit("none"))), r"\W+", "_"))
+
     text = F.concat_ws(
         " ",
         F.coalesce("job_title", F.lit("")),
         F.coalesce("job_title", F.lit("")),
-        F.concat(F.lit("type_"), F.regexp_replace(F.lower("job_type"), r"\W+", "_")),
-        F.concat(F.lit("level_"), F.regexp_replace(F.lower("job_seniority_level"), r"\W+", "_")),
-        F.coalesce("description", F.lit("")),
+        token("type_", "job_type"),
+        token("level_", "job_seniority_level"),
+        token("function_", "job_function"),
+        token("country_", "job_country"),
     )
     return jobs.withColumn("_text", text)
 
 
-def clustering_pipeline(k: int = 8, seed: int = 7, features: int = 1 << 14, max_iter: int = 30) -> Pipeline:
+def clustering_pipeline(k: int = 8, seed: int = 7, features: int = 1 << 12, max_iter: int = 20) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=2),
@@ -51,4 +58,7 @@ def assign_clusters(model: PipelineModel, jobs: DataFrame) -> DataFrame:
 
 
 def cluster_postings(jobs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """Fit on and assign every job. The input is checkpointed once, so the IDF
+    pass, the k-means iterations and the assignment do not each rebuild it."""
+    jobs = durable(jobs.select("job_post_id", "job_title", "job_type", "job_seniority_level", "job_function", "job_country"))
     return assign_clusters(fit_clusters(jobs, k, seed), jobs)

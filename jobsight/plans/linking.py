@@ -27,5 +27,4 @@ def link_related_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_postings_kmeans(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Every job of the master with its k-means cluster."""
-    jobs = job_master(spark, root).join(winning_descriptions(spark, root), "job_post_id", "left")
-    return C.cluster_postings(jobs, k)
+    return C.cluster_postings(job_master(spark, root), k)

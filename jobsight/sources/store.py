@@ -91,19 +91,46 @@ class TableStore:
         versions = self._children(self.path(table), _VERSION)
         return versions[-1][1] if versions else None
 
-    def replace(self, table: str, df: DataFrame, **side: DataFrame) -> DataFrame:
+    def replace(self, table: str, df: DataFrame, marks: dict[str, object] | None = None, **side: DataFrame) -> DataFrame:
         """Write ``df`` as the table's new version and switch to it; returns the stored table.
 
-        Side tables (such as how much input the version covers) are written
-        inside the version under hidden names and switch with it.
+        Side tables and marks (small named values, such as how much input the
+        version covers) are kept inside the version under hidden names and
+        switch with it.
         """
         pending = self._pending(table)
         df.write.format(self.fmt).save(pending)
         for name, side_df in side.items():
             side_df.write.format(self.fmt).save(f"{pending}/_{name}")
+        fs = self._fs(pending)
+        for name, value in (marks or {}).items():
+            fs.mkdirs(self._path(f"{pending}/_mark-{name}={value}"))
         self._commit(pending, table, "v", _VERSION)
         return self.read(table, df.schema)
 
+    def batch_marks(self, table: str, name: str) -> list[str]:
+        """The values of a mark over all committed batches of an appended table."""
+        prefix = f"_mark-{name}="
+        out = []
+        for _, batch in self._children(self.path(table), _BATCH):
+            for status in self._fs(batch).listStatus(self._path(batch)):
+                entry = status.getPath().getName()
+                if entry.startswith(prefix):
+                    out.append(entry[len(prefix):])
+        return out
+
+    def read_mark(self, table: str, name: str) -> str | None:
+        """A mark of the current version, or None; a directory listing, no Spark job."""
+        version = self.current_version(table)
+        if version is None:
+            return None
+        prefix = f"_mark-{name}="
+        for status in self._fs(version).listStatus(self._path(version)):
+            entry = status.getPath().getName()
+            if entry.startswith(prefix):
+                return entry[len(prefix):]
+        return None
+
     def read_side(self, table: str, name: str) -> DataFrame | None:
         """A side table of the current version, or None."""
         version = self.current_version(table)
@@ -114,13 +141,29 @@ class TableStore:
             return None
         return self.spark.read.format(self.fmt).load(path)
 
-    def append(self, table: str, df: DataFrame, **side: DataFrame) -> str:
-        """Commit ``df`` (and optional side tables) as one new batch of the table."""
+    def append(
+        self, table: str, df: DataFrame, batch_no: int | None = None, marks: dict[str, object] | None = None, **side: DataFrame
+    ) -> str | None:
+        """Commit ``df`` (and optional side tables) as one new batch of the table.
+
+        With ``batch_no`` the batch takes that number, and a batch already
+        committed under it is left alone (returns None): replaying the same
+        numbered batch appends nothing.
+        """
+        if batch_no is not None:
+            target = f"{self.path(table)}/batch={batch_no:08d}"
+            if self._fs(target).exists(self._path(target)):
+                return None
         pending = self._pending(table)
         df.write.format(self.fmt).save(f"{pending}/rows")
         for name, side_df in side.items():
             side_df.write.format(self.fmt).save(f"{pending}/{name}")
-        return self._commit(pending, table, "batch", _BATCH)
+        for name, value in (marks or {}).items():
+            self._fs(pending).mkdirs(self._path(f"{pending}/_mark-{name}={value}"))
+        if batch_no is None:
+            return self._commit(pending, table, "batch", _BATCH)
+        self._fs(pending).mkdirs(self._path(self.path(table)))
+        return target if self._fs(pending).rename(self._path(pending), self._path(target)) else None
 
     def stage(self, table: str, parts: dict[str, DataFrame], split_by: str) -> str:
         """Write several parts at once, each partitioned by ``split_by``, into a hidden folder.

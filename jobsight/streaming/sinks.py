@@ -14,23 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.operators.masters import upsert_job_master
-from jobsight.schemas import JOB_MASTER_SCHEMA, STAGING_SCHEMA
-from jobsight.sources.snapshots import load_snapshot_files, max_ingest_seq, split_records
+from jobsight.schemas import JOB_MASTER_SCHEMA
+from jobsight.sources.snapshots import load_snapshot_files, split_records
 from jobsight.sources.store import TableStore
 
-_APPLIED = "applied_batches"
-
-
-def _applied(store: TableStore, table: str, batch_id: int) -> bool:
-    done = store.read_side(table, _APPLIED)
-    if done is None:
-        return False
-    return done.where(F.col("batch_id") >= F.lit(batch_id)).limit(1).count() > 0
-
-
-def _mark(spark, batch_id: int) -> DataFrame:
-    return spark.createDataFrame([(batch_id,)], "batch_id long")
-
 
 def master_upserter(store: TableStore, table: str = "stream_job_master", as_of: _dt.date | str | None = None):
     """foreachBatch function merging staged sightings into a stored job master.
@@ -40,21 +27,14 @@ def master_upserter(store: TableStore, table: str = "stream_job_master", as_of:
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cover = store.read_side(table, "coverage")
-        rows, top = (0, -1)
-        if cover is not None:
-            c = cover.first()
-            rows, top = c["rows"], c["top"]
+        rows = int(store.read_mark(table, "rows") or 0)
+        top = int(store.read_mark(table, "top") or -1)
         fresh = batch.where(F.col("ingest_seq") > F.lit(top)).persist()
         stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
-        if stats["n"] == 0:
-            fresh.unpersist()
-            return
-        master = store.read(table, JOB_MASTER_SCHEMA)
-        merged = upsert_job_master(master, fresh, rows, as_of)
-        coverage = spark.createDataFrame([(rows + stats["n"], stats["top"])], "rows long, top long")
-        store.replace(table, merged, coverage=coverage)
+        if stats["n"] > 0:
+            master = store.read(table, JOB_MASTER_SCHEMA)
+            merged = upsert_job_master(master, fresh, rows, as_of)
+            store.replace(table, merged, marks={"rows": rows + stats["n"], "top": stats["top"]})
         fresh.unpersist()
 
     return run
@@ -64,7 +44,8 @@ def count_delta_merger(store: TableStore, table: str, key: str, value: str):
     """foreachBatch function adding per-key deltas into a stored count table; zero counts are dropped."""
 
     def run(deltas: DataFrame, batch_id: int) -> None:
-        if _applied(store, table, batch_id):
+        done = store.read_mark(table, "batch")
+        if done is not None and int(done) >= batch_id:
             return
         spark = deltas.sparkSession
         current = store.read(table)
@@ -80,7 +61,7 @@ def count_delta_merger(store: TableStore, table: str, key: str, value: str):
             .where(F.col(value) != 0)
             .select(value, key)
         )
-        store.replace(table, merged, **{_APPLIED: _mark(spark, batch_id)})
+        store.replace(table, merged, marks={"batch": batch_id})
 
     return run
 
@@ -100,20 +81,19 @@ def row_appender(store: TableStore, table: str):
     """foreachBatch function appending a batch's rows once per batch id."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        done = store.read(table, part=_APPLIED)
-        if done is not None and done.where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0:
-            return
-        store.append(table, rows, **{_APPLIED: _mark(rows.sparkSession, batch_id)})
+        store.append(table, rows, batch_no=batch_id)
 
     return run
 
 
-def snapshot_loader(store: TableStore, base_staging: DataFrame):
+def snapshot_loader(store: TableStore, base_top: int):
     """foreachBatch function loading each new snapshot file into the store's staging table once.
 
     Files already recorded as loaded are skipped, so a replayed batch or a
     file that arrives again under a loaded name adds nothing. A batch's rows,
-    its file records and its quarantined records commit together.
+    its file records, its quarantined records and its highest ingest_seq
+    commit together; new ingest_seq values continue above ``base_top`` (the
+    input staging's highest) and above every committed batch.
     """
 
     def run(files: DataFrame, batch_id: int) -> None:
@@ -124,10 +104,12 @@ def snapshot_loader(store: TableStore, base_staging: DataFrame):
         if files.limit(1).count() == 0:
             files.unpersist()
             return
-        after = max_ingest_seq(base_staging, store.read("staging", STAGING_SCHEMA))
-        rows = load_snapshot_files(files, after)
+        after = max([base_top] + [int(v) for v in store.batch_marks("staging", "top")])
+        rows = load_snapshot_files(files, after).persist()
+        n = rows.count()
         bad = split_records(files.select("file_name", "content")).where(~F.col("well_formed")).select("file_name", "raw")
-        store.append("staging", rows, files=files.select("file_name", "written_at"), quarantine=bad)
+        store.append("staging", rows, marks={"top": after + n}, files=files.select("file_name", "written_at"), quarantine=bad)
+        rows.unpersist()
         files.unpersist()
 
     return run

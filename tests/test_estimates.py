@@ -125,7 +125,9 @@ def test_kmeans_clusters(spark):
     assert out.select("job_post_id").distinct().count() == master.count()
     ks = {r.cluster for r in out.select("cluster").distinct().collect()}
     assert ks <= set(range(8)) and len(ks) >= 2
-    # Postings with identical title, type, level and description land in the same cluster.
-    jobs = master.join(linking.winning_descriptions(spark, root), "job_post_id").join(out.drop("job_title"), "job_post_id")
-    spread = jobs.groupBy("job_title", "job_type", "job_seniority_level", "description").agg(F.countDistinct("cluster").alias("k"))
+    # Postings with identical features land in the same cluster.
+    jobs = master.join(out.drop("job_title"), "job_post_id")
+    spread = jobs.groupBy("job_title", "job_type", "job_seniority_level", "job_function", "job_country").agg(
+        F.countDistinct("cluster").alias("k")
+    )
     assert spread.where(F.col("k") > 1).count() == 0
