@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns, used to test the Spark jobs.
+"""SQL (DuckDB dialect) stating what each report returns, used to test the Spark jobs.
 
 Files may refer to ``job_master`` and ``company_master`` as if they were
-tables; ``reference_sql`` prepends their definitions as common table
+tables; ``expected_sql`` prepends their definitions as common table
 expressions, so every returned statement runs over the input tables alone.
 """
 
@@ -21,7 +21,7 @@ def available() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     body = _text(name).strip()
     ctes = []
     for shared in _SHARED:

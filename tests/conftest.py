@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the input-table folders, and DuckDB for reference SQL."""
+"""Shared fixtures: one local Spark session, the input-table folders, and DuckDB for the SQL statements."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsight.plans import estimates, linking
-from jobsight.plans.sql import reference_sql
+from jobsight.plans.sql import expected_sql
 from tests.conftest import data_dir, duck, spark_rows, sql_rows
 
 
@@ -16,7 +16,7 @@ from tests.conftest import data_dir, duck, spark_rows, sql_rows
 def test_distinct_companies(spark, folder):
     root = data_dir(folder)
     est = estimates.approx_distinct_companies(spark, root).first()["estimate"]
-    exact = sql_rows(root, reference_sql("approx_distinct_companies"))[1][0][0]
+    exact = sql_rows(root, expected_sql("approx_distinct_companies"))[1][0][0]
     assert abs(est - exact) <= 0.05 * exact
 
 
@@ -35,7 +35,7 @@ def test_top_titles(spark, folder):
     root = data_dir(folder)
     got = {r.job_title: r.est_jobs for r in estimates.approx_top_titles(spark, root).collect()}
     con = duck(root)
-    master = reference_sql("job_master")
+    master = expected_sql("job_master")
     n = con.execute(f"SELECT count(*) FROM ({master})").fetchone()[0]
     exact = dict(con.execute(f"SELECT job_title, count(*) FROM ({master}) GROUP BY job_title").fetchall())
     for title, c in exact.items():
@@ -49,7 +49,7 @@ def test_top_titles(spark, folder):
 def test_age_quantiles(spark, folder):
     root = data_dir(folder)
     got = {r.q: r.age for r in estimates.approx_age_quantiles(spark, root).collect()}
-    ages = sorted(a for (a,) in duck(root).execute(f"SELECT job_total_days FROM ({reference_sql('job_master')}) WHERE job_total_days IS NOT NULL").fetchall())
+    ages = sorted(a for (a,) in duck(root).execute(f"SELECT job_total_days FROM ({expected_sql('job_master')}) WHERE job_total_days IS NOT NULL").fetchall())
     for q in (0.5, 0.9, 0.99):
         exact = ages[math.ceil(q * len(ages)) - 1]
         assert abs(got[q] - exact) <= max(1, 0.02 * abs(exact))
@@ -72,7 +72,7 @@ def test_sample_is_stratified_and_repeatable(spark):
 def test_cross_posted(spark, folder):
     root = data_dir(folder)
     df = linking.cross_posted_jobs(spark, root)
-    cols, want = sql_rows(root, reference_sql("cross_posted_jobs"))
+    cols, want = sql_rows(root, expected_sql("cross_posted_jobs"))
     assert df.columns == cols and spark_rows(df) == want
 
 

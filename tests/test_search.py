@@ -1,4 +1,4 @@
-"""Search jobs equal their reference SQL; the large-search-table path equals the broadcast path."""
+"""Search jobs equal their SQL statements; the large-search-table path equals the broadcast path."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsight.operators import search as S
 from jobsight.plans import search
-from jobsight.plans.sql import reference_sql
+from jobsight.plans.sql import expected_sql
 from jobsight.sources.tables import read_search_terms, read_staging
 from tests.conftest import data_dir, spark_rows, sql_rows
 
@@ -23,10 +23,10 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql_name):
+def test_matches_expected_sql(spark, folder, job, sql_name):
     root = data_dir(folder)
     df = job(spark, root)
-    cols, expected = sql_rows(root, reference_sql(sql_name))
+    cols, expected = sql_rows(root, expected_sql(sql_name))
     assert df.columns == cols
     assert spark_rows(df) == expected
 

@@ -12,7 +12,7 @@ from jobsight.plans import snapshots as P
 from jobsight.schemas import SCRAPED_COLUMNS, STAGING_SCHEMA
 from jobsight.sources import snapshots as SN
 from jobsight.sources.tables import read_snapshot_files, read_staging
-from tests import csv_reference
+from tests import csv_rules
 from tests.conftest import data_dir, normalized, spark_rows
 
 
@@ -29,7 +29,7 @@ def linked_copy(scratch: str, folder: str, tag: str) -> str:
 
 def expected(spark, root):
     files = [(r.file_name, r.content) for r in read_snapshot_files(spark, root).collect()]
-    rows, bad = csv_reference.load(files)
+    rows, bad = csv_rules.load(files)
     return normalized(rows), normalized(bad)
 
 
@@ -55,7 +55,7 @@ def tricky_files(spark):
 def test_tricky_records(spark, tricky_files):
     rows = SN.load_snapshot_files(tricky_files, 100)
     got = spark_rows(rows.select(*SCRAPED_COLUMNS, "snapshot_stamp"))
-    want, bad = csv_reference.load([("data_20230101_000000000000.csv", TRICKY)])
+    want, bad = csv_rules.load([("data_20230101_000000000000.csv", TRICKY)])
     assert got == normalized(want)
     assert len(got) == 2
     assert got[0][1] == 'Dev, "Senior"' and got[0][6] == "line one\r\nline two \\" and got[0][8] == " "

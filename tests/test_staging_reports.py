@@ -1,11 +1,11 @@
-"""Staging checks and profiles equal their reference SQL over the same tables."""
+"""Staging checks and profiles equal their SQL statements over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from jobsight.plans import staging
-from jobsight.plans.sql import reference_sql
+from jobsight.plans.sql import expected_sql
 from tests.conftest import data_dir, spark_rows, sql_rows
 
 CASES = [
@@ -23,10 +23,10 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql_name):
+def test_matches_expected_sql(spark, folder, job, sql_name):
     root = data_dir(folder)
     df = job(spark, root)
-    cols, expected = sql_rows(root, reference_sql(sql_name))
+    cols, expected = sql_rows(root, expected_sql(sql_name))
     assert df.columns == cols
     assert spark_rows(df) == expected
 
@@ -38,7 +38,7 @@ def test_change_history_rebuild(spark, scratch, folder):
 
     root = data_dir(folder)
     df = posting_change_history(read_staging(spark, root))
-    cols, expected = sql_rows(root, reference_sql("posting_change_history"))
+    cols, expected = sql_rows(root, expected_sql("posting_change_history"))
     assert df.columns == cols
     assert spark_rows(df) == expected
 
