@@ -158,3 +158,15 @@ def test_search_snapshot_export(spark, scratch):
         for r in newest.select("search_id", *SCRAPED_COLUMNS).collect()
     ]
     assert spark_rows(back) == normalized(want)
+
+
+@pytest.mark.parametrize("job,sql_name", [(P.export_postings_csv, "export_postings_csv"), (P.search_snapshot_export, "search_snapshot_export")])
+def test_exports_match_sql(spark, scratch, job, sql_name):
+    from jobsight.plans.sql import expected_sql
+    from tests.conftest import sql_rows
+
+    root = linked_copy(scratch, "odd", sql_name)
+    df = job(spark, root)
+    cols, want = sql_rows(root, expected_sql(sql_name))
+    assert df.columns == cols
+    assert spark_rows(df) == want
