@@ -8,10 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.sources.store import durable
+
 # Relative standard deviation of the HyperLogLog++ distinct counts; 5 standard
 # deviations stay inside a 5% error.
 DISTINCT_RSD = 0.01
 
+# Frequent-title candidates are broadcast up to this many; more are joined by a shuffle.
+MAX_BROADCAST_CANDIDATES = 100_000
+
 
 def approx_distinct_companies(staging: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated number of distinct non-null employer texts, one row."""
@@ -50,16 +55,19 @@ def approx_top_titles(master: DataFrame, share: float = 0.01) -> DataFrame:
     1. every task lists the titles holding at least ``share`` of its own rows
        (at most 1/share per task); a title at ``share`` of all jobs reaches
        that share in at least one task, so no frequent title is missed;
-    2. the candidate list (at most 1/share per task, a bound fixed by the
-       partition count) is broadcast and only candidate rows are counted.
+    2. the candidate list (at most 1/share per task) is broadcast when it is
+       within ``MAX_BROADCAST_CANDIDATES``, else semi-joined by a shuffle,
+       and only candidate rows are counted.
     Counts are therefore exact, and only candidates are shuffled.
     """
-    titles = master.select("job_title")
-    candidates = (
+    titles = durable(master.select("job_title"))
+    candidates = durable(
         titles.mapInPandas(_local_heavy("job_title", share), "job_title string, _flag int").select("job_title").distinct()
     )
     n = titles.count()
-    counted = titles.join(F.broadcast(candidates), titles["job_title"].eqNullSafe(candidates["job_title"]), "left_semi")
+    few = candidates.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES
+    side = F.broadcast(candidates) if few else candidates
+    counted = titles.join(side, titles["job_title"].eqNullSafe(candidates["job_title"]), "left_semi")
     return (
         counted.groupBy("job_title")
         .agg(F.count(F.lit(1)).cast("double").alias("est_jobs"))

@@ -160,3 +160,72 @@ def upsert_job_master(
     fresh = enrich_jobs(winners.join(positions, "ingest_seq"), as_of, legacy)
     kept = master.join(fresh.select("job_post_id"), "job_post_id", "left_anti")
     return refresh_ages(kept, as_of).unionByName(fresh)
+
+
+# The original master job as separate steps. ``build_job_master`` computes the
+# same table in one keyed aggregate; these steps remain for callers that need
+# the intermediate tables (for example the insert/update split it reported).
+
+
+def project_jobs(staging: DataFrame) -> DataFrame:
+    """Staging renamed to master column names, description dropped, ingest_seq kept."""
+    return staging.select(
+        "ingest_seq",
+        *[F.col(src).alias(dst) for src, dst in MASTER_RENAMES],
+        F.col("seniority_level").alias("job_seniority_level"),
+        "job_function",
+        F.col("employment_type").alias("job_type"),
+    )
+
+
+def attach_key_count(jobs: DataFrame, key: str = "job_post_id") -> DataFrame:
+    """Rows with ``count_records``, their key's number of rows; rows with a null key drop out.
+
+    An equi-join with the partially aggregated counts; adaptive execution
+    splits the partition of a dominant key.
+    """
+    counts = jobs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count_records"))
+    return jobs.join(counts, key)
+
+
+def transaction_type(jobs: DataFrame) -> DataFrame:
+    """job_transaction_type: 'I' when the key occurs once, otherwise 'U'."""
+    return jobs.withColumn(
+        "job_transaction_type", F.when(F.col("count_records") == 1, F.lit("I")).otherwise(F.lit("U"))
+    )
+
+
+def split_transactions(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(inserts, updates) by transaction type, without the helper columns."""
+    helper = ["count_records", "job_transaction_type"]
+    inserts = jobs.where(F.col("job_transaction_type") == "I").drop(*helper)
+    updates = jobs.where(F.col("job_transaction_type") == "U").drop(*helper)
+    return inserts, updates
+
+
+def combine_transactions(inserts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Inserts and deduplicated updates in one table (latest ingest_seq per key among updates)."""
+    cols = [c for c in updates.columns if c != "job_post_id"]
+    latest = (
+        updates.groupBy("job_post_id")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingest_seq")).alias("_w"))
+        .select("job_post_id", "_w.*")
+    )
+    return inserts.unionByName(latest)
+
+
+def job_master_by_steps(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
+    """The master job's steps one after another: project, number, fill, age, count, split, deduplicate, union."""
+    jobs = project_jobs(staging).join(row_positions(staging), "ingest_seq")
+    level = fill_others("job_seniority_level")
+    jobs = (
+        jobs.withColumn("job_seniority_level", level)
+        .withColumn("job_type", fill_others("job_type"))
+        .withColumn("job_function", level if legacy else fill_others("job_function"))
+        .withColumn("current_date", run_date(as_of))
+        .withColumn("job_total_days", posting_age("job_date_posted", as_of))
+        .withColumn("job_active_flag", active_flag("job_total_days"))
+        .withColumnRenamed("position", "job_id")
+    )
+    inserts, updates = split_transactions(transaction_type(attach_key_count(jobs)))
+    return combine_transactions(inserts, updates).select(*JOB_MASTER_COLUMNS)

@@ -131,13 +131,18 @@ def read_snapshot_folder(spark, path: str) -> DataFrame:
     ).where(F.col("file_name").endswith(".csv"))
 
 
-def read_postings_csv(spark, path: str, folder_by: str) -> DataFrame:
-    """Read CSV written by ``write_postings_csv``: records by the snapshot rules, plus the folder value.
+def read_postings_csv(spark, path: str, folder_by: str | None = None) -> DataFrame:
+    """Read headered posting CSV files under ``path`` by the snapshot rules.
 
-    Folder values are snapshot stamps or search ids, which need no path escaping.
+    With ``folder_by``, the value of that ``name=value`` folder level is added
+    as a column (``write_postings_csv`` writes snapshot stamps or search ids
+    there, which need no path escaping); without it, the file name's snapshot
+    stamp is.
     """
     files = read_snapshot_folder(spark, path)
-    records = split_records(files.select("file_path", "written_at", "content")).where(F.col("well_formed"))
+    records = split_records(files.select("file_name", "file_path", "written_at", "content")).where(F.col("well_formed"))
     decoded = decode_fields(records)
+    if folder_by is None:
+        return decoded.select(*SCRAPED_COLUMNS, stamp_from_file_name(F.col("file_name")).alias("snapshot_stamp"))
     folder = F.regexp_extract(F.col("file_path"), rf"/{folder_by}=([^/]*)/", 1)
     return decoded.select(*SCRAPED_COLUMNS, folder.alias(folder_by))

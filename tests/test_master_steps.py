@@ -1,0 +1,33 @@
+"""The master job's separate steps compose to the same table as the one-aggregate build."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from jobsight.operators import masters as M
+from jobsight.sources.tables import read_staging
+from tests.conftest import data_dir, spark_rows
+
+
+@pytest.mark.parametrize("legacy", [False, True])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_steps_equal_build(spark, folder, legacy):
+    rows = read_staging(spark, data_dir(folder))
+    assert spark_rows(M.job_master_by_steps(rows, "2022-12-31", legacy)) == spark_rows(M.build_job_master(rows, "2022-12-31", legacy))
+
+
+def test_split_counts_equal_transaction_counts(spark):
+    rows = read_staging(spark, data_dir("odd"))
+    flagged = M.transaction_type(M.attach_key_count(M.project_jobs(rows)))
+    inserts, updates = M.split_transactions(flagged)
+    totals = M.transaction_counts(rows).first()
+    assert (inserts.count(), updates.count()) == (totals["inserts"], totals["updates"])
+    assert flagged.where(F.col("job_post_id").isNull()).count() == 0
+
+
+def test_repartitioning_changes_nothing(spark):
+    rows = read_staging(spark, data_dir("odd"))
+    base = spark_rows(M.build_job_master(rows, "2022-12-31"))
+    assert spark_rows(M.build_job_master(rows.repartition(13, "company"), "2022-12-31")) == base
+    assert spark_rows(M.build_company_master(rows.repartition(3))) == spark_rows(M.build_company_master(rows))

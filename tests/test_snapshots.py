@@ -170,3 +170,11 @@ def test_exports_match_sql(spark, scratch, job, sql_name):
     cols, want = sql_rows(root, expected_sql(sql_name))
     assert df.columns == cols
     assert spark_rows(df) == want
+
+
+def test_read_plain_csv_folder(spark, tmp_path):
+    """A folder of scraper files read directly gives the same rows as the loader."""
+    (tmp_path / "data_20230101_000000000000.csv").write_text(TRICKY, encoding="utf-8", newline="")
+    got = SN.read_postings_csv(spark, str(tmp_path))
+    want, _ = csv_rules.load([("data_20230101_000000000000.csv", TRICKY)])
+    assert spark_rows(got) == normalized(want)
