@@ -31,6 +31,9 @@ def expected_sql(name: str) -> str:
         return body
     lines = [ln for ln in body.splitlines() if not ln.lstrip().startswith("--")]
     body = "\n".join(lines).strip()
-    if body[:4].upper() == "WITH":
+    head = body.split(None, 2)
+    if head[0].upper() == "WITH" and head[1].upper() == "RECURSIVE":
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + head[2]
+    if head[0].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + body[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + body

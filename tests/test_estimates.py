@@ -131,3 +131,11 @@ def test_kmeans_clusters(spark):
         F.countDistinct("cluster").alias("k")
     )
     assert spread.where(F.col("k") > 1).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_link_related_postings_sql(spark, folder):
+    root = data_dir(folder)
+    df = linking.link_related_postings(spark, root)
+    cols, want = sql_rows(root, expected_sql("link_related_postings"))
+    assert df.columns == cols and spark_rows(df) == want
