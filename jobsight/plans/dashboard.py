@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import reports as R
 from jobsight.operators import summaries as S
-from jobsight.plans.common import company_master, durable, job_master, store
+from jobsight.plans.common import company_master, job_master, store
+from jobsight.sources.store import durable
 
 
 def _stored_summary(spark: SparkSession, root: str, name: str) -> DataFrame:

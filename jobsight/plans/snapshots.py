@@ -20,10 +20,10 @@ from jobsight.operators import masters as M
 from jobsight.operators import summaries as S
 from jobsight.operators.ordering import number_rows
 from jobsight.operators.search import match_searches, ranked_matches
-from jobsight.plans.common import REPORT_AS_OF, durable, search_terms, snapshot_files, staging, store
+from jobsight.plans.common import REPORT_AS_OF, search_terms, snapshot_files, staging, store
 from jobsight.schemas import JOB_MASTER_SCHEMA, SCRAPED_COLUMNS, STAGING_SCHEMA
 from jobsight.sources import snapshots as SN
-from jobsight.sources.store import TableStore
+from jobsight.sources.store import TableStore, durable
 
 LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("written_at", T.TimestampType())]
@@ -132,13 +132,13 @@ def refresh_all_tables(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Da
     """The scheduled run: load new snapshots, rebuild masters and stored summaries, report table sizes.
 
     Every table is replaced by a new version, so a run that fails part way
-    leaves the previous versions readable; the master is checkpointed once
-    and read by the summaries instead of being rebuilt for each.
+    leaves the previous versions readable. The summaries read the stored
+    master back instead of rebuilding it.
     """
     load_pending(spark, root)
     st = store(spark, root)
     staged = full_staging(spark, root)
-    master = st.replace("job_master", durable(M.build_job_master(staged, as_of)))
+    master = st.replace("job_master", M.build_job_master(staged, as_of))
     st.replace("company_master", M.build_company_master(staged))
     st.replace("job_posting_in_month", S.posting_dates(master))
     long = durable(S.all_summaries(master))
