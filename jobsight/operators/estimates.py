@@ -5,31 +5,38 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.sources.store import durable
 
-# Relative standard deviation of the HyperLogLog++ distinct counts; 5 standard
-# deviations stay inside a 5% error.
-DISTINCT_RSD = 0.01
+# HyperLogLog sketch size: 2^14 buckets give a relative standard error near
+# 0.8%, so 5% is more than six standard errors. Small groups stay in the
+# sketch's compact exact list mode.
+LG_CONFIG_K = 14
 
 # Frequent-title candidates are broadcast up to this many; more are joined by a shuffle.
 MAX_BROADCAST_CANDIDATES = 100_000
 
 
-def approx_distinct_companies(staging: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_estimate(c: str, lg_config_k: int) -> Column:
+    sketch = F.hll_sketch_agg(F.col(c), lg_config_k)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
+def approx_distinct_companies(staging: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """Estimated number of distinct non-null employer texts, one row."""
-    return staging.agg(F.approx_count_distinct("company", rsd).cast("double").alias("estimate"))
+    return staging.agg(_distinct_estimate("company", lg_config_k).alias("estimate"))
 
 
-def approx_distinct_postings(staging: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_postings(staging: DataFrame, lg_config_k: int = LG_CONFIG_K) -> DataFrame:
     """Per employer (null a group): estimated distinct non-null posting keys.
 
-    The HyperLogLog sketches are partial aggregates, merged after the
-    shuffle, so a dominant employer costs one sketch per map task.
+    The sketches are partial aggregates merged after the shuffle, so a
+    dominant employer costs one sketch per map task, and an employer with
+    few postings keeps a small exact list instead of a full register array.
     """
-    return staging.groupBy("company").agg(F.approx_count_distinct("job_id", rsd).cast("double").alias("estimate"))
+    return staging.groupBy("company").agg(_distinct_estimate("job_id", lg_config_k).alias("estimate"))
 
 
 def _local_heavy(column: str, share: float):

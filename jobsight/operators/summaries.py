@@ -203,15 +203,19 @@ def job_age_buckets(master: DataFrame) -> DataFrame:
 
 
 def title_share_by_place(master: DataFrame) -> DataFrame:
-    """Jobs per (place, title) and each title's share of its place's jobs."""
+    """Jobs per (place, title) and each title's share of its place's jobs.
+
+    Place totals are a second partial aggregate joined back on the place
+    (null-safe), so a dominant place is not summed inside one task.
+    """
     pairs = master.groupBy("job_place", "job_title").agg(F.count(F.lit(1)).alias("jobs"))
-    place_total = F.sum("jobs").over(Window.partitionBy("job_place"))
-    return pairs.select(
+    totals = pairs.groupBy(F.col("job_place").alias("_place")).agg(F.sum("jobs").alias("place_jobs"))
+    return pairs.join(totals, pairs["job_place"].eqNullSafe(totals["_place"])).select(
         "job_place",
         "job_title",
         "jobs",
-        place_total.cast("long").alias("place_jobs"),
-        (F.col("jobs") / place_total).cast("double").alias("share"),
+        F.col("place_jobs").cast("long").alias("place_jobs"),
+        (F.col("jobs") / F.col("place_jobs")).cast("double").alias("share"),
     )
 
 

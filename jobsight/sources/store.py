@@ -72,7 +72,9 @@ class TableStore:
             existing = self._children(folder, pattern)
             n = existing[-1][0] + 1 if existing else 1
             target = f"{folder}/{prefix}={n:08d}"
-            if fs.rename(self._path(pending), self._path(target)):
+            # Renaming onto an existing folder would nest the pending folder
+            # inside it on some file systems, so a taken number is skipped.
+            if not fs.exists(self._path(target)) and fs.rename(self._path(pending), self._path(target)):
                 return target
         raise RuntimeError(f"could not commit {pending} into {folder}")
 
