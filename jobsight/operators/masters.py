@@ -74,18 +74,22 @@ def latest_per_key(staging: DataFrame, columns: tuple[str, ...] = _MASTER_SOURCE
 
 
 def enrich_jobs(rows: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
-    """Staged-shape rows (with job_id the position) to job master columns.
+    """Staged-shape rows to job master columns.
 
-    ``rows`` has the staging columns plus ``position``. With ``legacy`` the
-    function column is overwritten by the filled level, as the original job
-    did; otherwise a missing function is filled with 'Others'.
+    ``rows`` has the staging columns and, for the full master, ``position``
+    (which becomes job_id); without it the result has every master column
+    but job_id. With ``legacy`` the function column is overwritten by the
+    filled level, as the original job did; otherwise a missing function is
+    filled with 'Others'.
     """
     renamed = [F.col(src).alias(dst) for src, dst in MASTER_RENAMES]
     level = fill_others("seniority_level")
     function = level if legacy else fill_others("job_function")
     age = posting_age("date", as_of)
+    with_ids = "position" in rows.columns
+    ids = [F.col("position").cast("long").alias("job_id")] if with_ids else []
     out = rows.select(
-        F.col("position").cast("long").alias("job_id"),
+        *ids,
         *renamed,
         level.alias("job_seniority_level"),
         function.alias("job_function"),
@@ -93,7 +97,16 @@ def enrich_jobs(rows: DataFrame, as_of: _dt.date | str | None = None, legacy: bo
         run_date(as_of).alias("current_date"),
         age.alias("job_total_days"),
     ).withColumn("job_active_flag", active_flag("job_total_days"))
-    return out.select(*JOB_MASTER_COLUMNS)
+    return out.select(*[c for c in JOB_MASTER_COLUMNS if with_ids or c != "job_id"])
+
+
+def build_job_facts(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
+    """The job master without job_id: one keyed aggregate, no numbering of staged rows.
+
+    Reports that never show the id (counts, rankings, trends) use this and
+    skip the load-order numbering of all staged rows entirely.
+    """
+    return enrich_jobs(latest_per_key(staging).drop("count_records"), as_of, legacy)
 
 
 def build_job_master(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators.masters import build_company_master, build_job_master
+from jobsight.operators.masters import build_company_master, build_job_facts, build_job_master
 from jobsight.sources.store import TableStore
 from jobsight.sources.tables import read_search_terms, read_snapshot_files, read_staging
 
@@ -32,6 +32,11 @@ def job_master(spark: SparkSession, root: str, as_of=REPORT_AS_OF, legacy: bool
     return build_job_master(read_staging(spark, root), as_of, legacy)
 
 
+def job_facts(spark: SparkSession, root: str, as_of=REPORT_AS_OF, legacy: bool = False) -> DataFrame:
+    """The job master without job_id, for reports that do not show it."""
+    return build_job_facts(read_staging(spark, root), as_of, legacy)
+
+
 def company_master(spark: SparkSession, root: str) -> DataFrame:
     return build_company_master(read_staging(spark, root))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import estimates as E
-from jobsight.plans.common import job_master, staging
+from jobsight.plans.common import job_facts, job_master, staging
 
 
 def approx_distinct_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -17,11 +17,11 @@ def approx_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_titles(spark: SparkSession, root: str) -> DataFrame:
-    return E.approx_top_titles(job_master(spark, root))
+    return E.approx_top_titles(job_facts(spark, root))
 
 
 def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return E.approx_age_quantiles(job_master(spark, root))
+    return E.approx_age_quantiles(job_facts(spark, root))
 
 
 def sample_postings_by_type(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 20221231) -> DataFrame:

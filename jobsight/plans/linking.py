@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobsight.operators import clustering as C
 from jobsight.operators import linking as L
 from jobsight.operators.masters import latest_per_key
-from jobsight.plans.common import job_master, staging
+from jobsight.plans.common import job_facts, staging
 
 
 def winning_descriptions(spark: SparkSession, root: str) -> DataFrame:
@@ -18,13 +18,13 @@ def winning_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_posted_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return L.cross_posted_jobs(job_master(spark, root))
+    return L.cross_posted_jobs(job_facts(spark, root))
 
 
 def link_related_postings(spark: SparkSession, root: str) -> DataFrame:
-    return L.link_related_postings(job_master(spark, root), winning_descriptions(spark, root))
+    return L.link_related_postings(job_facts(spark, root), winning_descriptions(spark, root))
 
 
 def cluster_postings_kmeans(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Every job of the master with its k-means cluster."""
-    return C.cluster_postings(job_master(spark, root), k)
+    return C.cluster_postings(job_facts(spark, root), k)

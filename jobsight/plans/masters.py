@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import masters as M
 from jobsight.operators import reports as R
-from jobsight.plans.common import REPORT_AS_OF, company_master, job_master, staging, store
+from jobsight.plans.common import REPORT_AS_OF, company_master, job_facts, job_master, staging, store
 from jobsight.schemas import COMPANY_MASTER_SCHEMA, JOB_MASTER_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def sightings_per_posting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return R.total_jobs(job_master(spark, root))
+    return R.total_jobs(job_facts(spark, root))
 
 
 def total_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def preview_master(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_level_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """Job master levels with placeholders mapped to 'Others', as (job_post_id, job_seniority_level)."""
-    return R.normalize_level_sentinels(job_master(spark, root)).select("job_post_id", "job_seniority_level")
+    return R.normalize_level_sentinels(job_facts(spark, root)).select("job_post_id", "job_seniority_level")
 
 
 def master_json_records(spark: SparkSession, root: str) -> DataFrame:

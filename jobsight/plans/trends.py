@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import trends as T
-from jobsight.plans.common import job_master, staging
+from jobsight.plans.common import job_facts, staging
 
 
 def title_family_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.title_family_counts(job_master(spark, root))
+    return T.title_family_counts(job_facts(spark, root))
 
 
 def employer_activity_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return T.employer_activity_timeline(job_master(spark, root), staging(spark, root))
+    return T.employer_activity_timeline(job_facts(spark, root), staging(spark, root))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsight.plans import estimates, linking
+from jobsight.plans.common import job_master
 from jobsight.plans.sql import expected_sql
 from tests.conftest import data_dir, duck, spark_rows, sql_rows
 
@@ -58,7 +59,7 @@ def test_age_quantiles(spark, folder):
 def test_sample_is_stratified_and_repeatable(spark):
     root = data_dir("sf0.1")
     sample = estimates.sample_postings_by_type(spark, root)
-    master = estimates.job_master(spark, root)
+    master = job_master(spark, root)
     per_type = {r.job_type: r["count"] for r in master.groupBy("job_type").count().collect()}
     drawn = {r.job_type: r["count"] for r in sample.groupBy("job_type").count().collect()}
     for t, n in per_type.items():
@@ -112,7 +113,7 @@ def _brute_force_links(rows):
 def test_link_related_postings(spark, folder):
     root = data_dir(folder)
     got = sorted(tuple(r) for r in linking.link_related_postings(spark, root).collect())
-    master = linking.job_master(spark, root).join(linking.winning_descriptions(spark, root), "job_post_id", "left")
+    master = job_master(spark, root).join(linking.winning_descriptions(spark, root), "job_post_id", "left")
     rows = master.select("job_post_id", "job_cmp_name", "job_title", "job_place", "description").collect()
     assert got == _brute_force_links([tuple(r) for r in rows])
 
@@ -120,7 +121,7 @@ def test_link_related_postings(spark, folder):
 def test_kmeans_clusters(spark):
     root = data_dir("sf0.01")
     out = linking.cluster_postings_kmeans(spark, root)
-    master = linking.job_master(spark, root)
+    master = job_master(spark, root)
     assert out.count() == master.count()
     assert out.select("job_post_id").distinct().count() == master.count()
     ks = {r.cluster for r in out.select("cluster").distinct().collect()}
