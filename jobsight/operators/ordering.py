@@ -5,7 +5,8 @@ the rows are range-partitioned on the sort key and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes (partition, position in
 partition). Per-partition row counts form a table with at most one row per
 shuffle partition, so its running sum and its broadcast back are bounded by
-the partition count, not by the data.
+the partition count, not by the data. Both branches read the same range
+exchange, which adaptive execution runs once and reuses.
 """
 
 from __future__ import annotations
