@@ -155,3 +155,22 @@ def test_plans_stay_in_the_jvm_and_never_funnel_rows(spark):
     # Reports without job ids do not number staged rows at all.
     summaries = _plan(S.all_summaries(M.build_job_facts(staged, "2022-12-31")))
     assert "PythonUDF" not in summaries and "rangepartitioning" not in summaries and "SinglePartition" not in summaries
+
+
+def test_master_json_records(spark, staged):
+    import json
+
+    master = M.build_job_master(staged, AS_OF)
+    docs = {r.job_post_id: json.loads(r.json) for r in R.master_json_records(master).collect()}
+    rows = {r.job_post_id: r.asDict() for r in master.collect()}
+    assert set(docs) == set(rows)
+    epoch = dt.date(1970, 1, 1)
+    for key, row in rows.items():
+        doc = docs[key]
+        assert list(doc) == list(row)
+        for col, value in row.items():
+            if isinstance(value, dt.date):
+                assert doc[col] == (value - epoch).days * 86_400_000
+            else:
+                assert doc[col] == value
+    assert docs["105"]["job_total_days"] is None and "job_cmp_name" in docs["105"]

@@ -178,3 +178,15 @@ def test_read_plain_csv_folder(spark, tmp_path):
     got = SN.read_postings_csv(spark, str(tmp_path))
     want, _ = csv_rules.load([("data_20230101_000000000000.csv", TRICKY)])
     assert spark_rows(got) == normalized(want)
+
+
+def test_ingest_seq_follows_file_time_name_and_position(spark, scratch):
+    root = linked_copy(scratch, "sf0.01", "order")
+    rows = P.load_snapshot_files(spark, root)
+    files = sorted((r.written_at, r.file_name, r.content) for r in read_snapshot_files(spark, root).collect())
+    expected_order = []
+    for _, name, content in files:
+        good, _ = csv_rules.load([(name, content)])
+        expected_order += good
+    got_order = [tuple(r)[1:] for r in rows.orderBy("ingest_seq").select("ingest_seq", *SCRAPED_COLUMNS, "snapshot_stamp").collect()]
+    assert got_order == expected_order
