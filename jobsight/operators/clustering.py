@@ -35,7 +35,7 @@ def posting_text(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("_text", text)
 
 
-def clustering_pipeline(k: int = 8, seed: int = 7, features: int = 1 << 12, max_iter: int = 20) -> Pipeline:
+def kmeans_stages(k: int = 8, seed: int = 7, features: int = 1 << 12, max_iter: int = 20) -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=2),
@@ -49,7 +49,7 @@ def clustering_pipeline(k: int = 8, seed: int = 7, features: int = 1 << 12, max_
 
 
 def fit_clusters(jobs: DataFrame, k: int = 8, seed: int = 7) -> PipelineModel:
-    return clustering_pipeline(k, seed).fit(posting_text(jobs))
+    return kmeans_stages(k, seed).fit(posting_text(jobs))
 
 
 def assign_clusters(model: PipelineModel, jobs: DataFrame) -> DataFrame:
