@@ -174,3 +174,46 @@ def test_master_json_records(spark, staged):
             else:
                 assert doc[col] == value
     assert docs["105"]["job_total_days"] is None and "job_cmp_name" in docs["105"]
+
+
+def test_empty_staging_gives_typed_empty_tables(spark, scratch):
+    import os
+
+    from jobsight.schemas import JOB_MASTER_SCHEMA
+    from jobsight.sources.store import TableStore
+
+    empty = spark.createDataFrame([], STAGING_SCHEMA)
+    master = M.build_job_master(empty, AS_OF)
+    assert master.count() == 0 and master.schema.fieldNames() == JOB_MASTER_SCHEMA.fieldNames()
+    assert S.all_summaries(master).count() == 0
+    assert R.total_jobs(master).first().total_jobs == 0
+    assert S.jobs_in_month(master).first().jobs == 0
+    assert M.build_company_master(empty).count() == 0
+    assert R.total_companies(M.build_company_master(empty)).first().total_companies == 0
+    counts = M.transaction_counts(empty).first()
+    assert (counts.inserts, counts.updates) == (0, 0)
+    store = TableStore(spark, os.path.join(scratch, "empty-store"))
+    stored = store.replace("job_master", master)
+    assert stored.count() == 0 and stored.schema.fieldNames() == JOB_MASTER_SCHEMA.fieldNames()
+
+
+def test_same_file_loaded_twice(spark):
+    from jobsight.schemas import SCRAPED_COLUMNS
+    from jobsight.sources.snapshots import load_snapshot_files
+
+    header = ",".join(SCRAPED_COLUMNS) + "\r\n"
+    # A made-up snapshot with two postings.
+    body = header + "1,Dev,Acme,Canada,2022-06-20,x,d,Full-time,Associate,Toronto,IT\r\n" + "2,QA,Birch,Canada,2022-06-21,y,e,Internship,,Ottawa,\r\n"
+    once = spark.createDataFrame([("data_20220701_000000000000.csv", dt.datetime(2022, 7, 1), body)], "file_name string, written_at timestamp, content string")
+    twice = once.unionByName(once.withColumn("file_name", F.lit("data_20220702_000000000000.csv")).withColumn("written_at", F.lit(dt.datetime(2022, 7, 2))))
+    one = load_snapshot_files(once, 0)
+    two = load_snapshot_files(twice, 0)
+    assert two.count() == 2 * one.count() == 4
+    counts = M.transaction_counts(two).first()
+    assert (counts.inserts, counts.updates) == (0, 4)
+    from tests.conftest import spark_rows
+
+    def summary(rows):
+        return spark_rows(S.all_summaries(M.build_job_facts(rows, AS_OF)))
+
+    assert summary(one) == summary(two)
