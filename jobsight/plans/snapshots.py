@@ -163,15 +163,12 @@ def upsert_job_master(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
     covered = before.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
     covered_rows, top = covered["n"], covered["top"] if covered["top"] is not None else -1
     master = None
-    if st.exists("upserted_master") and st.exists("upserted_master_coverage"):
-        mark = st.read("upserted_master_coverage").first()
-        if mark is not None and mark["rows"] == covered_rows and mark["top"] == top:
-            master = st.read("upserted_master", JOB_MASTER_SCHEMA)
+    if st.read_mark("upserted_master", "rows") == str(covered_rows) and st.read_mark("upserted_master", "top") == str(top):
+        master = st.read("upserted_master", JOB_MASTER_SCHEMA)
     if master is None:
         master = M.build_job_master(before, as_of)
     load_pending(spark, root)
     batch = loaded_rows(st).where(F.col("ingest_seq") > F.lit(top))
-    merged = st.replace("upserted_master", M.upsert_job_master(master, batch, covered_rows, as_of))
-    after = full_staging(spark, root).agg(F.count(F.lit(1)).alias("rows"), F.max("ingest_seq").alias("top"))
-    st.replace("upserted_master_coverage", after)
-    return merged
+    added = batch.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
+    marks = {"rows": covered_rows + added["n"], "top": top if added["top"] is None else max(top, added["top"])}
+    return st.replace("upserted_master", M.upsert_job_master(master, batch, covered_rows, as_of), marks=marks)
