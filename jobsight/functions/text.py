@@ -30,8 +30,8 @@ def null_na_tokens(c: Column | str, tokens: Iterable[str] = NA_TOKENS) -> Column
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for non-null text that is empty or only white space."""
-    return _col(c).rlike(r"^\s*$")
+    """True for non-null text that is empty or only white space (Unicode white space included)."""
+    return _col(c).rlike(r"(?U)^\s*$")
 
 
 def fill_others(c: Column | str) -> Column:

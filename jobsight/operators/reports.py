@@ -7,12 +7,12 @@ value) table that executors write, so nothing is collected to show a chart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import epoch_millis
 from jobsight.functions.text import normalize_sentinels
-from jobsight.operators.ordering import number_rows, ranked, top_k
+from jobsight.operators.ordering import ranked, top_k
 from jobsight.operators.summaries import (
     jobs_by_company,
     jobs_by_place,
@@ -96,7 +96,7 @@ def normalize_level_sentinels(master: DataFrame) -> DataFrame:
     return master.withColumn("job_seniority_level", normalize_sentinels("job_seniority_level"))
 
 
-def json_records(df: DataFrame, date_columns: tuple[str, ...] = ()) -> DataFrame:
+def json_records(df: DataFrame, date_columns: tuple[str, ...] = ()) -> Column:
     """One JSON object per row with every column; nulls kept, dates as epoch milliseconds."""
     cols = [epoch_millis(c).alias(c) if c in date_columns else F.col(c) for c in df.columns]
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
@@ -106,7 +106,3 @@ def master_json_records(master: DataFrame) -> DataFrame:
     """(job_post_id, json) with the master row as the document store receives it."""
     master = master.select(*JOB_MASTER_COLUMNS)
     return master.select("job_post_id", json_records(master, ("current_date",)).alias("json"))
-
-
-def numbered(df: DataFrame, order: list, out_col: str = "position") -> DataFrame:
-    return number_rows(df, order, out_col)

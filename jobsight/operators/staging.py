@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import parse_posting_date, snapshot_day, snapshot_time
-from jobsight.functions.text import code_points, is_na_token, normalize_name
+from jobsight.functions.text import code_points, is_blank, is_na_token, normalize_name
 from jobsight.operators.ordering import lag_within_key, number_rows
 from jobsight.schemas import SCRAPED_COLUMNS, TRACKED_COLUMNS
 
@@ -33,7 +33,7 @@ def staging_quality_report(staging: DataFrame) -> DataFrame:
     report = per_value.groupBy("column_name").agg(
         F.sum(n).cast("long").alias("rows"),
         _count_where(v.isNull(), n).alias("nulls"),
-        _count_where(v.rlike(r"(?U)^\s*$"), n).alias("blanks"),
+        _count_where(is_blank(v), n).alias("blanks"),
         _count_where(is_na_token(v), n).alias("na_tokens"),
         F.count(v).cast("long").alias("distinct_values"),
         _count_where(bad_date, n).alias("bad_dates"),

@@ -35,9 +35,6 @@ SUMMARY_TABLES = {
     "jobs_by_type_and_seniority": "job_type_and_seniority",
 }
 
-AGE_BUCKETS = ("unknown", "future", "0-7", "8-30", "31-89", "90+")
-
-
 def count_by(master: DataFrame, *keys: str) -> DataFrame:
     """(job_count, *keys): jobs per observed combination of the keys."""
     return master.groupBy(*keys).agg(F.count(F.lit(1)).alias("job_count")).select("job_count", *keys)
