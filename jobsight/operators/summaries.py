@@ -145,14 +145,19 @@ def jobs_in_month(master: DataFrame, month: int = 4, year: int | None = None) ->
     return master.agg(F.count_if(F.coalesce(hit, F.lit(False))).cast("long").alias("jobs"))
 
 
-def type_seniority_matrix(master: DataFrame, max_levels: int = 10_000) -> DataFrame:
-    """Jobs for every (type, level) pair of values occurring in the master, zeros included.
+def type_seniority_matrix(master: DataFrame, levels: list[str] | None = None, max_levels: int = 10_000) -> DataFrame:
+    """Jobs for every (type, level) pair, zeros included.
 
-    The level values are the pivot columns; their number is checked against
-    ``max_levels`` before they are used, so the plan's width is bounded.
+    ``levels`` fixes the level axis (as a radar chart's spokes would); by
+    default it is every level occurring in the master. The level values are
+    the pivot columns; their number is checked against ``max_levels`` before
+    they are used, so the plan's width is bounded.
     """
-    levels_df = master.select("job_seniority_level").distinct().limit(max_levels + 1)
-    levels = sorted(r[0] for r in levels_df.collect() if r[0] is not None)
+    if levels is None:
+        levels_df = master.select("job_seniority_level").distinct().limit(max_levels + 1)
+        levels = sorted(r[0] for r in levels_df.collect() if r[0] is not None)
+    else:
+        levels = sorted(set(levels))
     if len(levels) > max_levels:
         raise ValueError(f"more than {max_levels} seniority levels; the matrix would be too wide")
     if not levels:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import null_na_tokens
 from jobsight.operators.ordering import number_rows
-from jobsight.schemas import RAW_POSTING_SCHEMA, SCRAPED_COLUMNS
+from jobsight.schemas import NA_TOKENS, RAW_POSTING_SCHEMA, SCRAPED_COLUMNS
 
 # One record: quoted sections (which may hold line breaks), other text, then a
 # line end or the end of the file. An unclosed quote runs to the end of the file.
@@ -60,12 +60,12 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
     )
 
 
-def decode_fields(records: DataFrame) -> DataFrame:
+def decode_fields(records: DataFrame, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """Decode each well-formed record's eleven fields; whole-field missing-value tokens become null."""
     parsed = F.from_csv(F.col("raw"), RAW_POSTING_SCHEMA.simpleString(), CSV_READ_OPTIONS)
     return records.withColumn("_p", parsed).select(
         *[c for c in records.columns if c not in ("raw", "well_formed")],
-        *[null_na_tokens(F.col(f"_p.{c}")).alias(c) for c in SCRAPED_COLUMNS],
+        *[null_na_tokens(F.col(f"_p.{c}"), na_values).alias(c) for c in SCRAPED_COLUMNS],
     )
 
 
@@ -131,7 +131,7 @@ def read_snapshot_folder(spark, path: str) -> DataFrame:
     ).where(F.col("file_name").endswith(".csv"))
 
 
-def read_postings_csv(spark, path: str, folder_by: str | None = None) -> DataFrame:
+def read_postings_csv(spark, path: str, folder_by: str | None = None, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """Read headered posting CSV files under ``path`` by the snapshot rules.
 
     With ``folder_by``, the value of that ``name=value`` folder level is added
@@ -141,7 +141,7 @@ def read_postings_csv(spark, path: str, folder_by: str | None = None) -> DataFra
     """
     files = read_snapshot_folder(spark, path)
     records = split_records(files.select("file_name", "file_path", "written_at", "content")).where(F.col("well_formed"))
-    decoded = decode_fields(records)
+    decoded = decode_fields(records, na_values)
     if folder_by is None:
         return decoded.select(*SCRAPED_COLUMNS, stamp_from_file_name(F.col("file_name")).alias("snapshot_stamp"))
     folder = F.regexp_extract(F.col("file_path"), rf"/{folder_by}=([^/]*)/", 1)

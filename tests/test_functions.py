@@ -70,3 +70,18 @@ def test_table_helpers(spark, scratch):
     assert store.read("t").count() == 1 and store.read_mark("t", "top") is None
     assert store.append("log", df, batch_no=7) is not None and store.append("log", df, batch_no=7) is None
     assert store.read("log").count() == 2
+
+
+def test_custom_missing_tokens_and_fixed_levels(spark, tmp_path):
+    from jobsight.operators.summaries import type_seniority_matrix
+    from jobsight.schemas import SCRAPED_COLUMNS
+    from jobsight.sources.snapshots import read_postings_csv
+
+    # A made-up two-record file.
+    text = ",".join(SCRAPED_COLUMNS) + "\n" + "1,t,c,l,-,k,d,Full-time,None,p,f\n" + "2,t,c,l,2022-01-01,k,d,,x,p,f\n"
+    (tmp_path / "data_20230101_000000000000.csv").write_text(text, encoding="utf-8")
+    rows = read_postings_csv(spark, str(tmp_path), na_values=("-", "")).orderBy("job_id").collect()
+    assert rows[0].date is None and rows[0].seniority_level == "None" and rows[1].employment_type is None
+    master = spark.createDataFrame([("A", "x"), ("A", "y"), ("B", "x")], "job_type string, job_seniority_level string")
+    cells = {(r.job_type, r.job_seniority_level): r.job_count for r in type_seniority_matrix(master, levels=["x", "z"]).collect()}
+    assert cells == {("A", "x"): 1, ("A", "z"): 0, ("B", "x"): 1, ("B", "z"): 0}
