@@ -217,3 +217,21 @@ def test_same_file_loaded_twice(spark):
         return spark_rows(S.all_summaries(M.build_job_facts(rows, AS_OF)))
 
     assert summary(one) == summary(two)
+
+
+def _formatted(df) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def test_scans_are_pruned_and_filtered(spark):
+    from jobsight.sources.tables import read_staging
+    from tests.conftest import data_dir
+
+    staged = read_staging(spark, data_dir("sf0.01"))
+    fixed = _formatted(SR.filter_postings(staged, AS_OF))
+    assert "EqualTo(location,Canada)" in fixed and "In(employment_type, [Full-time,Internship])" in fixed
+    master = _formatted(M.build_job_master(staged, AS_OF))
+    read_schemas = [line for line in master.splitlines() if line.startswith("ReadSchema")]
+    assert read_schemas and all("description" not in line for line in read_schemas)
