@@ -52,8 +52,18 @@ def start_job_master(
     as_of: _dt.date | str | None = None,
     table: str = "stream_job_master",
     trigger: dict = AVAILABLE_NOW,
+    merge_on_read: bool = False,
 ) -> StreamingQuery:
-    """Keep a stored job master current: every micro-batch of sightings is merged into it."""
+    """Keep a stored job master current: every micro-batch of sightings is merged into it.
+
+    By default each micro-batch writes a new version of the whole master
+    (copy on write). With ``merge_on_read`` each micro-batch only appends its
+    upserted rows to ``<table>_log``, and ``sinks.read_master_log`` resolves
+    the master when it is read; use it when the master is much larger than
+    a micro-batch.
+    """
+    if merge_on_read:
+        return _start(staged, "job_master", checkpoint, sinks.master_log_appender(store, f"{table}_log", as_of), trigger)
     return _start(staged, "job_master", checkpoint, sinks.master_upserter(store, table, as_of), trigger)
 
 

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.operators.masters import upsert_job_master
+from jobsight.operators.masters import enrich_jobs, latest_per_key, refresh_ages, row_positions, upsert_job_master
 from jobsight.schemas import JOB_MASTER_SCHEMA
 from jobsight.sources.snapshots import load_snapshot_files, split_records
 from jobsight.sources.store import TableStore
@@ -40,6 +40,46 @@ def master_upserter(store: TableStore, table: str = "stream_job_master", as_of:
     return run
 
 
+def master_log_appender(store: TableStore, table: str = "stream_job_master_log", as_of: _dt.date | str | None = None):
+    """foreachBatch function appending each micro-batch's upserted master rows to a log (merge on read).
+
+    A batch costs work in proportion to itself: its keys' latest rows, with
+    job ids continuing after the rows already covered, are appended under the
+    batch id together with the coverage they reach. ``read_master_log``
+    resolves the latest row of every key.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = max([0] + [int(v) for v in store.batch_marks(table, "rows")])
+        top = max([-1] + [int(v) for v in store.batch_marks(table, "top")])
+        fresh = batch.where(F.col("ingest_seq") > F.lit(top)).persist()
+        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
+        if stats["n"] > 0:
+            winners = latest_per_key(fresh).drop("count_records")
+            positions = row_positions(fresh).withColumn("position", F.col("position") + F.lit(rows))
+            upserts = winners.join(positions, "ingest_seq")
+            log_rows = enrich_jobs(upserts, as_of).join(
+                upserts.select(F.col("job_id").alias("job_post_id"), "ingest_seq"), "job_post_id"
+            )
+            marks = {"rows": rows + stats["n"], "top": stats["top"]}
+            # Replays skip by coverage (rows at or below the highest applied
+            # ingest_seq), so log batches take sequential numbers, not batch ids.
+            store.append(table, log_rows, marks=marks)
+        fresh.unpersist()
+
+    return run
+
+
+def read_master_log(store: TableStore, table: str = "stream_job_master_log", as_of: _dt.date | str | None = None) -> DataFrame:
+    """The job master from an upsert log: every key's row from its latest sighting, ages as of ``as_of``."""
+    log = store.read(table)
+    if log is None:
+        return store.spark.createDataFrame([], JOB_MASTER_SCHEMA)
+    cols = [c for c in JOB_MASTER_SCHEMA.fieldNames() if c != "job_post_id"]
+    latest = log.groupBy("job_post_id").agg(F.max_by(F.struct(*cols), F.col("ingest_seq")).alias("_r"))
+    return refresh_ages(latest.select("job_post_id", "_r.*"), as_of)
+
+
 def count_delta_merger(store: TableStore, table: str, key: str, value: str):
     """foreachBatch function adding per-key deltas into a stored count table; zero counts are dropped."""
 
