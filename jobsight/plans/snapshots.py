@@ -28,7 +28,6 @@ from jobsight.sources.store import TableStore, durable
 LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("written_at", T.TimestampType())]
 )
-QUARANTINE_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("raw", T.StringType())])
 
 
 def loaded_rows(st: TableStore) -> DataFrame:
