@@ -38,7 +38,7 @@ def posting_text(jobs: DataFrame) -> DataFrame:
 def kmeans_stages(k: int = 8, seed: int = 7, features: int = 1 << 12, max_iter: int = 20) -> Pipeline:
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=2),
+            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}_]+", minTokenLength=1),
             StopWordsRemover(inputCol="_tokens", outputCol="_terms"),
             HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=features),
             IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2),

@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.sources.store import durable
+from jobsight.sources.store import written
 
 
 def _hand_over(pairs: DataFrame) -> DataFrame:
     """For pairs (hub, other): link ``other`` to the smallest of the hub and its others, and the hub as well."""
-    least = pairs.groupBy("hub").agg(F.least(F.min("other"), F.col("hub")).alias("least"))
+    # From a table both sides of the join are dealt out anew, which lets adaptive execution split a large hub.
+    least = written(pairs.groupBy("hub").agg(F.least(F.min("other"), F.col("hub")).alias("least")))
     return pairs.join(least, "hub").select("hub", "other", "least")
 
 
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     links = links.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a is not null and b is not null")
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    edges, state = durable(edges), None
+    edges, state = written(edges), None
     while True:
         both = edges.select(F.col("high").alias("hub"), F.col("low").alias("other"))
         both = both.union(edges.select("low", "high"))
@@ -39,7 +40,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         pairs = _hand_over(handed.select(F.col("high").alias("hub"), F.col("low").alias("other")))
         edges = pairs.select(F.col("other").alias("high"), F.col("least").alias("low"))
         edges = edges.union(pairs.select("hub", "least")).where("high <> low").distinct()
-        edges = durable(edges)
+        edges = written(edges)
         # Equal counts and hash sums over two rounds mean that nothing moved.
         previous, state = state, edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if state == previous or state[0] == 0:

@@ -2,22 +2,21 @@
 
 Two jobs are linked when they share a link key: the same long description,
 or the same employer, title and place. Clusters are the connected
-components of that relation. Components are found by min-label propagation
-over the bipartite graph of jobs and keys, never by pairing the jobs of a
-key, so a key shared by a huge number of jobs costs one aggregate row per
-task instead of a quadratic number of pairs.
+components of that relation. The jobs of a key are linked to the key's first
+job and not to each other, so a key shared by a huge number of jobs costs one
+link each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobsight.operators.components import connected_components
 from jobsight.sources.store import durable
 
 # Descriptions shorter than this are too generic to link jobs.
 MIN_DESCRIPTION_CHARS = 200
-_SEP = "\u0001"
 
 
 def cross_posted_jobs(master: DataFrame) -> DataFrame:
@@ -36,46 +35,28 @@ def cross_posted_jobs(master: DataFrame) -> DataFrame:
 
 
 def link_keys(jobs: DataFrame) -> DataFrame:
-    """(job_post_id, key) edges: a digest of a long description, and the employer-title-place triple."""
+    """(job_post_id, key): a digest of a long description, and of the employer, title and place.
+
+    Digests are taken of the values as JSON, in which no two lists of texts look alike.
+    """
     desc = F.col("description")
-    by_desc = jobs.where(desc.isNotNull() & (F.char_length(desc) >= MIN_DESCRIPTION_CHARS)).select(
-        "job_post_id", F.concat(F.lit("d"), F.sha2(desc, 256), F.lit(":"), F.char_length(desc).cast("string")).alias("key")
-    )
+    by_desc = jobs.where(F.char_length(desc) >= MIN_DESCRIPTION_CHARS).select("job_post_id", _key("description"))
     triple = ["job_cmp_name", "job_title", "job_place"]
-    by_triple = jobs.where(F.col("job_cmp_name").isNotNull() & F.col("job_title").isNotNull() & F.col("job_place").isNotNull()).select(
-        "job_post_id", F.concat(F.lit("t"), F.concat_ws(_SEP, *[F.col(c) for c in triple])).alias("key")
-    )
+    by_triple = jobs.dropna(subset=triple).select("job_post_id", _key(*triple))
     return by_desc.unionByName(by_triple)
 
 
-def connected_components(edges: DataFrame, node: str = "job_post_id", key: str = "key", max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node with an edge; component is the smallest node id reachable.
-
-    Each round gives every key the smallest label of its nodes and every node
-    the smallest label of its keys, both as partial aggregates; labels are
-    checkpointed every round so the plan stays one round long. Stops when no
-    label changes.
-    """
-    edges = durable(edges.select(node, key).distinct())
-    labels = durable(edges.select(node).distinct().withColumn("label", F.col(node)))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, node).groupBy(key).agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, key).groupBy(node).agg(F.min("label").alias("proposed"))
-        merged = labels.join(proposed, node).select(node, F.least("label", "proposed").alias("label"), (F.col("proposed") < F.col("label")).alias("_moved"))
-        merged = durable(merged)
-        changed = merged.where(F.col("_moved")).limit(1).count()
-        labels = merged.drop("_moved")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def _key(*columns: str) -> Column:
+    return F.sha2(F.to_json(F.struct(*columns)), 256).alias("key")
 
 
 def link_related_postings(master: DataFrame, winning_descriptions: DataFrame) -> DataFrame:
     """(job_post_id, cluster_id, cluster_size) for every job in a linked cluster of two or more."""
     jobs = master.select("job_post_id", "job_cmp_name", "job_title", "job_place").join(winning_descriptions, "job_post_id", "left")
-    comps = connected_components(link_keys(jobs))
+    keys = durable(link_keys(jobs))
+    firsts = keys.groupBy("key").agg(F.min("job_post_id").alias("first"))
+    comps = durable(connected_components(keys.join(firsts, "key"), "job_post_id", "first"))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
-    return (
-        comps.join(sizes.where(F.col("cluster_size") >= 2), "component")
-        .select("job_post_id", F.col("component").alias("cluster_id"), "cluster_size")
+    return comps.join(sizes.where(F.col("cluster_size") >= 2), "component").select(
+        F.col("node").alias("job_post_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )

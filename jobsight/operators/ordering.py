@@ -3,10 +3,11 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Here
 the rows are range-partitioned on the sort key and sorted inside each
 partition; ``monotonically_increasing_id`` then encodes (partition, position in
-partition). Per-partition row counts form a table with at most one row per
-shuffle partition, so its running sum and its broadcast back are bounded by
-the partition count, not by the data. Both branches read the same range
-exchange, which adaptive execution runs once and reuses.
+partition). These places are checkpointed before anything else reads them,
+because a range shuffle that runs a second time may sample other boundaries.
+Per-partition row counts form a table with at most one row per shuffle
+partition, so its running sum and its broadcast back are bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
@@ -34,11 +35,13 @@ def number_rows(
     """Add ``out_col`` = 1-based position of each row in ``order``.
 
     ``order`` must be a total order on ``df`` (no two rows tie), so the result
-    does not depend on partitioning or on which executor ran a task.
+    does not depend on partitioning or on which executor ran a task. All
+    columns of ``df`` go through a checkpoint: pass the keys alone and join
+    wide rows afterwards.
     """
     n = _partition_count(df, num_partitions)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = (
+    tagged = durable(
         ordered.withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

@@ -165,7 +165,11 @@ class TableStore:
         if batch_no is None:
             return self._commit(pending, table, "batch", _BATCH)
         self._fs(pending).mkdirs(self._path(self.path(table)))
-        return target if self._fs(pending).rename(self._path(pending), self._path(target)) else None
+        if self._fs(pending).rename(self._path(pending), self._path(target)):
+            return target
+        if self._fs(target).exists(self._path(target)):
+            return None  # another attempt at this batch was faster
+        raise RuntimeError(f"could not commit {pending} as {target}")
 
     def stage(self, table: str, parts: dict[str, DataFrame], split_by: str) -> str:
         """Write several parts at once, each partitioned by ``split_by``, into a hidden folder.
@@ -210,16 +214,32 @@ class TableStore:
         return reader.load(paths)
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Cut a long lineage by checkpointing into the cluster's shared checkpoint folder.
-
-    The folder is the session's ``spark.checkpoint.dir``; a reliable
-    checkpoint survives the loss of the executors that computed it.
-    """
-    sc = df.sparkSession.sparkContext
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder shared by the cluster that the session names in ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir()
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Cut a long lineage by checkpointing into the cluster's shared checkpoint folder.
+
+    A reliable checkpoint survives the loss of the executors that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Cut a long lineage by writing ``df`` as a table into the checkpoint folder and reading it back.
+
+    For loops: a checkpoint keeps the size that Spark had guessed for its plan,
+    and guesses multiply with every join of every round. A table's size is known.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
