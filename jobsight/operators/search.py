@@ -5,12 +5,9 @@ results. Here a search is a row of conditions (keyword, location, types,
 levels, employers, maximum age, result limit) and matching is a join of the
 searches with the staged sightings.
 
-Keyword matching ("title contains the trimmed keyword, ignoring case") is a
-theta join. With a saved-search table of checked, bounded size the searches
-are broadcast and every task tests its own postings against all of them.
-Beyond that bound the match becomes an exact equi-join on the keyword's
-first three characters against the three-character windows of each title,
-followed by the full containment test.
+Keyword matching ("title contains the trimmed keyword, ignoring case") runs as
+an equi-join on a keyword's first characters over the distinct titles, whatever
+the number of searches.
 """
 
 from __future__ import annotations
@@ -23,10 +20,7 @@ from pyspark.sql import functions as F
 from jobsight.functions.dates import parse_posting_date, posting_age
 from jobsight.functions.text import contains_keyword
 
-# The largest saved-search table that is broadcast to every task.
-MAX_BROADCAST_SEARCHES = 10_000
-# Keywords shorter than a gram cannot use the gram join; this many are still broadcast.
-MAX_SHORT_KEYWORDS = 10_000
+# Keywords meet titles on so many leading characters.
 _GRAM = 3
 
 
@@ -35,21 +29,26 @@ def _in_list(value: Column, values: Column) -> Column:
 
 
 def _keyword_pairs(rows: DataFrame, searches: DataFrame, title: str) -> DataFrame:
-    """(rows x searches) pairs whose ``title`` contains the search keyword, ignoring case."""
-    n = searches.count()
-    if n <= MAX_BROADCAST_SEARCHES:
-        return rows.join(F.broadcast(searches), contains_keyword(F.col(title), F.col("keyword")))
-    kw = F.lower(F.trim(F.col("keyword")))
-    short = searches.where(F.char_length(kw) < _GRAM)
-    if short.limit(MAX_SHORT_KEYWORDS + 1).count() > MAX_SHORT_KEYWORDS:
-        raise ValueError("too many saved searches with keywords under three characters")
-    long_kw = searches.where(F.char_length(kw) >= _GRAM).withColumn("_gram", F.substring(kw, 1, _GRAM))
-    low = F.lower(F.col(title))
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(low) - F.lit(_GRAM - 1), F.lit(1)))
-    grams = rows.withColumn("_gram", F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(low, i, _GRAM)))))
-    by_gram = grams.join(long_kw, "_gram").where(contains_keyword(F.col(title), F.col("keyword"))).drop("_gram")
-    by_short = rows.join(F.broadcast(short), contains_keyword(F.col(title), F.col("keyword")))
-    return by_gram.unionByName(by_short)
+    """(rows x searches) pairs whose ``title`` contains the search keyword, ignoring case.
+
+    Keywords are matched to the distinct titles by an equi-join: a keyword's
+    first characters against all stretches of one to three characters of a
+    title. The full test follows, and then the rows join their title's matches.
+    """
+    keyword = F.lower(F.trim(F.col("keyword")))
+    wanted = searches.select("search_id", "keyword", F.substring(keyword, 1, _GRAM).alias("_gram"))
+    low = F.lower(F.col("_title"))
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(low), F.lit(1)))
+
+    def stretches(length: int) -> Column:
+        return F.transform(starts, lambda start: F.substring(low, start, F.lit(length)))
+
+    grams = F.flatten(F.array(*[stretches(n) for n in range(_GRAM + 1)]))
+    titles = rows.select(F.col(title).alias("_title")).where(F.col("_title").isNotNull()).distinct()
+    matched = titles.withColumn("_gram", F.explode(F.array_distinct(grams))).join(wanted, "_gram")
+    matched = matched.where(contains_keyword(F.col("_title"), F.col("keyword"))).select("_title", "search_id")
+    pairs = rows.join(matched, rows[title] == F.col("_title")).drop("_title")
+    return pairs.join(searches, "search_id")
 
 
 def filter_postings(

@@ -31,15 +31,13 @@ def test_matches_expected_sql(spark, folder, job, sql_name):
     assert spark_rows(df) == expected
 
 
-def test_gram_join_equals_broadcast(spark, monkeypatch):
+def test_keyword_join_equals_brute_force(spark):
     root = data_dir("odd")
     rows, terms = read_staging(spark, root), read_search_terms(spark, root)
-    # Two made-up short keywords exercise the path for keywords under three characters.
-    extra = terms.limit(2).withColumn("search_id", F.col("search_id") + 100000).withColumn(
-        "keyword", F.when(F.col("search_id") % 2 == 0, F.lit(" QA ")).otherwise(F.lit("e"))
-    )
-    terms = terms.unionByName(extra)
-    expected = spark_rows(S.match_searches(rows, terms, "2022-12-31").select("search_id", "ingest_seq"))
-    monkeypatch.setattr(S, "MAX_BROADCAST_SEARCHES", 0)
-    got = spark_rows(S.match_searches(rows, terms, "2022-12-31").select("search_id", "ingest_seq"))
-    assert got == expected
+    # Made-up short and empty keywords exercise stretches under three characters.
+    short = [(100000, " QA "), (100001, "e"), (100002, " ")]
+    searches = terms.select("search_id", "keyword").union(spark.createDataFrame(short, "search_id long, keyword string"))
+    titles = [(r.ingest_seq, r.title.lower()) for r in rows.where("title is not null").select("ingest_seq", "title").collect()]
+    want = [(seq, s.search_id) for s in searches.collect() for seq, title in titles if s.keyword.strip(" ").lower() in title]
+    got = S.keyword_matches(rows.select("ingest_seq", "title"), searches, "title").select("ingest_seq", "search_id")
+    assert spark_rows(got) == sorted(want)
