@@ -1,22 +1,16 @@
 """Streaming jobs over staged sightings and arriving snapshot files.
 
 Each ``start_*`` function starts a streaming query and returns it. State that
-must survive restarts lives in the query's checkpoint (Spark's state store)
-or in the table store, and every sink is replay-safe, so a query stopped at
+must survive restarts lives in the query's checkpoint or in the table store, and every sink is replay-safe, so a query stopped at
 any point and started again from the same checkpoint neither loses nor
 repeats a sighting.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobsight.functions.dates import snapshot_day, snapshot_time
 from jobsight.sources.store import TableStore
@@ -46,49 +40,13 @@ def start_snapshot_ingest(
 
 
 def start_job_master(
-    staged: DataFrame,
-    store: TableStore,
-    checkpoint: str,
-    as_of: _dt.date | str | None = None,
-    table: str = "stream_job_master",
-    trigger: dict = AVAILABLE_NOW,
-    merge_on_read: bool = False,
+    staged: DataFrame, store: TableStore, checkpoint: str, table: str = "stream_job_master", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Keep a stored job master current: every micro-batch of sightings is merged into it.
+    """Keep the job master current; ``sinks.read_master_log`` returns it.
 
-    By default each micro-batch writes a new version of the whole master
-    (copy on write). With ``merge_on_read`` each micro-batch only appends its
-    upserted rows to ``<table>_log``, and ``sinks.read_master_log`` resolves
-    the master when it is read; use it when the master is much larger than
-    a micro-batch.
+    The work of a micro-batch grows with the micro-batch, not with the master.
     """
-    if merge_on_read:
-        return _start(staged, "job_master", checkpoint, sinks.master_log_appender(store, f"{table}_log", as_of), trigger)
-    return _start(staged, "job_master", checkpoint, sinks.master_upserter(store, table, as_of), trigger)
-
-
-def _company_moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per posting key: +1 for the employer of its latest sighting, -1 for the one it left."""
-    best_seq, best_company = None, None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["ingest_seq"].idxmax()]
-        if best_seq is None or row["ingest_seq"] > best_seq:
-            best_seq, best_company = int(row["ingest_seq"]), row["company"]
-    if best_seq is None:
-        return
-    best_company = None if pd.isna(best_company) else best_company
-    if state.exists:
-        old_seq, old_company = state.get
-        if best_seq <= old_seq:
-            return
-        state.update((best_seq, best_company))
-        if old_company != best_company:
-            yield pd.DataFrame({"job_cmp_name": [old_company, best_company], "delta": [-1, 1]})
-    else:
-        state.update((best_seq, best_company))
-        yield pd.DataFrame({"job_cmp_name": [best_company], "delta": [1]})
+    return _start(staged, "job_master", checkpoint, sinks.master_log_appender(store, table), trigger)
 
 
 def start_company_counts(
@@ -96,19 +54,9 @@ def start_company_counts(
 ) -> StreamingQuery:
     """Per-employer job counts, moving a job when its latest sighting names another employer.
 
-    The employer of each key's latest sighting is kept in the state store;
-    each micro-batch emits only the moves, and the sink adds them to the
-    stored counts.
+    ``sinks.read_company_counts`` returns the counts.
     """
-    moves = (
-        staged.where(F.col("job_id").isNotNull())
-        .select("job_id", "ingest_seq", "company")
-        .groupBy("job_id")
-        .applyInPandasWithState(
-            _company_moves, "job_cmp_name string, delta long", "seq long, company string", "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    return _start(moves, "company_counts", checkpoint, sinks.count_delta_merger(store, table, "job_cmp_name", "job_count"), trigger)
+    return _start(staged, "company_counts", checkpoint, sinks.company_log_appender(store, table), trigger)
 
 
 def start_daily_snapshot_counts(
@@ -130,37 +78,8 @@ def start_daily_snapshot_counts(
     return _start(daily, "daily_snapshot_counts", checkpoint, sinks.row_upserter(store, table, "day"), trigger, mode="update")
 
 
-def _first_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """A key's earliest row the first time the key is seen; nothing afterwards."""
-    if state.exists:
-        return
-    first = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[[pdf["ingest_seq"].idxmin()]]
-        if first is None or int(row["ingest_seq"].iloc[0]) < int(first["ingest_seq"].iloc[0]):
-            first = row
-    if first is None:
-        return
-    state.update((int(first["ingest_seq"].iloc[0]),))
-    yield first.rename(columns={"job_id": "job_post_id"})[["job_post_id", "ingest_seq", "snapshot_stamp", "loaded_at"]]
-
-
 def start_first_sightings(
     staged: DataFrame, store: TableStore, checkpoint: str, table: str = "stream_first_sightings", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Each posting key once, at its first sighting; later sightings are dropped."""
-    firsts = (
-        staged.where(F.col("job_id").isNotNull())
-        .select("job_id", "ingest_seq", "snapshot_stamp", "loaded_at")
-        .groupBy("job_id")
-        .applyInPandasWithState(
-            _first_row,
-            "job_post_id string, ingest_seq long, snapshot_stamp string, loaded_at timestamp",
-            "seq long",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    return _start(firsts, "first_sightings", checkpoint, sinks.row_appender(store, table), trigger)
+    """Each posting key once, at its first sighting; ``sinks.read_first_sightings`` returns them."""
+    return _start(staged, "first_sightings", checkpoint, sinks.first_sighting_appender(store, table), trigger)

@@ -1,111 +1,105 @@
-"""Micro-batch writers into the table store that are safe to replay.
+"""Micro-batch writers into the table store, and readers of what they keep.
 
-Spark re-runs a micro-batch with the same id and data after a failure. Each
-writer below records what it has applied (a batch id, the staged rows a
-master covers, or the files a load took) in the same commit as its data and
-skips what is already there, so a replay adds nothing twice.
+Spark re-runs a micro-batch with the same id and data after a failure. A
+writer appends each micro-batch under a number made of the query and the batch
+id, and a number that is already there is left alone. The query's id lives in
+its checkpoint, so a new checkpoint over an old table starts numbers of its own.
+
+The job master, company counts and first sightings are logs: a micro-batch adds
+one reduced row per posting key, and the reader picks each key's latest or
+first. A sighting that arrives late, out of order or again changes nothing but
+what it should, and no micro-batch rewrites what earlier ones stored.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.operators.masters import enrich_jobs, latest_per_key, refresh_ages, row_positions, upsert_job_master
+from jobsight.operators.masters import latest_per_key, position_jobs
+from jobsight.operators.summaries import count_by
 from jobsight.schemas import JOB_MASTER_SCHEMA
 from jobsight.sources.snapshots import load_snapshot_files, split_records
 from jobsight.sources.store import TableStore
 
+_QUERY_ID = "sql.streaming.queryId"
+_BATCHES = 10**9
 
-def master_upserter(store: TableStore, table: str = "stream_job_master", as_of: _dt.date | str | None = None):
-    """foreachBatch function merging staged sightings into a stored job master.
 
-    The master's version records how many staged rows it covers and the
-    highest ingest_seq among them; rows at or below that are already in it.
-    """
+def batch_number(batch: DataFrame, batch_id: int) -> int:
+    """A number for the micro-batch that no other query or checkpoint uses."""
+    query = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID) or ""
+    return int(hashlib.sha256(query.encode()).hexdigest()[:8], 16) * _BATCHES + batch_id
+
+
+def master_log_appender(store: TableStore, table: str = "stream_job_master"):
+    """foreachBatch function keeping each micro-batch's latest sighting per key, and the load numbers of all its rows."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = int(store.read_mark(table, "rows") or 0)
-        top = int(store.read_mark(table, "top") or -1)
-        fresh = batch.where(F.col("ingest_seq") > F.lit(top)).persist()
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
-        if stats["n"] > 0:
-            master = store.read(table, JOB_MASTER_SCHEMA)
-            merged = upsert_job_master(master, fresh, rows, as_of)
-            store.replace(table, merged, marks={"rows": rows + stats["n"], "top": stats["top"]})
-        fresh.unpersist()
+        winners = latest_per_key(batch).drop("count_records")
+        store.append(table, winners, batch_no=batch_number(batch, batch_id), loaded=batch.select("ingest_seq"))
 
     return run
 
 
-def master_log_appender(store: TableStore, table: str = "stream_job_master_log", as_of: _dt.date | str | None = None):
-    """foreachBatch function appending each micro-batch's upserted master rows to a log (merge on read).
+def read_master_log(store: TableStore, table: str = "stream_job_master", as_of: _dt.date | str | None = None) -> DataFrame:
+    """The job master over all rows streamed so far, ages as of ``as_of``."""
+    sightings = store.read(table)
+    if sightings is None:
+        return store.spark.createDataFrame([], JOB_MASTER_SCHEMA)
+    return position_jobs(sightings, store.read(table, part="loaded").distinct(), as_of)
 
-    A batch costs work in proportion to itself: its keys' latest rows, with
-    job ids continuing after the rows already covered, are appended under the
-    batch id together with the coverage they reach. ``read_master_log``
-    resolves the latest row of every key.
-    """
+
+def company_log_appender(store: TableStore, table: str = "stream_company_counts"):
+    """foreachBatch function keeping the employer of each key's latest sighting in the micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = max([0] + [int(v) for v in store.batch_marks(table, "rows")])
-        top = max([-1] + [int(v) for v in store.batch_marks(table, "top")])
-        fresh = batch.where(F.col("ingest_seq") > F.lit(top)).persist()
-        stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("top")).first()
-        if stats["n"] > 0:
-            winners = latest_per_key(fresh).drop("count_records")
-            positions = row_positions(fresh).withColumn("position", F.col("position") + F.lit(rows))
-            upserts = winners.join(positions, "ingest_seq")
-            log_rows = enrich_jobs(upserts, as_of).join(
-                upserts.select(F.col("job_id").alias("job_post_id"), "ingest_seq"), "job_post_id"
-            )
-            marks = {"rows": rows + stats["n"], "top": stats["top"]}
-            # Replays skip by coverage (rows at or below the highest applied
-            # ingest_seq), so log batches take sequential numbers, not batch ids.
-            store.append(table, log_rows, marks=marks)
-        fresh.unpersist()
+        latest = latest_per_key(batch, ("ingest_seq", "job_id", "company")).drop("count_records")
+        store.append(table, latest, batch_no=batch_number(batch, batch_id))
 
     return run
 
 
-def read_master_log(store: TableStore, table: str = "stream_job_master_log", as_of: _dt.date | str | None = None) -> DataFrame:
-    """The job master from an upsert log: every key's row from its latest sighting, ages as of ``as_of``."""
+def read_company_counts(store: TableStore, table: str = "stream_company_counts") -> DataFrame:
+    """Jobs per employer over all rows streamed so far."""
     log = store.read(table)
     if log is None:
-        return store.spark.createDataFrame([], JOB_MASTER_SCHEMA)
-    cols = [c for c in JOB_MASTER_SCHEMA.fieldNames() if c != "job_post_id"]
-    latest = log.groupBy("job_post_id").agg(F.max_by(F.struct(*cols), F.col("ingest_seq")).alias("_r"))
-    return refresh_ages(latest.select("job_post_id", "_r.*"), as_of)
+        return store.spark.createDataFrame([], "job_count long, job_cmp_name string")
+    latest = latest_per_key(log, ("ingest_seq", "job_id", "company"))
+    return count_by(latest.select(F.col("company").alias("job_cmp_name")), "job_cmp_name")
 
 
-def count_delta_merger(store: TableStore, table: str, key: str, value: str):
-    """foreachBatch function adding per-key deltas into a stored count table; zero counts are dropped."""
+def _first_per_key(rows: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct("ingest_seq", "snapshot_stamp", "loaded_at"), F.col("ingest_seq")).alias("_first")
+    return rows.groupBy("job_post_id").agg(first).select("job_post_id", "_first.*")
 
-    def run(deltas: DataFrame, batch_id: int) -> None:
-        done = store.read_mark(table, "batch")
-        if done is not None and int(done) >= batch_id:
-            return
-        spark = deltas.sparkSession
-        current = store.read(table)
-        if current is None:
-            current = spark.createDataFrame([], f"{value} long, {key} string")
-        summed = deltas.groupBy(key).agg(F.sum("delta").alias("_d"))
-        merged = (
-            current.join(summed, current[key].eqNullSafe(summed[key]), "full_outer")
-            .select(
-                F.coalesce(current[key], summed[key]).alias(key),
-                (F.coalesce(current[value], F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long").alias(value),
-            )
-            .where(F.col(value) != 0)
-            .select(value, key)
-        )
-        store.replace(table, merged, marks={"batch": batch_id})
+
+def first_sighting_appender(store: TableStore, table: str = "stream_first_sightings"):
+    """foreachBatch function adding keys that were not seen before, or whose stored sighting was loaded later."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.where(F.col("job_id").isNotNull()).withColumnRenamed("job_id", "job_post_id")
+        firsts, known = _first_per_key(keyed), store.read(table)
+        if known is not None:
+            known = known.select("job_post_id", F.col("ingest_seq").alias("_known"))
+            earlier = (firsts["job_post_id"] == known["job_post_id"]) & (F.col("_known") <= F.col("ingest_seq"))
+            firsts = firsts.join(known, earlier, "left_anti")
+        store.append(table, firsts, batch_no=batch_number(batch, batch_id))
 
     return run
 
 
+def read_first_sightings(store: TableStore, table: str = "stream_first_sightings") -> DataFrame:
+    """Each posting key's first sighting over all rows streamed so far."""
+    log = store.read(table)
+    if log is None:
+        return store.spark.createDataFrame([], "job_post_id string, ingest_seq long, snapshot_stamp string, loaded_at timestamp")
+    return _first_per_key(log)
+
+
 def row_upserter(store: TableStore, table: str, key: str):
     """foreachBatch function replacing the stored rows of every key in the batch (update-mode results)."""
 
@@ -117,15 +111,6 @@ def row_upserter(store: TableStore, table: str, key: str):
     return run
 
 
-def row_appender(store: TableStore, table: str):
-    """foreachBatch function appending a batch's rows once per batch id."""
-
-    def run(rows: DataFrame, batch_id: int) -> None:
-        store.append(table, rows, batch_no=batch_id)
-
-    return run
-
-
 def snapshot_loader(store: TableStore, base_top: int):
     """foreachBatch function loading each new snapshot file into the store's staging table once.
 
