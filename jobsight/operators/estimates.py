@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsight.sources.store import durable
 
 # HyperLogLog sketch size: 2^14 buckets give a relative standard error near
 # 0.8%, so 5% is more than six standard errors. Small groups stay in the
 # sketch's compact exact list mode.
 LG_CONFIG_K = 14
 
-# Frequent-title candidates are broadcast up to this many; more are joined by a shuffle.
-MAX_BROADCAST_CANDIDATES = 100_000
 
 
 def _distinct_estimate(c: str, lg_config_k: int) -> Column:
-    sketch = F.hll_sketch_agg(F.col(c), lg_config_k)
+    # The sketch leaves out empty text, so every text gets a character in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), lg_config_k)
     return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
 
 
@@ -39,59 +34,37 @@ def approx_distinct_postings(staging: DataFrame, lg_config_k: int = LG_CONFIG_K)
     return staging.groupBy("company").agg(_distinct_estimate("job_id", lg_config_k).alias("estimate"))
 
 
-def _local_heavy(column: str, share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf[column].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        keep = counts[counts >= share * rows]
-        yield pd.DataFrame({column: keep.index.astype(object), "_flag": 1})
-
-    return run
-
-
-def approx_top_titles(master: DataFrame, share: float = 0.01) -> DataFrame:
-    """Titles holding at least ``share`` of all jobs, with their job counts.
-
-    Two passes over the data, both with bounded memory and bounded shuffle:
-    1. every task lists the titles holding at least ``share`` of its own rows
-       (at most 1/share per task); a title at ``share`` of all jobs reaches
-       that share in at least one task, so no frequent title is missed;
-    2. the candidate list (at most 1/share per task) is broadcast when it is
-       within ``MAX_BROADCAST_CANDIDATES``, else semi-joined by a shuffle,
-       and only candidate rows are counted.
-    Counts are therefore exact, and only candidates are shuffled.
+def approx_top_titles(master: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Titles holding about ``share`` of all jobs or more, with their estimated job counts.
+
+    A frequent-items sketch keeps at most ``tracked`` titles in memory, however
+    many there are. Its counts are off by at most a few jobs in ``tracked``, so
+    titles down to three quarters of ``share`` are returned and none at
+    ``share`` is missed.
     """
-    titles = durable(master.select("job_title"))
-    candidates = durable(
-        titles.mapInPandas(_local_heavy("job_title", share), "job_title string, _flag int").select("job_title").distinct()
-    )
-    n = titles.count()
-    few = candidates.limit(MAX_BROADCAST_CANDIDATES + 1).count() <= MAX_BROADCAST_CANDIDATES
-    side = F.broadcast(candidates) if few else candidates
-    counted = titles.join(side, titles["job_title"].eqNullSafe(candidates["job_title"]), "left_semi")
+    most = int(1 / (0.75 * share))
+    top = master.agg(F.expr(f"approx_top_k(job_title, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        counted.groupBy("job_title")
-        .agg(F.count(F.lit(1)).cast("double").alias("est_jobs"))
-        .where(F.col("est_jobs") >= F.lit(share * n))
+        top.select("n", F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("job_title"), F.col("t.count").cast("double").alias("est_jobs"), "n")
+        .where(F.col("est_jobs") >= F.lit(0.75 * share) * F.col("n"))
+        .drop("n")
     )
 
 
-def approx_age_quantiles(master: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles of job age in days (rank error about n / accuracy); no rows when no age is known."""
-    ages = master.where(F.col("job_total_days").isNotNull())
-    est = ages.agg(F.percentile_approx(F.col("job_total_days"), list(qs), accuracy).alias("v"))
-    cells = F.arrays_zip(F.array(*[F.lit(q).cast("double") for q in qs]).alias("q"), F.col("v").alias("age"))
-    return (
-        est.where(F.col("v").isNotNull())
-        .select(F.explode(cells).alias("c"))
-        .select(F.col("c.q").alias("q"), F.col("c.age").cast("double").alias("age"))
-    )
+def approx_age_quantiles(master: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Quantiles of job age in days; no rows when no age is known.
+
+    Jobs are counted per day of age first. The running sum over these counts
+    gives exact quantiles, and there are only as many rows as different ages.
+    """
+    days = master.where(F.col("job_total_days").isNotNull()).groupBy(F.col("job_total_days").alias("age"))
+    days = days.agg(F.count(F.lit(1)).alias("jobs"))
+    until = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = days.select("age", (F.sum("jobs").over(until) / F.sum("jobs").over(whole)).alias("share"))
+    reached = share.select("age", "share", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    return reached.where(F.col("share") >= F.col("q")).groupBy("q").agg(F.min("age").cast("double").alias("age"))
 
 
 def sample_jobs(master: DataFrame, fraction: float = 0.1, seed: int = 20221231, key: str = "job_post_id") -> DataFrame:

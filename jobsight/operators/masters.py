@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import active_flag, posting_age, run_date
@@ -57,9 +57,9 @@ def key_counts(staging: DataFrame, key: str = "job_id") -> DataFrame:
 def latest_per_key(staging: DataFrame, columns: tuple[str, ...] = _MASTER_SOURCE_COLUMNS, key: str = "job_id") -> DataFrame:
     """The latest sighting of each non-null key, plus how many sightings the key has.
 
-    A grouped ``max_by`` is a partial aggregate: each map task keeps one row
-    per key before the shuffle, so a key holding a large share of all
-    sightings still reaches its reducer as a handful of rows.
+    A grouped ``max_by`` is a partial aggregate: each map task sorts its rows
+    and keeps one per key before the shuffle, so a key holding a large share
+    of all sightings still reaches its reducer as a handful of rows.
     """
     others = [c for c in columns if c != key]
     return (
@@ -73,6 +73,21 @@ def latest_per_key(staging: DataFrame, columns: tuple[str, ...] = _MASTER_SOURCE
     )
 
 
+def _derived_columns(as_of: _dt.date | str | None, legacy: bool) -> dict[str, tuple[str | None, Column]]:
+    """Each master column but the position: the staging column it needs, and how it follows from it."""
+    level = fill_others("seniority_level")
+    age = posting_age("date", as_of)
+    columns = {dst: (src, F.col(src)) for src, dst in MASTER_RENAMES}
+    return columns | {
+        "job_seniority_level": ("seniority_level", level),
+        "job_function": ("seniority_level", level) if legacy else ("job_function", fill_others("job_function")),
+        "job_type": ("employment_type", fill_others("employment_type")),
+        "current_date": (None, run_date(as_of)),
+        "job_total_days": ("date", age),
+        "job_active_flag": ("date", active_flag(age)),
+    }
+
+
 def enrich_jobs(rows: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
     """Staged-shape rows to job master columns.
 
@@ -82,38 +97,40 @@ def enrich_jobs(rows: DataFrame, as_of: _dt.date | str | None = None, legacy: bo
     filled level, as the original job did; otherwise a missing function is
     filled with 'Others'.
     """
-    renamed = [F.col(src).alias(dst) for src, dst in MASTER_RENAMES]
-    level = fill_others("seniority_level")
-    function = level if legacy else fill_others("job_function")
-    age = posting_age("date", as_of)
-    with_ids = "position" in rows.columns
-    ids = [F.col("position").cast("long").alias("job_id")] if with_ids else []
-    out = rows.select(
-        *ids,
-        *renamed,
-        level.alias("job_seniority_level"),
-        function.alias("job_function"),
-        fill_others("employment_type").alias("job_type"),
-        run_date(as_of).alias("current_date"),
-        age.alias("job_total_days"),
-    ).withColumn("job_active_flag", active_flag("job_total_days"))
-    return out.select(*[c for c in JOB_MASTER_COLUMNS if with_ids or c != "job_id"])
-
-
-def build_job_facts(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
+    derived = _derived_columns(as_of, legacy)
+    ids = {"job_id": F.col("position").cast("long")} if "position" in rows.columns else {}
+    columns = ids | {name: column for name, (_, column) in derived.items()}
+    return rows.select(*[columns[c].alias(c) for c in JOB_MASTER_COLUMNS if c in columns])
+
+
+def build_job_facts(
+    staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False, columns: tuple[str, ...] | None = None
+) -> DataFrame:
     """The job master without job_id: one keyed aggregate, no numbering of staged rows.
 
     Reports that never show the id (counts, rankings, trends) use this and
-    skip the load-order numbering of all staged rows entirely.
+    skip the load-order numbering of all staged rows entirely. With
+    ``columns``, only those master columns are built, and only the staging
+    columns behind them are read and shuffled.
     """
-    return enrich_jobs(latest_per_key(staging).drop("count_records"), as_of, legacy)
+    derived = _derived_columns(as_of, legacy)
+    columns = columns or tuple(c for c in JOB_MASTER_COLUMNS if c in derived)
+    sources = {"ingest_seq", "job_id", *(derived[c][0] for c in columns)} - {None}
+    winners = latest_per_key(staging, tuple(sorted(sources))).drop("count_records")
+    return winners.select(*[derived[c][1].alias(c) for c in columns])
 
 
 def build_job_master(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
     """One enriched row per non-null posting key, latest sighting wins."""
-    winners = latest_per_key(staging).drop("count_records")
-    positioned = winners.join(row_positions(staging), "ingest_seq")
-    return enrich_jobs(positioned, as_of, legacy)
+    return position_jobs(staging, staging, as_of, legacy)
+
+
+def position_jobs(
+    sightings: DataFrame, loaded: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False
+) -> DataFrame:
+    """The job master from ``sightings`` that hold each key's latest, with positions among all rows of ``loaded``."""
+    winners = latest_per_key(sightings).drop("count_records")
+    return enrich_jobs(winners.join(row_positions(loaded), "ingest_seq"), as_of, legacy)
 
 
 def transaction_counts(staging: DataFrame) -> DataFrame:
@@ -140,6 +157,11 @@ def build_company_master(staging: DataFrame) -> DataFrame:
     return numbered.select(F.col("cmp_id"), F.col("company").alias("cmp_name"), *_null_attributes())
 
 
+def company_names(staging: DataFrame) -> DataFrame:
+    """The distinct non-null company texts, without numbers."""
+    return staging.select("company").where(F.col("company").isNotNull()).distinct()
+
+
 def build_company_master_legacy(staging: DataFrame) -> DataFrame:
     """One company row per staged row, numbered in load order, as the original job wrote them."""
     numbered = number_rows(staging.select("ingest_seq", "company"), [F.col("ingest_seq")], "cmp_id")
@@ -173,72 +195,3 @@ def upsert_job_master(
     fresh = enrich_jobs(winners.join(positions, "ingest_seq"), as_of, legacy)
     kept = master.join(fresh.select("job_post_id"), "job_post_id", "left_anti")
     return refresh_ages(kept, as_of).unionByName(fresh)
-
-
-# The original master job as separate steps. ``build_job_master`` computes the
-# same table in one keyed aggregate; these steps remain for callers that need
-# the intermediate tables (for example the insert/update split it reported).
-
-
-def project_jobs(staging: DataFrame) -> DataFrame:
-    """Staging renamed to master column names, description dropped, ingest_seq kept."""
-    return staging.select(
-        "ingest_seq",
-        *[F.col(src).alias(dst) for src, dst in MASTER_RENAMES],
-        F.col("seniority_level").alias("job_seniority_level"),
-        "job_function",
-        F.col("employment_type").alias("job_type"),
-    )
-
-
-def attach_key_count(jobs: DataFrame, key: str = "job_post_id") -> DataFrame:
-    """Rows with ``count_records``, their key's number of rows; rows with a null key drop out.
-
-    An equi-join with the partially aggregated counts; adaptive execution
-    splits the partition of a dominant key.
-    """
-    counts = jobs.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count_records"))
-    return jobs.join(counts, key)
-
-
-def transaction_type(jobs: DataFrame) -> DataFrame:
-    """job_transaction_type: 'I' when the key occurs once, otherwise 'U'."""
-    return jobs.withColumn(
-        "job_transaction_type", F.when(F.col("count_records") == 1, F.lit("I")).otherwise(F.lit("U"))
-    )
-
-
-def split_transactions(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(inserts, updates) by transaction type, without the helper columns."""
-    helper = ["count_records", "job_transaction_type"]
-    inserts = jobs.where(F.col("job_transaction_type") == "I").drop(*helper)
-    updates = jobs.where(F.col("job_transaction_type") == "U").drop(*helper)
-    return inserts, updates
-
-
-def combine_transactions(inserts: DataFrame, updates: DataFrame) -> DataFrame:
-    """Inserts and deduplicated updates in one table (latest ingest_seq per key among updates)."""
-    cols = [c for c in updates.columns if c != "job_post_id"]
-    latest = (
-        updates.groupBy("job_post_id")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("ingest_seq")).alias("_w"))
-        .select("job_post_id", "_w.*")
-    )
-    return inserts.unionByName(latest)
-
-
-def job_master_by_steps(staging: DataFrame, as_of: _dt.date | str | None = None, legacy: bool = False) -> DataFrame:
-    """The master job's steps one after another: project, number, fill, age, count, split, deduplicate, union."""
-    jobs = project_jobs(staging).join(row_positions(staging), "ingest_seq")
-    level = fill_others("job_seniority_level")
-    jobs = (
-        jobs.withColumn("job_seniority_level", level)
-        .withColumn("job_type", fill_others("job_type"))
-        .withColumn("job_function", level if legacy else fill_others("job_function"))
-        .withColumn("current_date", run_date(as_of))
-        .withColumn("job_total_days", posting_age("job_date_posted", as_of))
-        .withColumn("job_active_flag", active_flag("job_total_days"))
-        .withColumnRenamed("position", "job_id")
-    )
-    inserts, updates = split_transactions(transaction_type(attach_key_count(jobs)))
-    return combine_transactions(inserts, updates).select(*JOB_MASTER_COLUMNS)

@@ -23,21 +23,28 @@ def _count_where(cond: Column, weight: Column | None = None) -> Column:
     return F.coalesce(F.sum(F.when(cond, w)), F.lit(0)).cast("long")
 
 
+def _digest(value: Column) -> Column:
+    """A 256-bit digest in place of a long text."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def staging_quality_report(staging: DataFrame) -> DataFrame:
-    """Per scraped column: rows, nulls, blanks, missing-value tokens, distinct texts, unparseable dates."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in SCRAPED_COLUMNS])
-    long = staging.select(F.explode(cells).alias("_c")).select("_c.column_name", "_c.value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    v, n = F.col("value"), F.col("n")
-    bad_date = (F.col("column_name") == F.lit("date")) & v.isNotNull() & parse_posting_date(v).isNull()
-    report = per_value.groupBy("column_name").agg(
-        F.sum(n).cast("long").alias("rows"),
-        _count_where(v.isNull(), n).alias("nulls"),
-        _count_where(is_blank(v), n).alias("blanks"),
-        _count_where(is_na_token(v), n).alias("na_tokens"),
-        F.count(v).cast("long").alias("distinct_values"),
-        _count_where(bad_date, n).alias("bad_dates"),
-    )
+    """Per scraped column: rows, nulls, blanks, missing-value tokens, distinct texts, unparseable dates.
+
+    Everything but the distinct texts is counted in one aggregate of a row per
+    task. For the distinct texts, digests are shuffled and not the texts.
+    """
+    cells = []
+    for i, c in enumerate(SCRAPED_COLUMNS):
+        v = F.col(c)
+        bad_date = v.isNotNull() & parse_posting_date(v).isNull() if c == "date" else F.lit(False)
+        counted = {"nulls": v.isNull(), "blanks": is_blank(v), "na_tokens": is_na_token(v), "bad_dates": bad_date}
+        cells.append(F.struct(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("rows"), *[_count_where(x).alias(n) for n, x in counted.items()]))
+    counts = staging.agg(F.array(*cells).alias("_c")).select(F.explode("_c").alias("_c")).select("_c.*")
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), _digest(F.col(c)).alias("text")) for c in SCRAPED_COLUMNS])
+    distinct = staging.select(F.explode(texts).alias("_t")).select("_t.*").distinct()
+    distinct = distinct.groupBy("column_name").agg(F.count("text").alias("distinct_values"))
+    report = counts.join(distinct, "column_name")
     return report.select("column_name", "rows", "nulls", "blanks", "na_tokens", "distinct_values", "bad_dates")
 
 
@@ -46,7 +53,7 @@ def invalid_reason(staging: DataFrame) -> Column:
     job_id, date = F.col("job_id"), F.col("date")
     return (
         F.when(job_id.isNull(), F.lit("null_key"))
-        .when(~job_id.rlike(r"^[0-9]+$"), F.lit("bad_key"))
+        .when(~job_id.rlike(r"^[0-9]+\z"), F.lit("bad_key"))
         .when(F.col("company").isNull(), F.lit("null_company"))
         .when(date.isNotNull() & parse_posting_date(date).isNull(), F.lit("bad_date"))
     )
@@ -58,13 +65,14 @@ def quarantine_invalid_postings(staging: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_sightings(staging: DataFrame) -> DataFrame:
-    """Groups of rows equal in the scraped fields and snapshot stamp (nulls equal)."""
-    cols = [*SCRAPED_COLUMNS, "snapshot_stamp"]
-    per_load = staging.groupBy(*cols, "loaded_at").agg(
+    """Groups of rows equal in the scraped fields and snapshot stamp (nulls equal), found by a digest of the row."""
+    cols = F.struct(*SCRAPED_COLUMNS, "snapshot_stamp")
+    row = _digest(F.to_json(cols, {"ignoreNullFields": "false"})).alias("row")
+    per_load = staging.groupBy(row, "loaded_at").agg(
         F.min("ingest_seq").alias("first_seq"), F.count(F.lit(1)).alias("n")
     )
     return (
-        per_load.groupBy(*cols)
+        per_load.groupBy("row")
         .agg(
             F.min("first_seq").alias("first_ingest_seq"),
             F.sum("n").cast("long").alias("copies"),

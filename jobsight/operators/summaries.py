@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.functions.dates import parse_posting_date
+from jobsight.sources.store import durable
 
 # Stored summary tables: name -> grouping columns.
 SUMMARY_KEYS = {
@@ -145,39 +146,26 @@ def jobs_in_month(master: DataFrame, month: int = 4, year: int | None = None) ->
     return master.agg(F.count_if(F.coalesce(hit, F.lit(False))).cast("long").alias("jobs"))
 
 
-def type_seniority_matrix(master: DataFrame, levels: list[str] | None = None, max_levels: int = 10_000) -> DataFrame:
+def type_seniority_matrix(master: DataFrame, levels: list[str] | None = None) -> DataFrame:
     """Jobs for every (type, level) pair, zeros included.
 
     ``levels`` fixes the level axis (as a radar chart's spokes would); by
-    default it is every level occurring in the master. The level values are
-    the pivot columns; their number is checked against ``max_levels`` before
-    they are used, so the plan's width is bounded.
+    default it is every level occurring in the master. The result has a row
+    for every pair, so the pairs are made from the distinct types and levels,
+    and the counts are joined to them.
     """
+    counts = master.groupBy("job_type", "job_seniority_level").agg(F.count(F.lit(1)).alias("job_count"))
+    counts = durable(counts)
+    types = counts.select("job_type").distinct()
     if levels is None:
-        levels_df = master.select("job_seniority_level").distinct().limit(max_levels + 1)
-        levels = sorted(r[0] for r in levels_df.collect() if r[0] is not None)
+        axis = counts.select("job_seniority_level").where(F.col("job_seniority_level").isNotNull()).distinct()
     else:
-        levels = sorted(set(levels))
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} seniority levels; the matrix would be too wide")
-    if not levels:
-        return master.select(
-            F.col("job_type"), F.col("job_seniority_level"), F.lit(0).cast("long").alias("job_count")
-        ).limit(0)
-    idx = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col("job_seniority_level"))
-    wide = (
-        master.select("job_type", idx.cast("int").alias("_lvl"))
-        .groupBy("job_type")
-        .pivot("_lvl", list(range(1, len(levels) + 1)))
-        .agg(F.count(F.lit(1)))
+        axis = master.sparkSession.createDataFrame([(v,) for v in sorted(set(levels))], "job_seniority_level string")
+    counts = counts.select(F.col("job_type").alias("_t"), F.col("job_seniority_level").alias("_l"), "job_count")
+    pairs = types.crossJoin(axis)
+    return pairs.join(counts, F.col("job_type").eqNullSafe(F.col("_t")) & (F.col("job_seniority_level") == F.col("_l")), "left").select(
+        "job_type", "job_seniority_level", F.coalesce("job_count", F.lit(0)).cast("long").alias("job_count")
     )
-    cells = F.array(
-        *[
-            F.struct(F.lit(v).alias("job_seniority_level"), F.coalesce(F.col(f"`{i}`"), F.lit(0)).cast("long").alias("job_count"))
-            for i, v in enumerate(levels, start=1)
-        ]
-    )
-    return wide.select("job_type", F.explode(cells).alias("_c")).select("job_type", "_c.job_seniority_level", "_c.job_count")
 
 
 def active_jobs_by_company(master: DataFrame) -> DataFrame:

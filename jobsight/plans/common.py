@@ -32,9 +32,9 @@ def job_master(spark: SparkSession, root: str, as_of=REPORT_AS_OF, legacy: bool
     return build_job_master(read_staging(spark, root), as_of, legacy)
 
 
-def job_facts(spark: SparkSession, root: str, as_of=REPORT_AS_OF, legacy: bool = False) -> DataFrame:
-    """The job master without job_id, for reports that do not show it."""
-    return build_job_facts(read_staging(spark, root), as_of, legacy)
+def job_facts(spark: SparkSession, root: str, *columns: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The named columns of the job master (all but job_id by default), for reports that do not show its ids."""
+    return build_job_facts(read_staging(spark, root), as_of, columns=columns or None)
 
 
 def company_master(spark: SparkSession, root: str) -> DataFrame:

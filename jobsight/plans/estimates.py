@@ -17,11 +17,11 @@ def approx_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_titles(spark: SparkSession, root: str) -> DataFrame:
-    return E.approx_top_titles(job_facts(spark, root))
+    return E.approx_top_titles(job_facts(spark, root, "job_title"))
 
 
 def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return E.approx_age_quantiles(job_facts(spark, root))
+    return E.approx_age_quantiles(job_facts(spark, root, "job_total_days"))
 
 
 def sample_postings_by_type(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 20221231) -> DataFrame:

@@ -18,11 +18,11 @@ def winning_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_posted_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return L.cross_posted_jobs(job_facts(spark, root))
+    return L.cross_posted_jobs(job_facts(spark, root, "job_post_id", "job_cmp_name", "job_title", "job_place"))
 
 
 def link_related_postings(spark: SparkSession, root: str) -> DataFrame:
-    return L.link_related_postings(job_facts(spark, root), winning_descriptions(spark, root))
+    return L.link_related_postings(job_facts(spark, root, "job_post_id", "job_cmp_name", "job_title", "job_place"), winning_descriptions(spark, root))
 
 
 def cluster_postings_kmeans(spark: SparkSession, root: str, k: int = 8) -> DataFrame:

@@ -59,11 +59,11 @@ def sightings_per_posting(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_jobs(spark: SparkSession, root: str) -> DataFrame:
-    return R.total_jobs(job_facts(spark, root))
+    return R.total_jobs(job_facts(spark, root, "job_post_id"))
 
 
 def total_companies(spark: SparkSession, root: str) -> DataFrame:
-    return R.total_companies(company_master(spark, root))
+    return R.total_companies(M.company_names(staging(spark, root)))
 
 
 def preview_master(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def preview_master(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_level_sentinels(spark: SparkSession, root: str) -> DataFrame:
     """Job master levels with placeholders mapped to 'Others', as (job_post_id, job_seniority_level)."""
-    return R.normalize_level_sentinels(job_facts(spark, root)).select("job_post_id", "job_seniority_level")
+    return R.normalize_level_sentinels(job_facts(spark, root, "job_post_id", "job_seniority_level"))
 
 
 def master_json_records(spark: SparkSession, root: str) -> DataFrame:

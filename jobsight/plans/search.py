@@ -29,7 +29,7 @@ def recent_per_search(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> Dat
 
 
 def search_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return S.search_overlap(job_facts(spark, root), search_terms(spark, root))
+    return S.search_overlap(job_facts(spark, root, "job_post_id", "job_title"), search_terms(spark, root))
 
 
 def matches_per_search_and_type(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
@@ -37,4 +37,4 @@ def matches_per_search_and_type(spark: SparkSession, root: str, as_of=REPORT_AS_
 
 
 def keyword_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return S.keyword_trend_by_month(job_facts(spark, root), search_terms(spark, root))
+    return S.keyword_trend_by_month(job_facts(spark, root, "job_title", "job_date_posted"), search_terms(spark, root))
