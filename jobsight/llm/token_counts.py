@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from jobsight.llm.text import pieces
 from jobsight.llm.tokens import broadcast_ranks, load_encoding
+from jobsight.sources.store import durable
 
-_BAND = 4096
+_BAND = 256
 
 
 def length_histogram(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -30,6 +31,7 @@ def length_histogram(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     A null or empty text has 0 tokens. Repeated rows count each time. Only the
     column text is read. Every task adds up its own documents before the shuffle.
+    The histogram is checkpointed, so that its readers do not encode the texts again.
     """
     ranks = broadcast_ranks(docs.sparkSession, tokenizer_dir)
 
@@ -43,7 +45,7 @@ def length_histogram(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         )
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "tokens long, documents long")
-    return counted.groupBy("tokens").agg(F.sum("documents").alias("documents"))
+    return durable(counted.groupBy("tokens").agg(F.sum("documents").alias("documents")))
 
 
 def context_limits(histogram: DataFrame) -> DataFrame:
