@@ -35,6 +35,8 @@ from jobsight.sources.store import durable
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ID_BITS = np.uint64(48)
+#: Texts are sketched in pieces of this size; a task needs about 50 times as much memory.
+_PIECE_BYTES = 2 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -110,7 +112,7 @@ def _sketch_texts(docs: DataFrame, width: int, bands: int, rows: int) -> DataFra
     """(doc_id, node, bands): each document with its text's key and band keys; texts without words have no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _PIECE_BYTES):
             texts = batch.column("text").to_pylist()
             folded = [fold_words(t or b"") for t in texts]
             worded = [t for t in folded if t]
@@ -130,7 +132,7 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """(node, shingles) of documents with a column node; rows whose text is another than node's are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _PIECE_BYTES):
             rows = []
             for text, node in zip(batch.column("text").to_pylist(), batch.column("node").to_pylist()):
                 folded = fold_words(text or b"")
