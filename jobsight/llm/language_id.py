@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsight.llm.text import fold_words, pieces
+from jobsight.llm.text import FOLD, fold_words, pieces
 
 #: Trigrams are hashed into so many features.
 FEATURES = 4096
 UNKNOWN = "und"
+#: Digits say nothing about a language.
+_LETTERS = FOLD.translate(bytes(32 if 48 <= b <= 57 else b for b in range(256)))
 PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double, rejected boolean"
 
 
@@ -35,8 +37,8 @@ class LanguageModel:
 
 
 def trigram_counts(texts: list[bytes | None]) -> np.ndarray:
-    """Texts by features: how often each hashed trigram of the folded text occurs, word edges included."""
-    folded = [b" " + fold_words(t or b"") + b" " for t in texts]
+    """Texts by features: how often each hashed trigram of the lower-cased letters occurs, word edges included."""
+    folded = [b" " + b" ".join((t or b"").translate(_LETTERS).split()) + b" " for t in texts]
     code = np.frombuffer(b"".join(folded), np.uint8).astype(np.uint32)
     row = np.repeat(np.arange(len(folded)), [len(t) for t in folded])
     gram = (code[:-2] << 16 | code[1:-1] << 8 | code[2:]) * np.uint32(2654435761) >> np.uint32(20)
@@ -111,7 +113,7 @@ def _has_letters(text: bytes | None) -> bool:
     return any(c.isalpha() for c in folded.decode(errors="ignore"))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: float = 0.1) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: float = 0.03) -> DataFrame:
     """The language of every row of ``docs`` (doc_id, text), from its whole text.
 
     ``score`` is the cosine to the nearest centroid. ``rejected`` marks texts
