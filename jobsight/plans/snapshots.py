@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from jobsight.operators import masters as M
 from jobsight.operators import summaries as S
-from jobsight.operators.ordering import number_rows
 from jobsight.operators.search import match_searches, ranked_matches
 from jobsight.plans.common import REPORT_AS_OF, search_terms, snapshot_files, staging, store
 from jobsight.schemas import JOB_MASTER_SCHEMA, SCRAPED_COLUMNS, STAGING_SCHEMA
@@ -44,54 +43,43 @@ def full_staging(spark: SparkSession, root: str) -> DataFrame:
     return staging(spark, root).unionByName(loaded_rows(store(spark, root)))
 
 
-def load_pending(spark: SparkSession, root: str, files_per_batch: int = 16, max_batches: int | None = None) -> int:
-    """Load snapshot files not yet recorded, committing ``files_per_batch`` files at a time.
+def load_pending(spark: SparkSession, root: str, batches: int = 16, max_batches: int | None = None) -> int:
+    """Load snapshot files not yet recorded, published in at most ``batches`` groups of files.
 
-    All pending files are parsed in one pass and staged hidden; batches are
-    then published one by one in file order. ``max_batches`` stops early (as
-    a crash would); a later call skips the files already recorded. Returns
-    the number of batches committed.
+    All pending files are parsed once and staged hidden; the groups are then
+    published one by one in file order. ``max_batches`` stops early (as a
+    crash would); a later call skips the files already recorded. Returns the
+    number of groups published.
     """
     st = store(spark, root)
     files = snapshot_files(spark, root)
     pending = files.join(loaded_files(st).select("file_name"), "file_name", "left_anti")
-    order = number_rows(pending.select("file_name", "written_at"), [F.col("written_at"), F.col("file_name")], "_n")
-    chunks = order.select("file_name", "written_at", ((F.col("_n") - 1) / F.lit(files_per_batch)).cast("long").alias("chunk"))
-    chunks = durable(chunks)
-    n_chunks = chunks.agg(F.max("chunk")).first()[0]
-    if n_chunks is None:
+    numbers = SN.number_files(pending)
+    n_files = numbers.count()
+    if n_files == 0:
         return 0
+    batches = min(batches, n_files)
+    numbers = numbers.withColumn("batch", F.floor(F.col("file_no") * batches / n_files))
     after = SN.max_ingest_seq(staging(spark, root), loaded_rows(st))
-    tagged = pending.join(chunks.select("file_name", "chunk"), "file_name")
-    rows = SN.load_snapshot_files(tagged, after, keep=("chunk",))
-    quarantine = SN.split_records(tagged.select("file_name", "chunk", "content")).where(~F.col("well_formed"))
-    staged = st.stage(
-        "staging",
-        {
-            "rows": rows,
-            "files": chunks,
-            "quarantine": quarantine.select("file_name", "raw", "chunk"),
-        },
-        "chunk",
-    )
-    committed = 0
-    for chunk in range(n_chunks + 1):
-        if max_batches is not None and committed >= max_batches:
-            break
-        st.commit_split("staging", staged, "chunk", chunk)
-        committed += 1
-    return committed
+    records = SN.parse_snapshot_files(pending, numbers, after)
+    records = records.withColumn("part", F.when(F.col("well_formed"), "rows").otherwise("quarantine")).drop("well_formed")
+    loaded = numbers.select("file_name", "written_at", "batch", F.lit("files").alias("part"))
+    staged = st.stage("staging", records.unionByName(loaded, allowMissingColumns=True), "part", "batch")
+    published = batches if max_batches is None else min(batches, max_batches)
+    for batch in range(published):
+        st.commit_split("staging", staged, "part", "batch", batch)
+    return published
 
 
 def load_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """Load every snapshot file into staging once; returns all rows loads have appended."""
-    load_pending(spark, root, files_per_batch=1 << 30)
+    load_pending(spark, root, batches=1)
     return loaded_rows(store(spark, root))
 
 
-def resume_snapshot_load(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """The restartable load: one file per committed batch; returns all rows the runs appended."""
-    load_pending(spark, root, files_per_batch=files_per_batch)
+def resume_snapshot_load(spark: SparkSession, root: str, batches: int = 16) -> DataFrame:
+    """The restartable load, published in groups of files; returns all rows the runs appended."""
+    load_pending(spark, root, batches)
     return loaded_rows(store(spark, root))
 
 

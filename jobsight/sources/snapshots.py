@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.text import null_na_tokens
 from jobsight.operators.ordering import number_rows
-from jobsight.schemas import NA_TOKENS, RAW_POSTING_SCHEMA, SCRAPED_COLUMNS
+from jobsight.schemas import NA_TOKENS, RAW_POSTING_SCHEMA, SCRAPED_COLUMNS, STAGING_SCHEMA
 
 # One record: quoted sections (which may hold line breaks), other text, then a
 # line end or the end of the file. An unclosed quote runs to the end of the file.
 RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+(?:\r?\n|\z)'
 QUOTED_PATTERN = r'"(?:[^"]++|"")*+(?:"|\z)'
 
+#: No file has more well-formed records: it is one string, below 2 GiB, and a record has at least eleven bytes.
+RECORDS_PER_FILE = 1 << 28
+
 CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -35,6 +38,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    # A file is read back as one string, so it must stay far below 2 GiB.
+    "maxRecordsPerFile": "10000",
 }
 
 
@@ -61,10 +66,10 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
 
 
 def decode_fields(records: DataFrame, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
-    """Decode each well-formed record's eleven fields; whole-field missing-value tokens become null."""
-    parsed = F.from_csv(F.col("raw"), RAW_POSTING_SCHEMA.simpleString(), CSV_READ_OPTIONS)
+    """Add each well-formed record's eleven fields; whole-field missing-value tokens become null."""
+    parsed = F.when(F.col("well_formed"), F.from_csv(F.col("raw"), RAW_POSTING_SCHEMA.simpleString(), CSV_READ_OPTIONS))
     return records.withColumn("_p", parsed).select(
-        *[c for c in records.columns if c not in ("raw", "well_formed")],
+        *records.columns,
         *[null_na_tokens(F.col(f"_p.{c}"), na_values).alias(c) for c in SCRAPED_COLUMNS],
     )
 
@@ -79,28 +84,39 @@ def quarantined_records(files: DataFrame) -> DataFrame:
     return split_records(files.select("file_name", "content")).where(~F.col("well_formed")).select("file_name", "raw")
 
 
-def load_snapshot_files(
-    files: DataFrame, after_seq: int, loaded_at: Column | None = None, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Staging rows for the well-formed records of ``files``.
+def number_files(files: DataFrame) -> DataFrame:
+    """(file_name, written_at, file_no): the files numbered from 0 in the order of loading. File names are unique."""
+    numbered = number_rows(files.select("file_name", "written_at"), [F.col("written_at"), F.col("file_name")], "file_no")
+    return numbered.withColumn("file_no", F.col("file_no") - 1)
+
+
+def parse_snapshot_files(files: DataFrame, numbers: DataFrame, after_seq: int, loaded_at: Column | None = None) -> DataFrame:
+    """All records of ``files``, each parsed once: ``well_formed``, the staging columns, and the other columns of ``numbers``.
 
     ``ingest_seq`` continues after ``after_seq`` and increases with
-    (written_at, file_name, record position); ``loaded_at`` defaults to the
-    load time. Columns named in ``keep`` are carried from each file to its rows.
+    (written_at, file_name, record position). Every file has a range of its
+    own, so only files are numbered and records stay where they are parsed.
+    ``raw`` is the text of a record that is not well formed, else null.
     """
-    records = split_records(files.select("file_name", "written_at", "content", *keep)).where(F.col("well_formed"))
-    decoded = decode_fields(records)
-    numbered = number_rows(decoded, [F.col("written_at"), F.col("file_name"), F.col("record_no")], "_pos")
+    records = decode_fields(split_records(files.select("file_name", "content").join(numbers, "file_name")))
     stamp = F.current_timestamp() if loaded_at is None else loaded_at
-    return numbered.select(
-        (F.lit(after_seq).cast("long") + F.col("_pos")).alias("ingest_seq"),
+    return records.select(
+        (F.lit(after_seq).cast("long") + F.col("file_no") * F.lit(RECORDS_PER_FILE) + F.col("record_no")).alias("ingest_seq"),
         *SCRAPED_COLUMNS,
         stamp_from_file_name(F.col("file_name")).alias("snapshot_stamp"),
         stamp.cast("timestamp").alias("loaded_at"),
-        *keep,
+        "well_formed",
+        F.when(~F.col("well_formed"), F.col("raw")).alias("raw"),
+        *[c for c in numbers.columns if c != "file_no"],
     )
 
 
+def load_snapshot_files(files: DataFrame, after_seq: int, loaded_at: Column | None = None) -> DataFrame:
+    """Staging rows for the well-formed records of ``files``; ``loaded_at`` defaults to the load time."""
+    records = parse_snapshot_files(files, number_files(files), after_seq, loaded_at)
+    return records.where("well_formed").select(*STAGING_SCHEMA.fieldNames())
+
+
 def max_ingest_seq(*tables: DataFrame) -> int:
     """The largest ingest_seq over the given staging tables (0 when all are empty)."""
     best = 0

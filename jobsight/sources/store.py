@@ -171,29 +171,25 @@ class TableStore:
             return None  # another attempt at this batch was faster
         raise RuntimeError(f"could not commit {pending} as {target}")
 
-    def stage(self, table: str, parts: dict[str, DataFrame], split_by: str) -> str:
-        """Write several parts at once, each partitioned by ``split_by``, into a hidden folder.
+    def stage(self, table: str, df: DataFrame, part_by: str, split_by: str) -> str:
+        """Write the rows of several batches into a hidden folder, in one pass.
 
-        ``commit_split`` then publishes one value of ``split_by`` at a time as
-        its own batch, so a long load can stop and resume between batches
-        after computing everything in one pass.
+        ``part_by`` names the part of a batch that a row belongs to, ``split_by``
+        its batch. ``commit_split`` then publishes one batch at a time, so a long
+        load can stop and resume between batches.
         """
         staged = self._pending(table)
-        for name, df in parts.items():
-            df.write.format(self.fmt).partitionBy(split_by).save(f"{staged}/{name}")
+        df.write.format(self.fmt).partitionBy(split_by, part_by).save(staged)
         return staged
 
-    def commit_split(self, table: str, staged: str, split_by: str, value) -> str:
-        """Publish the parts of one ``split_by`` value of a staged write as one new batch."""
-        fs = self._fs(staged)
-        pending = self._pending(table)
-        fs.mkdirs(self._path(pending))
-        for status in fs.listStatus(self._path(staged)):
-            part = status.getPath().getName()
-            src = self._path(f"{staged}/{part}/{split_by}={value}")
-            if fs.exists(src):
-                fs.rename(src, self._path(f"{pending}/{part}"))
-        return self._commit(pending, table, "batch", _BATCH)
+    def commit_split(self, table: str, staged: str, part_by: str, split_by: str, value) -> str:
+        """Publish the rows of one ``split_by`` value of a staged write as one new batch."""
+        folder = f"{staged}/{split_by}={value}"
+        fs = self._fs(folder)
+        for status in fs.listStatus(self._path(folder)):
+            part = status.getPath().getName().removeprefix(f"{part_by}=")
+            fs.rename(status.getPath(), self._path(f"{folder}/{part}"))
+        return self._commit(folder, table, "batch", _BATCH)
 
     def read(self, table: str, schema: T.StructType | None = None, part: str = "rows") -> DataFrame | None:
         """The current contents: latest version of a replaced table, or all batches of an appended one."""

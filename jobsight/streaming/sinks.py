@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from jobsight.operators.masters import latest_per_key, position_jobs
 from jobsight.operators.summaries import count_by
-from jobsight.schemas import JOB_MASTER_SCHEMA
-from jobsight.sources.snapshots import load_snapshot_files, split_records
+from jobsight.schemas import JOB_MASTER_SCHEMA, STAGING_SCHEMA
+from jobsight.sources.snapshots import number_files, parse_snapshot_files
 from jobsight.sources.store import TableStore
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -130,11 +130,12 @@ def snapshot_loader(store: TableStore, base_top: int):
             files.unpersist()
             return
         after = max([base_top] + [int(v) for v in store.batch_marks("staging", "top")])
-        rows = load_snapshot_files(files, after).persist()
-        n = rows.count()
-        bad = split_records(files.select("file_name", "content")).where(~F.col("well_formed")).select("file_name", "raw")
-        store.append("staging", rows, marks={"top": after + n}, files=files.select("file_name", "written_at"), quarantine=bad)
-        rows.unpersist()
+        records = parse_snapshot_files(files, number_files(files), after).persist()
+        rows = records.where("well_formed").select(*STAGING_SCHEMA.fieldNames())
+        bad = records.where("not well_formed").select("file_name", "raw")
+        top = rows.agg(F.max("ingest_seq")).first()[0] or after
+        store.append("staging", rows, marks={"top": top}, files=files.select("file_name", "written_at"), quarantine=bad)
+        records.unpersist()
         files.unpersist()
 
     return run

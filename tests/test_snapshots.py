@@ -82,7 +82,7 @@ def test_load_equals_brute_force(spark, scratch, folder):
 
 def test_resume_after_stops_equals_one_load(spark, scratch):
     root = linked_copy(scratch, "sf0.01", "resume")
-    while P.load_pending(spark, root, files_per_batch=1, max_batches=1):
+    while P.load_pending(spark, root, batches=1000, max_batches=1):
         pass
     rows = P.resume_snapshot_load(spark, root)
     want_rows, _ = expected(spark, root)
