@@ -117,21 +117,20 @@ def ranked_matches(matches: DataFrame, searches: DataFrame) -> DataFrame:
     """The newest ``max_results`` matches of each search with their rank and parsed date (``_d``).
 
     Order: parsed date descending with unparsed dates last, then ingest_seq
-    descending. The row-number filter is first applied with the largest
-    limit of any search as a constant, which Spark plans as a partial
-    per-task top-n before the shuffle, so a search matching a large share of
-    staging sends at most that many rows per task; the per-search limit is
-    then applied exactly.
+    descending. A search may match a large share of staging, so its matches
+    are first ranked in as many parts as there are shuffle partitions, and
+    only the newest ``max_results`` of each part are ranked together. With a
+    limit of up to 1,000 as a constant, Spark also drops older matches before
+    the first shuffle.
     """
-    order = Window.partitionBy("search_id").orderBy(F.col("_d").desc_nulls_last(), F.col("ingest_seq").desc())
+    newest = [F.col("_d").desc_nulls_last(), F.col("ingest_seq").desc()]
     limit = searches.agg(F.max("max_results")).first()[0] or 0
-    return (
-        matches.withColumn("_d", parse_posting_date("date"))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.lit(limit))
-        .where(F.col("rank") <= F.col("max_results"))
-        .withColumn("rank", F.col("rank").cast("int"))
-    )
+    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = matches.withColumn("_d", parse_posting_date("date")).withColumn("_part", F.pmod(F.xxhash64("ingest_seq"), F.lit(parts)))
+    for keys in (["search_id", "_part"], ["search_id"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= F.lit(limit)).where(F.col("rank") <= F.col("max_results"))
+    return ranked.drop("_part").withColumn("rank", F.col("rank").cast("int"))
 
 
 def recent_per_search(matches: DataFrame, searches: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Search jobs equal their SQL statements; the large-search-table path equals the broadcast path."""
+"""Search jobs equal their SQL statements and brute-force versions."""
 
 from __future__ import annotations
 
@@ -41,3 +41,12 @@ def test_keyword_join_equals_brute_force(spark):
     want = [(seq, s.search_id) for s in searches.collect() for seq, title in titles if s.keyword.strip(" ").lower() in title]
     got = S.keyword_matches(rows.select("ingest_seq", "title"), searches, "title").select("ingest_seq", "search_id")
     assert spark_rows(got) == sorted(want)
+
+
+def test_newest_matches_of_a_search_with_a_high_limit(spark):
+    """One search matches all rows; dates tie, and some do not parse."""
+    day = F.concat(F.lit("2022-06-"), F.lpad((F.col("id") % 40).cast("string"), 2, "0"))
+    matches = spark.range(5000).select(F.lit(7).alias("search_id"), F.col("id").alias("ingest_seq"), day.alias("date"), F.lit(1500).alias("max_results"))
+    got = S.recent_per_search(matches, matches.select("max_results").distinct()).orderBy("rank").collect()
+    newest = sorted(range(5000), key=lambda i: (i % 40 if 1 <= i % 40 <= 30 else 0, i), reverse=True)
+    assert [(r["rank"], r["ingest_seq"]) for r in got] == list(enumerate(newest[:1500], 1))
