@@ -7,19 +7,22 @@ tables. All but the last return documents with the same columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobsight.llm.decontamination import find_benchmark_passages
 from jobsight.llm.language_id import fit_languages, identify_languages
 from jobsight.llm.near_duplicates import near_duplicate_classes
 from jobsight.llm.packing import pack_documents
-from jobsight.sources.store import TableStore
+from jobsight.sources.store import TableStore, written
 from jobsight.sources.tables import scan_table, table_path
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows with one of ``ids``; rows without an id stay."""
-    return docs.join(ids.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` less the rows with one of ``ids``; rows without an id stay.
+
+    The ids are written first. Spark then knows their size when it plans the
+    join, and while they are few it does not shuffle the texts.
+    """
+    return docs.join(written(ids.distinct()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
