@@ -24,6 +24,8 @@ from jobsight.llm.text import FOLD, fold_words, pieces
 #: Trigrams are hashed into so many features.
 FEATURES = 4096
 UNKNOWN = "und"
+#: Texts are counted in pieces of at most so many bytes and rows (or one longer text), which take about 35 MB.
+_PIECE_BYTES, _PIECE_ROWS = 1 << 20, 250
 #: Digits say nothing about a language.
 _LETTERS = FOLD.translate(bytes(32 if 48 <= b <= 57 else b for b in range(256)))
 PREDICTION_SCHEMA = "doc_id long, lang_pred string, score double, rejected boolean"
@@ -76,7 +78,7 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(FEATURES + 1, np.int64)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _PIECE_BYTES, _PIECE_ROWS):
             seen[:-1] += (trigram_counts(batch.column("text").to_pylist()) > 0).sum(axis=0)
             seen[-1] += batch.num_rows
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(FEATURES + 1)), pa.array(seen)], names=["feature", "texts"])
@@ -88,7 +90,7 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _PIECE_BYTES, _PIECE_ROWS):
             counts = np.minimum(trigram_counts(batch.column("text").to_pylist()), 65535).astype("<u2")
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.tobytes() for c in counts])], names=["lang", "counts"])
 
@@ -126,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: floa
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", _PIECE_BYTES, _PIECE_ROWS):
             texts = batch.column("text").to_pylist()
             near = np.zeros((len(texts), 1)) if not model.languages else unit_vectors(trigram_counts(texts), model.idf) @ model.centroids.T
             known = np.array([_has_letters(t) for t in texts]) & bool(model.languages)
