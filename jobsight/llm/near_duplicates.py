@@ -8,11 +8,15 @@ more than one point per shingle. Two sketches agree in a register with the
 probability Jaccard similarity of their texts.
 
 Sketches are cut into bands; texts that agree in a whole band share a bucket.
-No pairs are made within a bucket. Its texts are compared with one of them, the
-one with most company over all its buckets: the centre of a group of copies has
-more company than the copies, and is chosen in all their buckets. Every such
-pair is then verified on the exact shingle sets, and verified pairs are joined
-into classes.
+Its texts are first compared with one of them, the one with most company over all
+its buckets: the centre of a group of copies has more company than the copies,
+and is chosen in all their buckets. Every such pair is verified on the exact
+shingle sets, and verified pairs are joined into groups.
+
+That settles a bucket unless its other texts are still in several groups, as
+those of many documents with one template are. Then all its texts of different
+groups are compared too, block by block, so that a large bucket is spread over
+many tasks. No pairs are made of texts that are in one group already.
 
 Copies that differ at most in case, punctuation and spacing are one text from
 the start, so a text repeated a million times is sketched into one bucket row.
@@ -37,6 +41,8 @@ _LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _ID_BITS = np.uint64(48)
 #: Texts are sketched in pieces of this size; a task needs about 50 times as much memory.
 _PIECE_BYTES = 2 << 20
+#: Shingle sets of a bucket are compared in blocks of about this size, two at a time.
+_BLOCK_BYTES = 1 << 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -160,6 +166,97 @@ def _verify(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("node", "centre", "shingles", "centre_shingles").mapInArrow(run, "node binary, centre binary")
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """start, start + 1, ... of every range, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def linking_pairs(sets: list[np.ndarray], group: np.ndarray, side: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of sets with at least that Jaccard similarity that join all groups which any such pair joins.
+
+    If there are two sides, only sets of different sides are compared. Two sets
+    that similar share one of their rarest elements, more exactly one of the
+    first n - least * n + 1 of each, so only such pairs are counted out.
+    """
+    size = np.array([len(s) for s in sets])
+    _, element, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    owner = np.repeat(np.arange(len(sets)), size)
+    element = rank[element]
+    element = element[np.lexsort((element, owner))]
+    start = np.cumsum(size) - size
+    prefix = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
+    prefix = np.minimum(prefix, size)
+    first = _ranges(start, prefix)
+    by_element = np.argsort(element[first], kind="stable")
+    holder = owner[first][by_element]
+    held = np.bincount(element[first], minlength=len(counts))
+    held_from = np.cumsum(held) - held
+
+    group, across, found = group.copy(), len(np.unique(side)) > 1, []
+    inside = np.zeros(len(counts), bool)
+    for one in np.flatnonzero(side == side.min()):
+        rarest = element[start[one] : start[one] + prefix[one]]
+        near = np.zeros(len(sets), bool)
+        near[holder[_ranges(held_from[rarest], held[rarest])]] = True
+        near &= (group != group[one]) & (np.minimum(size, size[one]) >= least * np.maximum(size, size[one]) - 1e-9)
+        near &= side != side[one] if across else np.arange(len(sets)) > one
+        others = np.flatnonzero(near)
+        if not len(others):
+            continue
+        own = element[start[one] : start[one] + size[one]]
+        inside[own] = True
+        shared = np.add.reduceat(inside[element[_ranges(start[others], size[others])]].astype(np.int64), np.cumsum(size[others]) - size[others])
+        inside[own] = False
+        for other in others[shared >= least * (size[one] + size[others] - shared)]:
+            if group[other] != group[one]:
+                found.append((int(one), int(other)))
+                group[group == group[other]] = group[one]
+    return found
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """(one, other): groups to be joined, as texts of them in one bucket are similar; members are (band, node, group).
+
+    A group that fills a block has blocks of its own, which are not compared
+    with each other; all smaller groups of a bucket share blocks.
+    """
+    # Similar texts share several buckets, often with the same texts in them.
+    alike = ["texts", "low", "high", "mixed"]
+    buckets = members.groupBy("band").agg(
+        F.min("group").alias("first"), F.max("group").alias("last"),
+        F.count("*").alias("texts"), F.min("node").alias("low"), F.max("node").alias("high"), F.bit_xor(F.xxhash64("node")).alias("mixed"),
+    )
+    open_buckets = buckets.where("first <> last").groupBy(alike).agg(F.min("band").alias("band")).select("band")
+    sizes = sets.select("node", F.length("shingles").alias("bytes"))
+    members = durable(members.join(open_buckets, "band").join(sizes, "node"))
+
+    groups = members.groupBy("band", "group").agg(F.sum("bytes").alias("bytes"))
+    groups = groups.withColumn("own", F.when(F.col("bytes") > _BLOCK_BYTES, F.col("group")).otherwise(F.lit(b"")))
+    parts = groups.groupBy("band", "own").agg(F.ceil(F.sum("bytes") / F.lit(_BLOCK_BYTES)).cast("int").alias("parts"))
+    placed = members.join(groups.drop("bytes").join(parts, ["band", "own"]), ["band", "group"])
+    placed = placed.select("band", F.struct("own", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")).alias("block"), "node", "group")
+
+    blocks = parts.select("band", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).select("band", F.struct("own", "part").alias("block"))
+    meetings = blocks.withColumnRenamed("block", "left").join(blocks.withColumnRenamed("block", "right"), "band")
+    meetings = meetings.where("left <= right and (left.own <> right.own or left.own = X'')")
+    meetings = meetings.select("band", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    rows = meetings.join(placed, ["band", "block"]).join(sets, "node")
+    rows = rows.select("band", "left", "right", (F.col("block") == F.col("left")).alias("is_left"), "group", "shingles")
+
+    def link(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        names = table.column("group").to_pylist()
+        number = {name: i for i, name in enumerate(dict.fromkeys(names))}
+        sets = [np.frombuffer(s, "<u4") for s in table.column("shingles").to_pylist()]
+        found = linking_pairs(sets, np.array([number[n] for n in names]), np.array(table.column("is_left").to_pylist()), least)
+        ends = [pa.array([names[pair[i]] for pair in found], pa.binary()) for i in (0, 1)]
+        return pa.Table.from_arrays(ends, names=["one", "other"])
+
+    return rows.groupBy("band", "left", "right").applyInArrow(link, "one binary, other binary")
+
+
 def near_duplicate_classes(
     docs: DataFrame, least_similarity: float = 0.8, width: int = 5, bands: int = 25, rows: int = 5
 ) -> DataFrame:
@@ -185,7 +282,8 @@ def near_duplicate_classes(
     company = members.groupBy("node").agg(F.sum("company").alias("company"))
     ranked = members.select("band", "node").join(company, "node")
     centres = ranked.groupBy("band").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
-    pairs = durable(members.select("band", "node").join(centres, "band").where("node <> centre").select("node", "centre").distinct())
+    others = durable(members.select("band", "node").join(centres, "band").where("node <> centre"))
+    pairs = durable(others.select("node", "centre").distinct())
 
     wanted = pairs.select("node").union(pairs.select("centre")).distinct().join(texts.select("node", "first_id"), "node")
     wanted = wanted.select("node", F.col("first_id").alias("doc_id"))
@@ -193,7 +291,11 @@ def near_duplicate_classes(
     centre_sets = sets.select(F.col("node").alias("centre"), F.col("shingles").alias("centre_shingles"))
     links = _verify(pairs.join(sets, "node").join(centre_sets, "centre"), least_similarity)
 
-    joined = connected_components(durable(links), "node", "centre").join(texts.select("node", "first_id"), "node")
+    grouped = connected_components(durable(links), "node", "centre")
+    grouped = durable(wanted.join(grouped, "node", "left").select("node", F.col("doc_id").alias("first_id"), F.coalesce("component", "node").alias("group")))
+    between = durable(_links_between_groups(others.select("band", "node").join(grouped.select("node", "group"), "node"), sets, least_similarity))
+    merged = connected_components(between, "one", "other").withColumnRenamed("node", "group")
+    joined = grouped.join(merged, "group", "left").select("node", "first_id", F.coalesce("component", "group").alias("component"))
     names = joined.groupBy("component").agg(F.min("first_id").alias("class_id"))
     renamed = joined.join(names, "component").select("node", "class_id")
     classes = durable(texts.select("node", "first_id").join(renamed, "node", "left").select("node", F.coalesce("class_id", "first_id").alias("class_id")))

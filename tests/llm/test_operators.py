@@ -164,6 +164,55 @@ def test_copies_meet_through_their_centre(spark):
     assert {r.class_id for r in got} == {0}
 
 
+def _families(n_families, pairs):
+    """Made-up documents of one template each: all are alike to a degree below 0.8, and 2i and 2i + 1 above it."""
+    draw, rows = random.Random(12), []
+    for family in range(n_families):
+        base = [f"t{family}x{i}" for i in range(400)]
+        for pair in range(pairs):
+            text = list(base)
+            for k in draw.sample(range(0, 400, 5), 2):
+                text[k] = f"own{family}x{pair}x{k}"
+            for copy in range(2):
+                near = list(text)
+                for k in draw.sample(range(2, 400, 5), 4):
+                    near[k] = f"new{family}x{pair}x{copy}x{k}"
+                rows.append((len(rows), " ".join(near)))
+    return rows
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20_000])
+def test_similar_texts_far_from_their_centre_are_linked(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_BYTES", block_bytes)
+    rows = _families(4, 40)
+    want = _jaccard_classes(rows)
+    assert len(set(want.values())) > 40
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
+
+
+def test_linking_pairs_join_what_all_pairs_join():
+    draw = np.random.default_rng(5)
+    base = [draw.choice(1000, 60, replace=False) for _ in range(12)]
+    sets = [np.unique(np.concatenate([draw.permutation(base[i % 12])[: draw.integers(50, 61)], draw.choice(1000, 3)])).astype("<u4") for i in range(120)]
+    group = np.where(np.arange(120) < 24, np.arange(120) % 12, np.arange(120))
+    for side in (np.zeros(120, bool), np.arange(120) % 3 == 0):
+        across = side.any()
+        close = [
+            (i, j) for i in range(120) for j in range(i)
+            if (side[i] != side[j] or not across) and len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))
+        ]
+
+        def joined(pairs):
+            label = group.copy()
+            for i, j in pairs:
+                label[label == label[i]] = label[j]
+            return {tuple(np.flatnonzero(label == x)) for x in label}
+
+        found = near_duplicates.linking_pairs(sets, group, side, 0.8)
+        assert set(found) <= {*close, *((j, i) for i, j in close)} and joined(found) == joined(close)
+
+
 def test_sketches_estimate_probability_jaccard():
     weights = [{1: 4.0, 2: 1.0, 3: 1.0}, {1: 1.0, 2: 1.0, 4: 2.0}]
     n = 20_000
