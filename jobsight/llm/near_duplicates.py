@@ -1,11 +1,12 @@
 """Classes of near-duplicate documents by ProbMinHash, banding and verification.
 
-A text is the set of its five-word shingles, weighted by how often they occur.
-Every shingle sends points into the registers of a sketch, as a Poisson process
-whose rate is its weight, and a register keeps the earliest. A shingle stops as
-soon as its next point is later than all registers, so a long text costs little
-more than one point per shingle. Two sketches agree in a register with the
-probability Jaccard similarity of their texts.
+A text is the set of its five-word shingles. They all have one weight, however
+often they occur: similarity is that of the sets, and a line that one of two
+texts repeats must not hide what they share. Every shingle sends points into the
+registers of a sketch, as a Poisson process whose rate is its weight, and a
+register keeps the earliest. A shingle stops as soon as its next point is later
+than all registers, so a long text costs little more than one point per shingle.
+Two sketches agree in a register with the Jaccard similarity of their texts.
 
 Sketches are cut into bands; texts that agree in a whole band share a bucket.
 Its texts are first compared with one of them, the one with most company over all
@@ -59,8 +60,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def shingles(folded: list[bytes], width: int = 5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, 48-bit shingle hash, count) of the distinct shingles of folded, non-empty texts.
+def shingles(folded: list[bytes], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, 48-bit shingle hash) of the distinct shingles of folded, non-empty texts.
 
     A text of fewer words is one shingle. Hashes are differences of prefix
     sums of a polynomial over all bytes, so a shingle costs the same at any length.
@@ -77,8 +78,8 @@ def shingles(folded: list[bytes], width: int = 5) -> tuple[np.ndarray, np.ndarra
     start = np.arange(len(text)) - np.repeat(np.cumsum(n_shingles) - n_shingles, n_shingles) + first[text]
     stop = start + np.minimum(words, width)[text] - 1
     value = _mix((prefix[ends[stop]] - prefix[starts[start]]) * inverses[starts[start]])
-    keyed, counts = np.unique(text.astype(np.uint64) << _ID_BITS | value >> (np.uint64(64) - _ID_BITS), return_counts=True)
-    return (keyed >> _ID_BITS).astype(np.int64), keyed & np.uint64((1 << 48) - 1), counts
+    keyed = np.unique(text.astype(np.uint64) << _ID_BITS | value >> (np.uint64(64) - _ID_BITS))
+    return (keyed >> _ID_BITS).astype(np.int64), keyed & np.uint64((1 << 48) - 1)
 
 
 def sketch(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_texts: int, registers: int) -> np.ndarray:
@@ -124,8 +125,8 @@ def _sketch_texts(docs: DataFrame, width: int, bands: int, rows: int) -> DataFra
             worded = [t for t in folded if t]
             keys = np.zeros((0, bands), np.int64)
             if worded:
-                text, shingle, count = shingles(worded, width)
-                keys = band_keys(sketch(text, shingle, 1 + np.log(count), len(worded), bands * rows), bands)
+                text, shingle = shingles(worded, width)
+                keys = band_keys(sketch(text, shingle, np.ones(len(text)), len(worded), bands * rows), bands)
             ends = np.concatenate([[0], np.cumsum([bands * bool(t) for t in folded])])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel()))
             nodes = pa.array([text_key(t, f) for t, f in zip(texts, folded)], pa.binary())

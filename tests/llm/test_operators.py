@@ -191,6 +191,16 @@ def test_similar_texts_far_from_their_centre_are_linked(spark, monkeypatch, bloc
     assert {r.doc_id: r.class_id for r in got} == want
 
 
+def test_repeated_lines_do_not_hide_copies(spark):
+    """Made-up pairs of texts with nearly the same shingles, of which one text repeats a line very often."""
+    rows = []
+    for i in range(0, 120, 2):
+        line, rest = " ".join(f"l{i}x{k}" for k in range(20)), " ".join(f"r{i}x{k}" for k in range(100))
+        rows += [(i, f"{rest} {line} {line}"), (i + 1, f"{rest} {line}" + f" {line}" * 1000)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 def test_linking_pairs_join_what_all_pairs_join():
     draw = np.random.default_rng(5)
     base = [draw.choice(1000, 60, replace=False) for _ in range(12)]
