@@ -3,7 +3,8 @@
 A text is a vector of letter trigrams, weighted by TF-IDF and scaled to length
 one. Each language has a few centroids from clustering its own vectors, since
 one language holds several kinds of text. A text takes the language of the
-centroid with the highest cosine, and is rejected when even that is low.
+centroid with the highest cosine. It is rejected when even that is low for its
+length: longer texts come closer to every centroid, the right one most of all.
 
 Document frequencies come from all labelled texts. The centroids are fitted on
 the driver on a sample of about ``fit_per_language`` texts of each language.
@@ -36,6 +37,7 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
+    typical: np.ndarray  # score of learned texts, by the logarithm to base 2 of their number of distinct features
 
 
 def trigram_counts(texts: list[bytes | None]) -> np.ndarray:
@@ -67,6 +69,24 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centroids
 
 
+def typical_scores(counts: np.ndarray, centroids: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Median cosine to the nearest centroid, by the whole part of log2 of a text's distinct features.
+
+    Shorter texts are made by drawing from the trigrams of the given ones.
+    Lengths that do not occur take what lies between or next to others.
+    """
+    draw = np.random.default_rng(3)
+    length, score = [], []
+    for halvings in range(12):
+        thinned = draw.binomial(counts, 0.5**halvings)
+        thinned = thinned[thinned.any(axis=1)]
+        length.append((thinned > 0).sum(axis=1))
+        score.append((unit_vectors(thinned, idf) @ centroids.T).max(axis=1))
+    length, score = np.log2(np.concatenate(length)).astype(int), np.concatenate(score)
+    seen = np.unique(length)
+    return np.interp(np.arange(13), seen, [np.median(score[length == n]) for n in seen]) if len(seen) else np.zeros(13)
+
+
 def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_language: int = 400) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are left out.
 
@@ -100,12 +120,13 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_
     by_language: dict[str, list[bytes]] = {}
     for lang, counts in sample.select("text", "lang").mapInArrow(count, "lang string, counts binary").collect():
         by_language.setdefault(lang, []).append(bytes(counts))
-    names, centroids = [], [np.zeros((0, FEATURES), np.float32)]
+    names, centroids, typical = [], [np.zeros((0, FEATURES), np.float32)], [np.ones(13)]
     for lang in sorted(by_language):
         counts = np.frombuffer(b"".join(sorted(by_language[lang])), "<u2").reshape(-1, FEATURES)
         centroids.append(cluster(unit_vectors(counts, idf), centroids_per_language))
+        typical.append(typical_scores(counts, centroids[-1], idf))
         names += [lang] * len(centroids[-1])
-    return LanguageModel(names, np.concatenate(centroids).astype(np.float32), idf)
+    return LanguageModel(names, np.concatenate(centroids).astype(np.float32), idf, np.min(typical, axis=0))
 
 
 def _has_letters(text: bytes | None) -> bool:
@@ -115,11 +136,12 @@ def _has_letters(text: bytes | None) -> bool:
     return any(c.isalpha() for c in folded.decode(errors="ignore"))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: float = 0.03) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, least_share: float = 0.25) -> DataFrame:
     """The language of every row of ``docs`` (doc_id, text), from its whole text.
 
     ``score`` is the cosine to the nearest centroid. ``rejected`` marks texts
-    nearer to no centroid than ``reject_below``. A null text or one without
+    whose score is below ``least_share`` of what texts of their length in a learned
+    language typically have; of several languages, the lowest counts. A null text or one without
     letters is 'und' with score 0, and so is every text when the model learned
     no language. Other columns are not read.
     """
@@ -130,12 +152,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, reject_below: floa
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in pieces(batches, "text", _PIECE_BYTES, _PIECE_ROWS):
             texts = batch.column("text").to_pylist()
-            near = np.zeros((len(texts), 1)) if not model.languages else unit_vectors(trigram_counts(texts), model.idf) @ model.centroids.T
+            counts = trigram_counts(texts)
+            near = np.zeros((len(texts), 1)) if not model.languages else unit_vectors(counts, model.idf) @ model.centroids.T
+            length = np.log2(np.maximum((counts > 0).sum(axis=1), 1))
+            least = least_share * np.interp(length, np.arange(len(model.typical)) + 0.5, model.typical)
             known = np.array([_has_letters(t) for t in texts]) & bool(model.languages)
             score = np.where(known, np.clip(near.max(axis=1), 0, 1), 0.0).astype(float)
             lang = names[np.where(known, near.argmax(axis=1), len(names) - 1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(~known | (score < reject_below))],
+                [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(~known | (score < least))],
                 names=["doc_id", "lang_pred", "score", "rejected"],
             )
 

@@ -395,3 +395,17 @@ def test_languages_on_held_out_texts(spark, nothing):
     untrained = language_id.identify_languages(table, language_id.fit_languages(nothing))
     assert {r.lang_pred for r in untrained.collect()} == {"und"}
     assert language_id.identify_languages(nothing, model).count() == 0
+
+
+def test_texts_in_an_unlearned_language_are_rejected(spark):
+    """Made-up languages; the unlearned one begins some words like a learned one."""
+    draw = random.Random(9)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["schr", "eng", "ölk", "ist"], "cc": ["kaz", "loj", "mix", "dwo", "qui", "hyf"]}
+    text = lambda lang, n: " ".join("".join(draw.choices(syllables[lang], k=3)) for _ in range(n))
+    rows = [(i, text(lang, draw.randrange(1, 200)), lang) for i in range(300) for lang in [draw.choice(["aa", "bb"])]]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    lengths = [1, 2, 5, 25, 100, 1000, 10_000]
+    tried = [(i, text(lang, n)) for i, (lang, n) in enumerate((lang, n) for lang in syllables for n in lengths)]
+    got = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(tried, "doc_id long, text string"), model).collect()}
+    assert not any(got[i].rejected for i in range(14))
+    assert all(got[i].rejected for i in range(17, 21)), [got[i].score for i in range(14, 21)]
