@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsight.llm import decontamination, language_id, language_model, near_duplicates, packing, sharding, token_counts, url_filter, vector_search
+from jobsight.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    license_scan,
+    near_duplicates,
+    packing,
+    sharding,
+    token_counts,
+    url_filter,
+    vector_search,
+)
+from jobsight.llm.hard_negatives import mine_hard_negatives
 from jobsight.sources.tables import scan_table, table_path
 
 #: Urls decided by hand before any reputation counts.
@@ -17,6 +29,13 @@ URL_RULES = [
     url_filter.Rule("block", "com", "/de/"),
 ]
 
+#: Short names of licences, found word by word beside the longer notices.
+LICENSE_PHRASES = (
+    license_scan.Template("mit", "under the MIT License", phrase=True),
+    license_scan.Template("apache-2", "Apache License, Version 2", phrase=True),
+    license_scan.Template("cc-by-nc", "CC BY-NC", phrase=True),
+)
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(root, name))
@@ -91,3 +110,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(_fold(5) != 0))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence notices in every document, as labels, with the places of the short names."""
+    found = license_scan.find_notices(_table(spark, root, "documents"), (*LICENSE_PHRASES, *license_scan.NOTICES))
+    return license_scan.describe_notices(found)
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every 100th embedding its 5 nearest of the same label, each with 10 negatives, in steps of 1/256."""
+    whole = vector_search.whole_components(F.col("embedding"), 256)
+    return mine_hard_negatives(vectors.select("vec_id", "label", whole.alias("whole")), F.col("vec_id") % 100 == 0)

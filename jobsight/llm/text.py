@@ -37,3 +37,13 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 <<
             stop = max(start + 1, min(start + max_rows, int(np.searchsorted(ends, base + max_bytes, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def word_lists(text: bytes, max_bytes: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of ``fold_words`` in order, in lists of about ``max_bytes`` of text, so that long texts take little memory."""
+    folded, start = text.translate(FOLD), 0
+    while start < len(folded):
+        stop = folded.find(b" ", start + max_bytes)
+        stop = len(folded) if stop < 0 else stop
+        yield folded[start:stop].split()
+        start = stop
