@@ -57,6 +57,11 @@ def normalize_name(c: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(folded, r"^\s+|\s+$", ""), r"\s+", " ")
 
 
+def trim_white_space(c: Column | str) -> Column:
+    """Text without leading and trailing white space, of any Unicode kind."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def contains_keyword(text: Column | str, keyword: Column | str) -> Column:
     """Case-insensitive substring test of a trimmed keyword; null text never matches."""
     return F.coalesce(F.lower(_col(text)).contains(F.lower(F.trim(_col(keyword)))), F.lit(False))

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from jobsight.sources.store import durable
 
 
+#: The columns of the job master that clusters are made from.
+JOB_COLUMNS = ("job_post_id", "job_title", "job_type", "job_seniority_level", "job_function", "job_country")
+
+
 def posting_text(jobs: DataFrame) -> DataFrame:
     """One text per job: its title (weighted twice) and one token each for type, level, function and country."""
 
@@ -60,5 +64,5 @@ def assign_clusters(model: PipelineModel, jobs: DataFrame) -> DataFrame:
 def cluster_postings(jobs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Fit on and assign every job. The input is checkpointed once, so the IDF
     pass, the k-means iterations and the assignment do not each rebuild it."""
-    jobs = durable(jobs.select("job_post_id", "job_title", "job_type", "job_seniority_level", "job_function", "job_country"))
+    jobs = durable(jobs.select(*JOB_COLUMNS))
     return assign_clusters(fit_clusters(jobs, k, seed), jobs)

@@ -82,6 +82,31 @@ def dashboard_panels(master: DataFrame, companies: DataFrame, month: int = 4, ye
     return out
 
 
+#: The lists of the dashboard: panel, the master column it counts, and whether only the largest are shown.
+PANEL_LISTS = (
+    ("top_companies", "job_cmp_name", True),
+    ("top_titles", "job_title", True),
+    ("top_places", "job_place", True),
+    ("job_types", "job_type", False),
+    ("seniority_levels", "job_seniority_level", False),
+)
+PANEL_TOTALS = ("total_companies", "total_jobs", "jobs_in_month")
+
+
+def panels_from_counts(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The same table from kept counts (panel, label, value) of all groups; a total's counts have the label null."""
+    totals = counts.where(F.col("panel").isin(*PANEL_TOTALS)).groupBy("panel").agg(F.sum("value").alias("value"))
+    named = counts.sparkSession.createDataFrame([(p,) for p in PANEL_TOTALS], "panel string")
+    out = named.join(totals, "panel", "left").select(
+        "panel", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("label"), F.coalesce("value", F.lit(0)).cast("long").alias("value")
+    )
+    for panel, _, largest in PANEL_LISTS:
+        groups = counts.where(F.col("panel") == panel).select("label", "value")
+        rows = top_k(groups, "value", "label", k) if largest else ranked(groups, "value", "label")
+        out = out.unionByName(chart_series(rows, panel, "label", "value"))
+    return out
+
+
 def preview(df: DataFrame, order: str, n: int = 100) -> DataFrame:
     """The first ``n`` rows in ``order``; a top-n with a bounded final merge."""
     return df.orderBy(F.col(order).asc_nulls_last()).limit(n)

@@ -64,11 +64,14 @@ def quarantine_invalid_postings(staging: DataFrame) -> DataFrame:
     return staging.withColumn("reason", invalid_reason(staging))
 
 
+def row_digest() -> Column:
+    """Equal for staged rows that are equal in the scraped columns and the snapshot stamp (nulls equal)."""
+    return _digest(F.to_json(F.struct(*SCRAPED_COLUMNS, "snapshot_stamp"), {"ignoreNullFields": "false"}))
+
+
 def exact_duplicate_sightings(staging: DataFrame) -> DataFrame:
     """Groups of rows equal in the scraped fields and snapshot stamp (nulls equal), found by a digest of the row."""
-    cols = F.struct(*SCRAPED_COLUMNS, "snapshot_stamp")
-    row = _digest(F.to_json(cols, {"ignoreNullFields": "false"})).alias("row")
-    per_load = staging.groupBy(row, "loaded_at").agg(
+    per_load = staging.groupBy(row_digest().alias("row"), "loaded_at").agg(
         F.min("ingest_seq").alias("first_seq"), F.count(F.lit(1)).alias("n")
     )
     return (

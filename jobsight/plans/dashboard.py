@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobsight.operators import reports as R
+from jobsight.operators.history import dashboard_history
 from jobsight.operators import summaries as S
 from jobsight.operators.masters import company_names
 from jobsight.plans.common import job_facts, staging, store
@@ -133,3 +134,8 @@ def dashboard_panels(spark: SparkSession, root: str, month: int = 4, year: int |
     master = durable(job_facts(spark, root, *shown))
     panels = R.dashboard_panels(master, company_names(staging(spark, root)), month, year)
     return store(spark, root).replace("dashboard_panels", panels)
+
+
+def backfill_dashboard_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's totals as of every past day, stored, since each refresh overwrites the day before."""
+    return store(spark, root).replace("dashboard_history", dashboard_history(staging(spark, root)))

@@ -27,4 +27,4 @@ def link_related_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_postings_kmeans(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Every job of the master with its k-means cluster."""
-    return C.cluster_postings(job_facts(spark, root), k)
+    return C.cluster_postings(job_facts(spark, root, *C.JOB_COLUMNS), k)

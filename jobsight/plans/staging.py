@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobsight.operators import repair
 from jobsight.operators import staging as Q
 from jobsight.plans.common import staging, store
 from jobsight.schemas import STAGING_SCHEMA
@@ -66,3 +67,8 @@ def posting_change_history(spark: SparkSession, root: str) -> DataFrame:
         if covered is not None:
             rows = rows.where(F.col("ingest_seq") > F.lit(covered))
     return st.replace("posting_history", Q.merge_history(history, rows))
+
+
+def repair_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging without repeated loads, float-form ids and relative dates, stored as a table beside it."""
+    return store(spark, root).replace("staging_repaired", repair.repair_staging(staging(spark, root)))

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsight.operators import terms
 from jobsight.operators import trends as T
 from jobsight.plans.common import job_facts, staging
 
 
 def title_family_counts(spark: SparkSession, root: str) -> DataFrame:
-    return T.title_family_counts(job_facts(spark, root))
+    return T.title_family_counts(job_facts(spark, root, "job_title"))
 
 
 def employer_activity_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return T.employer_activity_timeline(job_facts(spark, root), staging(spark, root))
+    return T.employer_activity_timeline(job_facts(spark, root, "job_post_id", "job_cmp_name"), staging(spark, root))
+
+
+def description_terms_by_function(spark: SparkSession, root: str) -> DataFrame:
+    """Terms of job descriptions per business function, with how typical of the function each is."""
+    return terms.terms_by_function(terms.latest_descriptions(staging(spark, root)))

@@ -65,6 +65,10 @@ class TableStore:
                 out.append((int(m.group(1)), status.getPath().toString()))
         return sorted(out)
 
+    def _rename(self, source: str, target: str) -> None:
+        if not self._fs(source).rename(self._path(source), self._path(target)):
+            raise RuntimeError(f"could not move {source} to {target}")
+
     def _commit(self, pending: str, table: str, prefix: str, pattern: re.Pattern) -> str:
         fs = self._fs(pending)
         folder = f"{self.root}/{table}"
@@ -94,7 +98,7 @@ class TableStore:
         return versions[-1][1] if versions else None
 
     def replace(self, table: str, df: DataFrame, marks: dict[str, object] | None = None, **side: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's new version and switch to it; returns the stored table.
+        """Write ``df`` as the table's new version and switch to it; returns that version, also if others follow.
 
         Side tables and marks (small named values, such as how much input the
         version covers) are kept inside the version under hidden names and
@@ -107,8 +111,8 @@ class TableStore:
         fs = self._fs(pending)
         for name, value in (marks or {}).items():
             fs.mkdirs(self._path(f"{pending}/_mark-{name}={value}"))
-        self._commit(pending, table, "v", _VERSION)
-        return self.read(table, df.schema)
+        version = self._commit(pending, table, "v", _VERSION)
+        return self.spark.read.format(self.fmt).schema(df.schema).load(version)
 
     def batch_marks(self, table: str, name: str) -> list[str]:
         """The values of a mark over all committed batches of an appended table."""
@@ -185,20 +189,23 @@ class TableStore:
     def commit_split(self, table: str, staged: str, part_by: str, split_by: str, value) -> str:
         """Publish the rows of one ``split_by`` value of a staged write as one new batch."""
         folder = f"{staged}/{split_by}={value}"
-        fs = self._fs(folder)
-        for status in fs.listStatus(self._path(folder)):
-            part = status.getPath().getName().removeprefix(f"{part_by}=")
-            fs.rename(status.getPath(), self._path(f"{folder}/{part}"))
+        for status in self._fs(folder).listStatus(self._path(folder)):
+            part = status.getPath().getName()
+            self._rename(f"{folder}/{part}", f"{folder}/{part.removeprefix(f'{part_by}=')}")
         return self._commit(folder, table, "batch", _BATCH)
 
-    def read(self, table: str, schema: T.StructType | None = None, part: str = "rows") -> DataFrame | None:
-        """The current contents: latest version of a replaced table, or all batches of an appended one."""
+    def batches(self, table: str, after: int = -1) -> list[int]:
+        """The numbers above ``after`` of an appended table's batches."""
+        return [n for n, _ in self._children(self.path(table), _BATCH) if n > after]
+
+    def read(self, table: str, schema: T.StructType | None = None, part: str = "rows", after: int = -1) -> DataFrame | None:
+        """The current contents: latest version of a replaced table, or all batches (numbered above ``after``) of an appended one."""
         folder = self.path(table)
         versions = self._children(folder, _VERSION)
         if versions:
             paths = [versions[-1][1]]
         else:
-            paths = [f"{p}/{part}" for _, p in self._children(folder, _BATCH)]
+            paths = [f"{p}/{part}" for n, p in self._children(folder, _BATCH) if n > after]
             paths = [p for p in paths if self._fs(p).exists(self._path(p))]
         if not paths:
             if schema is None:

@@ -7,6 +7,10 @@ pruned at the Parquet scan and a filter is pushed into it.
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,11 +48,26 @@ def read_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, table_path(root, "search_terms"), SEARCH_TERMS_SCHEMA)
 
 
-def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Name DataFrames as temporary views and run SQL over them."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+def sql_over_tables(spark: SparkSession, query: str, **tables: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """Run any SQL query over ``tables`` by name.
+
+    A table may be given as a function, which is called only if its name occurs
+    in the query. The names hold for this query alone: they hide tables and views
+    of the session with the same names, and leave none behind, so that several
+    callers can give one name to different tables at once.
+    """
+    views = {}
+    for name, table in tables.items():
+        if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", query, re.IGNORECASE):
+            views[name] = f"{name}_{uuid.uuid4().hex}"
+            (table() if callable(table) else table).createTempView(views[name])
+    named = ", ".join(f"`{name}` AS (SELECT * FROM `{view}`)" for name, view in views.items())
+    query = query.strip().removesuffix(";")
+    try:
+        return spark.sql(f"WITH {named} (\n{query}\n)" if views else query)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -1,9 +1,9 @@
 """Streaming jobs over staged sightings and arriving snapshot files.
 
 Each ``start_*`` function starts a streaming query and returns it. State that
-must survive restarts lives in the query's checkpoint or in the table store, and every sink is replay-safe, so a query stopped at
-any point and started again from the same checkpoint neither loses nor
-repeats a sighting.
+must survive restarts lives in the query's checkpoint or in the table store, and
+every sink is replay-safe, so a query stopped at any point and started again
+from the same checkpoint neither loses nor repeats a sighting.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsight.functions.dates import snapshot_day, snapshot_time
 from jobsight.sources.store import TableStore
-from jobsight.streaming import sinks
+from jobsight.streaming import keyed, sinks
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -82,4 +82,16 @@ def start_first_sightings(
     staged: DataFrame, store: TableStore, checkpoint: str, table: str = "stream_first_sightings", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Each posting key once, at its first sighting; ``sinks.read_first_sightings`` returns them."""
-    return _start(staged, "first_sightings", checkpoint, sinks.first_sighting_appender(store, table), trigger)
+    return _start(keyed.first_sightings(staged), "first_sightings", checkpoint, sinks.batch_appender(store, table), trigger)
+
+
+def start_dashboard_panels(
+    staged: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    table: str = "stream_dashboard_panels",
+    month: int = 4,
+    trigger: dict = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Keep the dashboard's panel table current; every micro-batch stores it anew in ``store`` under ``table``."""
+    return _start(keyed.panel_changes(staged, month), "dashboard_panels", checkpoint, sinks.panel_refresher(store, table), trigger)

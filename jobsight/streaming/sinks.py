@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.operators.masters import latest_per_key, position_jobs
+from jobsight.operators.reports import panels_from_counts
 from jobsight.operators.summaries import count_by
 from jobsight.schemas import JOB_MASTER_SCHEMA, STAGING_SCHEMA
 from jobsight.sources.snapshots import number_files, parse_snapshot_files
-from jobsight.sources.store import TableStore
+from jobsight.sources.store import TableStore, written
 
 _QUERY_ID = "sql.streaming.queryId"
 _BATCHES = 10**9
@@ -77,17 +78,11 @@ def _first_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy("job_post_id").agg(first).select("job_post_id", "_first.*")
 
 
-def first_sighting_appender(store: TableStore, table: str = "stream_first_sightings"):
-    """foreachBatch function adding keys that were not seen before, or whose stored sighting was loaded later."""
+def batch_appender(store: TableStore, table: str):
+    """foreachBatch function that adds each micro-batch once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.where(F.col("job_id").isNotNull()).withColumnRenamed("job_id", "job_post_id")
-        firsts, known = _first_per_key(keyed), store.read(table)
-        if known is not None:
-            known = known.select("job_post_id", F.col("ingest_seq").alias("_known"))
-            earlier = (firsts["job_post_id"] == known["job_post_id"]) & (F.col("_known") <= F.col("ingest_seq"))
-            firsts = firsts.join(known, earlier, "left_anti")
-        store.append(table, firsts, batch_no=batch_number(batch, batch_id))
+        store.append(table, batch, batch_no=batch_number(batch, batch_id))
 
     return run
 
@@ -100,6 +95,33 @@ def read_first_sightings(store: TableStore, table: str = "stream_first_sightings
     return _first_per_key(log)
 
 
+def panel_refresher(store: TableStore, table: str = "stream_dashboard_panels", k: int = 20, fold_after: int = 16):
+    """foreachBatch function that adds changed counts to the kept ones and stores the dashboard's panels anew.
+
+    Changes are appended under the micro-batch's number, so none counts twice.
+    After ``fold_after`` micro-batches they are folded into one table of counts.
+    Counts belong to the checkpoint that holds the state they follow from: a
+    stream that starts over with a new checkpoint starts new counts.
+    """
+
+    def run(changes: DataFrame, batch_id: int) -> None:
+        counts = f"{table}_counts/{batch_number(changes, 0)}"
+        changed = changes.groupBy("panel", "label").agg(F.sum("change").alias("value")).where("value <> 0")
+        store.append(f"{counts}/changes", changed, batch_no=batch_id)
+        folded = int(store.read_mark(f"{counts}/folded", "upto") or -1)
+        current = store.read(f"{counts}/changes", changed.schema, after=folded)
+        if folded >= 0:
+            current = current.unionByName(store.read(f"{counts}/folded", changed.schema))
+        current = current.groupBy("panel", "label").agg(F.sum("value").alias("value")).where("value <> 0")
+        if len(store.batches(f"{counts}/changes", after=folded)) >= fold_after:
+            current = store.replace(f"{counts}/folded", current, marks={"upto": batch_id})
+        else:
+            current = written(current)
+        store.replace(table, panels_from_counts(current, k))
+
+    return run
+
+
 def row_upserter(store: TableStore, table: str, key: str):
     """foreachBatch function replacing the stored rows of every key in the batch (update-mode results)."""
 
