@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsight.llm.text import pieces
-from jobsight.llm.tokens import broadcast_ranks, load_encoding
+from jobsight.llm.tokens import TextEncoder, broadcast_tokenizer
 
 PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -102,15 +102,15 @@ def pack_documents(
     """
     if capacity & (capacity - 1) or min_cut & (min_cut - 1) or not 0 < min_cut <= capacity:
         raise ValueError("capacity and min_cut must be powers of two, min_cut the smaller")
-    ranks = broadcast_ranks(docs.sparkSession, tokenizer_dir)
+    files = broadcast_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = None
+        encoder = None
         packer = _Packer(TaskContext.get().partitionId() << 33, capacity)
         for batch in pieces(batches, "text"):
-            encoding = encoding or load_encoding(ranks.value)
+            encoder = encoder or TextEncoder(*files.value)
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
+                ids = np.array([*encoder.encode(text), end_id], "<u4")
                 start = 0
                 for length in cut_lengths(len(ids), capacity, min_cut):
                     packer.add((doc_id, start, ids[start : start + length], len(ids)))

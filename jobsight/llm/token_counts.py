@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsight.llm.text import pieces
-from jobsight.llm.tokens import broadcast_ranks, load_encoding
+from jobsight.llm.tokens import TextEncoder, broadcast_tokenizer
 from jobsight.sources.store import durable
 
 _BAND = 256
@@ -33,13 +33,13 @@ def length_histogram(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     column text is read. Every task adds up its own documents before the shuffle.
     The histogram is checkpointed, so that its readers do not encode the texts again.
     """
-    ranks = broadcast_ranks(docs.sparkSession, tokenizer_dir)
+    files = broadcast_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lengths = None, Counter()
+        encoder, lengths = None, Counter()
         for batch in pieces(batches, "text"):
-            encoding = encoding or load_encoding(ranks.value)
-            lengths.update(len(encoding.encode_ordinary(t or "")) for t in batch.column("text").to_pylist())
+            encoder = encoder or TextEncoder(*files.value)
+            lengths.update(len(encoder.encode(t)) for t in batch.column("text").to_pylist())
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(lengths), pa.int64()), pa.array(list(lengths.values()), pa.int64())], names=["tokens", "documents"]
         )

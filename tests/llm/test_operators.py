@@ -39,8 +39,8 @@ def texts():
         copy = list(base)
         copy[draw.randrange(200)] = "changed"
         rows.append((i, " ".join(copy)))
-    rows += [(75, rows[0][1].upper()), (76, rows[0][1]), (77, ""), (78, ""), (79, None), (80, None), (81, "?! ..."), (82, "<|endoftext|>")]
-    rows += [(83, _sentence(draw, words, 40_000)), (84, "a"), (85, "x" * 50_000), (86, "1 2 3"), (1, rows[1][1]), (None, "no id"), (87, "Wörter, überall\u00a0hier\n\tund 日本語")]
+    rows += [(75, rows[0][1].upper()), (76, rows[0][1]), (77, ""), (78, ""), (79, None), (80, None), (81, "?! ..."), (82, "an <|endoftext|> inside")]
+    rows += [(83, _sentence(draw, words, 40_000)), (84, "a"), (85, "x" * 50_000), (88, "a" + " " * 1_000_000 + "b"), (89, "\n" * 600_000), (86, "1 2 3"), (1, rows[1][1]), (None, "no id"), (87, "Wörter, überall\u00a0hier\n\tund 日本語")]
     return rows
 
 
@@ -57,7 +57,6 @@ def nothing(spark):
 
 def test_packing_round_trip(docs, nothing, texts):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     want = Counter((i, tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0])) for i, t in texts if i not in (1, None))
     pieces = packing.pack_documents(docs).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -91,7 +90,6 @@ def test_packing_round_trip(docs, nothing, texts):
 
 def test_token_totals_for_every_limit(docs, nothing, texts):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     lengths = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) for _, t in texts]
     rows = token_counts.context_limits(token_counts.length_histogram(docs)).collect()
     assert {r.tokens: r.documents for r in rows} == Counter(lengths)
