@@ -6,8 +6,8 @@ levels, employers, maximum age, result limit) and matching is a join of the
 searches with the staged sightings.
 
 Keyword matching ("title contains the trimmed keyword, ignoring case") runs as
-an equi-join on a keyword's first characters over the distinct titles, whatever
-the number of searches.
+an equi-join of the distinct titles with each keyword's rarest three characters,
+whatever the number of searches.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from jobsight.functions.dates import parse_posting_date, posting_age
 from jobsight.functions.text import contains_keyword
+from jobsight.sources.store import durable
 
-# Keywords meet titles on so many leading characters.
+# Keywords meet titles on so many characters.
 _GRAM = 3
 
 
@@ -28,25 +29,47 @@ def _in_list(value: Column, values: Column) -> Column:
     return F.coalesce(F.array_contains(values, value), F.lit(False))
 
 
+def _stretches(text: Column, lengths: list[int]) -> Column:
+    """The distinct stretches of a text that have one of the given lengths."""
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.char_length(text) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.substring(text, start, F.lit(n)))
+
+    return F.array_distinct(F.flatten(F.array(*[of_length(n) for n in lengths])))
+
+
+def keyword_candidates(titles: DataFrame, searches: DataFrame) -> DataFrame:
+    """(title, search_id, keyword) of all pairs that share the keyword's rarest stretch of three characters.
+
+    How rare a stretch is, is counted in ``titles`` (title), which must be
+    distinct. A keyword of fewer characters is one stretch.
+    """
+    low = F.lower(F.trim("keyword"))
+    size = F.least(F.char_length(low), F.lit(_GRAM))
+    wanted = searches.select("search_id", "keyword", low.alias("low"), size.alias("size"))
+    lengths = [r["size"] for r in wanted.select("size").distinct().collect()] or [_GRAM]  # at most _GRAM + 1 rows
+    grams = F.filter(_stretches(F.col("low"), lengths), lambda gram: F.char_length(gram) == F.col("size"))
+    wanted = wanted.select("search_id", "keyword", F.explode(grams).alias("gram"))
+    held = titles.select("title", F.explode(_stretches(F.lower("title"), lengths)).alias("gram"))
+    held = durable(held.join(wanted.select("gram").distinct(), "gram"))
+    counts = held.groupBy("gram").agg(F.count("*").alias("titles"))
+    # A keyword with a stretch that no title has matches none.
+    rarest = wanted.join(counts, "gram", "left").groupBy("search_id", "keyword").agg(
+        F.min_by("gram", F.struct(F.coalesce("titles", F.lit(0)), "gram")).alias("gram")
+    )
+    return held.join(rarest, "gram").select("title", "search_id", "keyword")
+
+
 def _keyword_pairs(rows: DataFrame, searches: DataFrame, title: str) -> DataFrame:
     """(rows x searches) pairs whose ``title`` contains the search keyword, ignoring case.
 
-    Keywords are matched to the distinct titles by an equi-join: a keyword's
-    first characters against all stretches of one to three characters of a
-    title. The full test follows, and then the rows join their title's matches.
+    Keywords are looked for in the distinct titles, and only in those with
+    their rarest characters. Then the rows join their title's matches.
     """
-    keyword = F.lower(F.trim(F.col("keyword")))
-    wanted = searches.select("search_id", "keyword", F.substring(keyword, 1, _GRAM).alias("_gram"))
-    low = F.lower(F.col("_title"))
-    starts = F.sequence(F.lit(1), F.greatest(F.char_length(low), F.lit(1)))
-
-    def stretches(length: int) -> Column:
-        return F.transform(starts, lambda start: F.substring(low, start, F.lit(length)))
-
-    grams = F.flatten(F.array(*[stretches(n) for n in range(_GRAM + 1)]))
-    titles = rows.select(F.col(title).alias("_title")).where(F.col("_title").isNotNull()).distinct()
-    matched = titles.withColumn("_gram", F.explode(F.array_distinct(grams))).join(wanted, "_gram")
-    matched = matched.where(contains_keyword(F.col("_title"), F.col("keyword"))).select("_title", "search_id")
+    titles = rows.select(F.col(title).alias("title")).where("title is not null").distinct()
+    matched = keyword_candidates(titles, searches).where(contains_keyword("title", "keyword"))
+    matched = matched.select(F.col("title").alias("_title"), "search_id")
     pairs = rows.join(matched, rows[title] == F.col("_title")).drop("_title")
     return pairs.join(searches, "search_id")
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from jobsight.functions.text import null_na_tokens
 from jobsight.operators.ordering import number_rows
 from jobsight.schemas import NA_TOKENS, RAW_POSTING_SCHEMA, SCRAPED_COLUMNS, STAGING_SCHEMA
+from jobsight.sources.csv_lines import csv_records
 
 # One record: quoted sections (which may hold line breaks), other text, then a
 # line end or the end of the file. An unclosed quote runs to the end of the file.
@@ -38,8 +39,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    # A file is read back as one string, so it must stay far below 2 GiB.
-    "maxRecordsPerFile": "10000",
 }
 
 
@@ -47,22 +46,24 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
     """One row per record after the header: the file's other columns, record_no, raw, well_formed.
 
     ``raw`` is the record's text without its line end. A record is well
-    formed when it has exactly eleven fields and ends in a line break.
+    formed when it has exactly eleven fields and ends in a line break. The line
+    break of a text that ends inside an open quote belongs to the text.
     """
     others = [c for c in files.columns if c != content]
     matches = files.select(
-        *others, F.posexplode(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)).alias("record_no", "_rec")
-    )
-    records = matches.where((F.col("record_no") > 0) & (F.col("_rec") != F.lit("")))
-    raw = F.regexp_replace("_rec", r"\r?\n$", "")
-    fields = F.size(F.split(F.regexp_replace(raw, QUOTED_PATTERN, ""), ",", -1))
-    terminated = F.col("_rec").endswith("\n")
-    return records.select(
-        *others,
-        "record_no",
-        raw.alias("raw"),
-        (terminated & (fields == F.lit(len(SCRAPED_COLUMNS)))).alias("well_formed"),
+        *others, F.posexplode(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)).alias("record_no", "record")
     )
+    return _judge_records(matches.where(F.col("record") != F.lit("")))
+
+
+def _judge_records(records: DataFrame) -> DataFrame:
+    """``raw`` and ``well_formed`` in place of ``record``, for all records but the headers."""
+    record = F.col("record")
+    closed = (F.char_length(record) - F.char_length(F.replace(record, F.lit('"')))) % 2 == 0
+    ended = closed & record.endswith("\n")
+    judged = records.where("record_no > 0").withColumns({"raw": F.when(ended, F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record), "_ended": ended})
+    fields = F.size(F.split(F.regexp_replace("raw", QUOTED_PATTERN, ""), ",", -1))
+    return judged.withColumn("well_formed", F.col("_ended") & (fields == F.lit(len(SCRAPED_COLUMNS)))).drop("record", "_ended")
 
 
 def decode_fields(records: DataFrame, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
@@ -132,33 +133,25 @@ def write_postings_csv(df: DataFrame, path: str, folder_by: str) -> None:
 
     Fields are quoted only when needed, inner quotes doubled, nulls written as
     empty fields and nothing trimmed, so ``read_postings_csv`` gives the rows back.
-    """
-    df.select(*SCRAPED_COLUMNS, folder_by).write.partitionBy(folder_by).options(**CSV_WRITE_OPTIONS).csv(path)
-
 
-def read_snapshot_folder(spark, path: str) -> DataFrame:
-    """The files under ``path`` as (file_name, file_path, written_at, content) rows, one per file."""
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("written_at"),
-        F.col("value").alias("content"),
-    ).where(F.col("file_name").endswith(".csv"))
+    Rows are dealt by folder first, so a folder gets few files; Spark splits
+    folders that are much larger than others among several tasks.
+    """
+    rows = df.select(*SCRAPED_COLUMNS, folder_by).hint("rebalance", F.col(folder_by))
+    rows.write.partitionBy(folder_by).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_postings_csv(spark, path: str, folder_by: str | None = None, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
-    """Read headered posting CSV files under ``path`` by the snapshot rules.
+    """Read headered posting CSV files of any size under ``path`` by the snapshot rules, large ones in many tasks.
 
     With ``folder_by``, the value of that ``name=value`` folder level is added
     as a column (``write_postings_csv`` writes snapshot stamps or search ids
     there, which need no path escaping); without it, the file name's snapshot
     stamp is.
     """
-    files = read_snapshot_folder(spark, path)
-    records = split_records(files.select("file_name", "file_path", "written_at", "content")).where(F.col("well_formed"))
-    decoded = decode_fields(records, na_values)
+    decoded = decode_fields(_judge_records(csv_records(spark, path)).where("well_formed"), na_values)
     if folder_by is None:
-        return decoded.select(*SCRAPED_COLUMNS, stamp_from_file_name(F.col("file_name")).alias("snapshot_stamp"))
+        name = F.regexp_extract("file_path", r"([^/]+)$", 1)
+        return decoded.select(*SCRAPED_COLUMNS, stamp_from_file_name(name).alias("snapshot_stamp"))
     folder = F.regexp_extract(F.col("file_path"), rf"/{folder_by}=([^/]*)/", 1)
     return decoded.select(*SCRAPED_COLUMNS, folder.alias(folder_by))

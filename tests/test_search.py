@@ -50,3 +50,17 @@ def test_newest_matches_of_a_search_with_a_high_limit(spark):
     got = S.recent_per_search(matches, matches.select("max_results").distinct()).orderBy("rank").collect()
     newest = sorted(range(5000), key=lambda i: (i % 40 if 1 <= i % 40 <= 30 else 0, i), reverse=True)
     assert [(r["rank"], r["ingest_seq"]) for r in got] == list(enumerate(newest[:1500], 1))
+
+
+def test_rare_characters_leave_few_candidates(spark):
+    """Made up: many titles share a keyword's first characters, few its rarest ones."""
+    titles = [f"Data {w} {i}" for i in range(50) for w in ("Analyst", "Entry", "Steward")] + ["Data Engineer", "big data ENGINEER", "Engineer", "Ox"]
+    searches = spark.createDataFrame([(1, " Data Engineer"), (2, "data steward 4"), (3, "data zebra"), (4, "ox")], "search_id long, keyword string")
+    table = spark.createDataFrame([(t,) for t in titles], "title string")
+    pairs = {(r.title, r.search_id) for r in S.keyword_candidates(table, searches).collect()}
+    words = {r.search_id: r.keyword.strip().lower() for r in searches.collect()}
+    found = {(t, i) for t in titles for i, word in words.items() if word in t.lower()}
+    by_first = {(t, i) for t in titles for i, word in words.items() if word[:3] in t.lower()}
+    assert found <= pairs
+    assert len(pairs) < len(by_first) / 4
+    assert S.keyword_candidates(table, searches.limit(0)).count() == 0

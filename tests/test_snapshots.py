@@ -190,3 +190,40 @@ def test_ingest_seq_follows_file_time_name_and_position(spark, scratch):
         expected_order += good
     got_order = [tuple(r)[1:] for r in rows.orderBy("ingest_seq").select("ingest_seq", *SCRAPED_COLUMNS, "snapshot_stamp").collect()]
     assert got_order == expected_order
+
+
+def test_a_file_cut_at_every_place(spark):
+    """Made up: a stopped scraper leaves any beginning of a file, also one that ends in a line break inside quotes."""
+    text = HEADER + '1,a,b,c,d,e,"x\r\ny ""z""\n",f,g,h,i\r\n2,a,b,c,d,e,f,g,h,i,"open\n\r\n'
+    files = [(f"data_{n:04d}.csv", dt.datetime(2023, 1, 1), text[:n]) for n in range(len(HEADER), len(text) + 1)]
+    table = spark.createDataFrame(files, "file_name string, written_at timestamp, content string").repartition(8)
+    want, bad = csv_rules.load([(name, content) for name, _, content in files])
+    assert spark_rows(SN.load_snapshot_files(table, 0).select(*SCRAPED_COLUMNS, "snapshot_stamp")) == normalized(want)
+    assert spark_rows(SN.quarantined_records(table)) == normalized(bad)
+
+
+@pytest.mark.parametrize("chunk", [50, 700, 10_000_000])
+def test_one_file_among_many_tasks(spark, tmp_path, chunk):
+    """Files are read in chunks down to less than a field, and give the records of a reader that sees each whole."""
+    files = [(r.file_name, r.content) for r in read_snapshot_files(spark, data_dir("odd")).collect()][:6]
+    files += [("data_tricky.csv", TRICKY), ("data_cut.csv", TRICKY[: TRICKY.index("3,too")] + "9,a,b,c,d,e,f,g,h,i,j"), ("data_none.csv", ""), ("data_header.csv", HEADER)]
+    files += [("data_mark.csv", "\ufeff" + HEADER + "8,a,b,c,d,e,f,g,h,i,j\r\n"), ("data_marked_cut.csv", "\ufeff" + HEADER + "8,a,b,c,d,e,f,g,h,i,j")]
+    for name, content in files:
+        (tmp_path / name).write_bytes(content.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": str(chunk), "spark.sql.files.openCostInBytes": "1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = spark_rows(SN.read_postings_csv(spark, str(tmp_path)))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == normalized(csv_rules.load(files)[0])
+
+
+def test_export_writes_few_files(spark, tmp_path):
+    staged = read_staging(spark, data_dir("sf0.01")).repartition(16)
+    SN.write_postings_csv(staged, str(tmp_path / "out"), "snapshot_stamp")
+    folders = staged.select("snapshot_stamp").distinct().count()
+    assert len(list((tmp_path / "out").rglob("*.csv"))) <= folders + 8
