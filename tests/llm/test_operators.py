@@ -325,9 +325,10 @@ def test_schedule_balances():
     assert max(load.values()) - min(load.values()) <= 10
 
 
-def test_benchmark_windows(spark, docs, nothing, texts):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 20_000])
+def test_benchmark_windows(spark, docs, nothing, texts, part_bytes):
     items = [(1, " ".join(texts[2][1].split()[3:20]).upper()), (2, "1, 2. 3"), (10, "1 2 3"), (3, "never seen in any text"), (4, None), (5, "..."), (None, "a")]
-    items += [(6, texts[4][1]), (6, texts[4][1])]
+    items += [(6, texts[4][1]), (6, texts[4][1]), (7, " ".join(texts[83][1].split()[100:12_000]))]
     benchmark = spark.createDataFrame([(*i, "clash") for i in items], "item_id long, text string, n_hit string")
     windows = defaultdict(set)
     for i, t in items:
@@ -344,7 +345,7 @@ def test_benchmark_windows(spark, docs, nothing, texts):
                     hit |= set(range(k, k + width))
                     found |= ids
         want.append((i or -1, len(words), len(hit), sorted(found)))
-    got = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    got = decontamination.find_benchmark_passages(docs, benchmark, part_bytes=part_bytes).collect()
     assert sorted((r.doc_id or -1, r.n_words, r.n_hit, r.item_ids) for r in got) == sorted(want)
     text = dict(texts)
     for r in got:
