@@ -1,10 +1,15 @@
 """Scoring texts with a class-based bigram model (Brown classes).
 
 The probability of a word is that of its class after the previous word's class
-times that of the word within its class. The most frequent words are put into
-classes by exchange: each word in turn moves to the class that raises the
-likelihood of the training text most. All other words are classed by their
-last byte, which tells endings and punctuation apart.
+times that of the word within its class. Words are put into classes by exchange:
+each moves to the class that raises the likelihood of the training text most.
+
+The most frequent words take turns, and every move counts for the next. They give
+the classes their character. Then all words that are frequent enough move at
+once, in rounds: Spark counts for every word which classes stand before and after
+it, and tasks choose the best class for their words. The number of such words
+grows with the text. Only rare and unseen words are classed by their last byte,
+which tells endings and punctuation apart.
 
 All counts cover the whole training text. Words that make up at least one in a
 million tokens, of which there can be at most a million, are broadcast with
@@ -41,17 +46,16 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``code`` numbers the exchanged words; then come 256 codes for last bytes and one for a text's end."""
+    """Classes are numbered from 1; after those of exchanged words come 256 for last bytes and one for a text's end."""
 
     tokens: int
     base_total: float
     end_count: int
     counts: DataFrame  # word, n: all words of the training text
-    frequent: dict[bytes, tuple[int, float]]  # code and log10(count + 0.1)
-    class_of: np.ndarray  # by code
+    frequent: dict[bytes, tuple[int, float]]  # class and log10(count + 0.1)
     log_next: np.ndarray  # log10 probability of a class after a class
-    log_total: np.ndarray  # by code: log10 of its class's count, that a word's count is divided by
-    exchanged: int
+    log_total: np.ndarray  # by class: log10 of its count, that a word's count is divided by
+    exchanged: int  # how many words have a class by exchange
 
 
 def count_words(texts: DataFrame, flush: int = 300_000) -> DataFrame:
@@ -74,9 +78,13 @@ def count_words(texts: DataFrame, flush: int = 300_000) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_bigrams(texts: DataFrame, codes: dict[bytes, int]) -> np.ndarray:
-    """How often each code follows each code in the texts; a text begins and ends with the end code."""
-    size = len(codes) + 257
+def count_bigrams(texts: DataFrame, codes: dict[bytes, int], n_codes: int | None = None) -> np.ndarray:
+    """How often each code follows each code in the texts; a text begins and ends with the end code.
+
+    After the ``n_codes`` codes of ``codes`` (as many as words by default) come
+    those of other words by their last byte, and then the end code.
+    """
+    size = (n_codes or len(codes)) + 257
     shared = texts.sparkSession.sparkContext.broadcast(codes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,11 +159,106 @@ def exchange(bigrams: np.ndarray, words: int, classes: int, rounds: int = 6) ->
     return class_of
 
 
-def fit_class_model(texts: DataFrame, words: int = 1000, classes: int = 50) -> ClassModel:
+def best_classes(words: np.ndarray, kind: np.ndarray, n: np.ndarray, old: np.ndarray, pairs: np.ndarray, classes: int) -> np.ndarray:
+    """The best class of each word, if no other word moves.
+
+    ``words`` numbers the words in order, ``kind`` is the class after a word or,
+    from the number of classes on, before it, and ``n`` how often it stands
+    there. ``old`` has each word's class, ``pairs`` the counts of pairs of classes. Classes 1 to ``classes`` can be chosen.
+    """
+    size, free = len(pairs), np.arange(1, classes + 1)
+    own = old[:, None] == free
+    first, after = np.flatnonzero(np.diff(words, prepend=-1)), kind < size
+    inside = (kind % size)[:, None] == free
+    follows, precedes = (np.add.reduceat(inside * (n * side)[:, None], first) for side in (after, ~after))
+
+    # The counts that the word meets in each class, without those it is part of itself.
+    met = np.concatenate([pairs[free].T, pairs[:, free]])[kind] - own[words] * n[:, None]
+    home = (kind % size) == old[words]
+    met[home & after] -= precedes[words[home & after]]
+    met[home & ~after] -= follows[words[home & ~after]]
+    gain = _information(met + n[:, None]) - _information(np.maximum(met, 0))
+    # Before and after a word of the same class, it is one pair of classes that changes.
+    gain[inside] = 0
+    both = follows + precedes
+    within = pairs[free, free] - own * both
+    weight = np.bincount(words[after], n[after], len(old))[:, None]
+    total = pairs.sum(axis=1)[free] - own * weight
+    gain = np.add.reduceat(gain, first) + _information(within + both) - _information(np.maximum(within, 0))
+    gain -= 2 * (_information(total + weight) - _information(np.maximum(total, 0)))
+    return free[gain.argmax(axis=1)]
+
+
+def exchange_all(texts: DataFrame, class_of: dict[bytes, int], candidates: list[bytes], classes: int) -> dict[bytes, int]:
+    """One round: all ``candidates`` move to their best class at once.
+
+    Words without a class in ``class_of`` count under their last byte. One pass
+    over the texts counts the classes around every candidate and all pairs of
+    classes. A word meets at most twice as many kinds of neighbours as there are
+    classes, so the counts of one word are few.
+    """
+    size = classes + 258
+    number = {word: i for i, word in enumerate(candidates)}
+    codes = {word: (number.get(word, -1), class_of.get(word, classes + 1 + word[-1])) for word in {*candidates, *class_of}}
+    shared = texts.sparkSession.sparkContext.broadcast(codes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def taken(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            key, place = np.unique(np.concatenate(keys), return_inverse=True)
+            return key, np.bincount(place, np.concatenate(times)).astype(np.int64)
+
+        get, keys, times, held = shared.value.get, [], [], 0
+        for batch in pieces(batches, "text"):
+            line = [(-1, size - 1)]
+            for text in batch.column("text").to_pylist():
+                line += [get(w) or (-1, classes + 1 + w[-1]) for w in words_of(text)]
+                line.append((-1, size - 1))
+            word, kind = np.array(line).T
+            follows = (word[:-1] * 2 * size + kind[1:])[word[:-1] >= 0]
+            precedes = (word[1:] * 2 * size + size + kind[:-1])[word[1:] >= 0]
+            between = -1 - (kind[:-1] * size + kind[1:])  # pairs of classes have keys below 0
+            key, n = np.unique(np.concatenate([follows, precedes, between]), return_counts=True)
+            keys.append(key)
+            times.append(n)
+            held += len(key)
+            if held > 2_000_000:
+                key, n = taken(keys, times)
+                keys, times, held = [key], [n], len(key)
+                if held > 1_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
+                    keys, times, held = [], [], 0
+        if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in taken(keys, times)], names=["key", "n"])
+
+    counted = durable(texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    pairs = np.zeros(size * size)
+    between = counted.where("key < 0").toPandas()
+    pairs[-1 - between["key"].to_numpy(np.int64)] = between["n"].to_numpy(float)
+    pairs = pairs.reshape(size, size)
+    old = np.array([codes[word][1] for word in candidates])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                met = part.column("met")
+                sizes = np.array(met.value_lengths(), np.int64)
+                kind, n = (met.flatten().field(c).to_numpy() for c in ("kind", "n"))
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                best = best_classes(rows, kind, n.astype(float), old[part.column("word").to_numpy()], pairs, classes)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(best, pa.int64())], names=["word", "class"])
+
+    by_word = counted.where("key >= 0").select(F.floor(F.col("key") / (2 * size)).alias("word"), (F.col("key") % (2 * size)).alias("kind"), "n")
+    moved = by_word.groupBy("word").agg(F.collect_list(F.struct("kind", "n")).alias("met")).mapInArrow(choose, "word long, class long").toPandas()
+    return class_of | {candidates[word]: int(best) for word, best in zip(moved["word"], moved["class"])}
+
+
+def fit_class_model(texts: DataFrame, words: int = 1000, classes: int = 50, least_count: int = 10, rounds: int = 2) -> ClassModel:
     """Learn from all rows of ``texts`` (text); null texts are empty.
 
-    ``words`` is how many of the most frequent words are exchanged, ``classes``
-    how many classes they form.
+    ``words`` is how many of the most frequent words take turns in choosing
+    among ``classes`` classes. In ``rounds`` more, all words choose that occur
+    at least ``least_count`` times and make up one in a million tokens.
     """
     texts = texts.select(F.col("text").cast("binary"))
     counts = durable(count_words(texts))
@@ -166,36 +269,35 @@ def fit_class_model(texts: DataFrame, words: int = 1000, classes: int = 50) -> C
     distinct = (documents > 0) + sum(r["words"] for r in endings)
 
     often = counts.where(F.col("n") * _FREQUENT >= tokens).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    often = list(zip(map(bytes, often["word"]), often["n"].tolist()))
+    often = dict(zip(map(bytes, often["word"]), often["n"].tolist()))
     # Code 0 is never a word's, so that a missing word and code 0 can't be confused.
-    codes = {word: i for i, (word, _) in enumerate(often[:words], 1)}
-    bigrams = count_bigrams(texts, {b"": 0, **codes})
-    exchanged = len(codes) + 1
-    class_of = exchange(bigrams, exchanged, classes)
-
-    n_classes = int(class_of.max()) + 1
-    member = np.zeros((len(bigrams), n_classes))
-    member[np.arange(len(bigrams)), class_of] = 1
-    pairs = member.T @ bigrams @ member
-    overall = (pairs.sum(axis=0) + _ADDED) / (pairs.sum() + _ADDED * n_classes)
+    codes = {word: i for i, word in enumerate(list(often)[:words], 1)}
+    first = exchange(count_bigrams(texts, {b"": 0, **codes}), len(codes) + 1, classes)
+    class_of = {word: 1 + int(first[code]) for word, code in codes.items()}
+    candidates = [word for word, n in often.items() if n >= least_count]
+    for _ in range(rounds if candidates else 0):
+        class_of = exchange_all(texts, class_of, candidates, classes)
+
+    # count_bigrams numbers last bytes from one past its codes on, of which 0 is one.
+    pairs = count_bigrams(texts, {b"": 0, **class_of}, classes + 1)
+    overall = (pairs.sum(axis=0) + _ADDED) / (pairs.sum() + _ADDED * len(pairs))
     log_next = np.log10((pairs + _BACKOFF * overall) / (pairs.sum(axis=1, keepdims=True) + _BACKOFF))
 
     # Within an exchanged class a word has its plain share; within an ending's class, unseen words have one too.
-    held = np.zeros(len(bigrams))
-    held[1:exchanged] = [n + _ADDED for _, n in often[:words]]
-    totals = np.bincount(class_of, held, n_classes)
+    totals = np.full(len(pairs), 1e-300)
     ending = {r["byte"]: [r["n"], r["words"]] for r in endings}
-    for word, n in often[:words]:
-        ending[word[-1]][0] -= n
+    for word, group in class_of.items():
+        totals[group] += often[word] + _ADDED
+        ending[word[-1]][0] -= often[word]
         ending[word[-1]][1] -= 1
     for byte in range(256):
         n, n_words = ending.get(byte, (0, 0))
-        totals[class_of[exchanged + byte]] = n + _ADDED * (n_words + 1)
-    log_total = np.log10(np.maximum(totals, 1e-300))[class_of]
+        totals[classes + 1 + byte] = n + _ADDED * (n_words + 1)
+    log_total = np.log10(totals)
     log_total[-1] = 0.0  # the end is alone in its class
-    frequent = {word: (codes.get(word, exchanged + word[-1]), float(np.log10(n + _ADDED))) for word, n in often}
+    frequent = {word: (class_of.get(word, classes + 1 + word[-1]), float(np.log10(n + _ADDED))) for word, n in often.items()}
     base_total = tokens + _ADDED * (distinct + 1)
-    return ClassModel(tokens, base_total, documents, counts, frequent, class_of, log_next, log_total, exchanged)
+    return ClassModel(tokens, base_total, documents, counts, frequent, log_next, log_total, len(class_of))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -207,12 +309,13 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     gives no rows. Other columns are not read.
     """
     counts = model.counts.where(F.col("n") * _FREQUENT < model.tokens)
-    tables = (model.frequent, model.class_of, model.log_next, model.log_total, model.exchanged, model.base_total, model.end_count)
+    tables = (model.frequent, model.log_next, model.log_total, model.base_total, model.end_count)
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, class_of, log_next, log_total, exchanged, base_total, end_count = shared.value
-        end, log_base = len(class_of) - 1, np.log10(base_total)
+        frequent, log_next, log_total, base_total, end_count = shared.value
+        end, log_base = len(log_total) - 1, np.log10(base_total)
+        first_ending = end - 256
         log_end = np.log10(end_count + _ADDED)
         row = TaskContext.get().partitionId() << 33
         for batch in pieces(batches, "text"):
@@ -222,10 +325,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 split = words_of(text)
                 found = [frequent.get(w) for w in split]
                 rare = Counter(w for w, f in zip(split, found) if f is None)
-                codes = np.array([end, *(f[0] if f else exchanged + w[-1] for w, f in zip(split, found)), end])
+                classes = np.array([end, *(f[0] if f else first_ending + w[-1] for w, f in zip(split, found)), end])
                 log_counts = sum(f[1] for f in found if f)
-                classes = class_of[codes]
-                model_part = log_next[classes[:-1], classes[1:]].sum() - log_total[codes[1:]].sum() + log_counts
+                model_part = log_next[classes[:-1], classes[1:]].sum() - log_total[classes[1:]].sum() + log_counts
                 base_part = log_counts + log_end - (len(split) + 1) * log_base
                 known = len(split) - rare.total() + (end_count > 0)
                 # No word holds a space, so a document's own row joins with no count and meets no hot key.

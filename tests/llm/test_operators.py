@@ -270,7 +270,12 @@ def test_class_bigrams(docs, nothing, texts):
         want.append((i or -1, len(words) + 1, len(words) + 1, round(base, 4)))
     got = language_model.score_texts(docs, model).collect()
     assert sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == sorted(want)
-    assert all(r.score < 0 for r in got)
+    end, scores = len(model.log_total) - 1, []
+    for words in split:
+        known = [model.frequent[w.encode()] for w in words] + [(end, 0.0)]
+        steps = zip([end, *(group for group, _ in known)], known)
+        scores.append(round(sum(model.log_next[a, b] + n - model.log_total[b] for a, (b, n) in steps), 4))
+    assert sorted(round(r.score, 4) for r in got) == pytest.approx(sorted(scores), abs=1e-3)
     assert language_model.score_texts(nothing, model).count() == 0
     untrained = language_model.score_texts(docs, language_model.fit_class_model(nothing)).collect()
     assert len(untrained) == len(texts) and {r.n_known for r in untrained} == {0}
@@ -282,14 +287,58 @@ def test_class_probabilities_sum_to_one(spark):
     rows = [(i, _sentence(draw, ["ab", "cb", "db", "ea", "fa", "ga"], 9)) for i in range(40)]
     model = language_model.fit_class_model(spark.createDataFrame(rows, "doc_id long, text string"), words=4, classes=2)
     assert np.power(10, model.log_next).sum(axis=1) == pytest.approx(1)
-    within = defaultdict(float)
-    for code, log_count in model.frequent.values():
-        within[model.class_of[code]] += 10 ** (log_count - model.log_total[code])
+    within, first_ending = defaultdict(float), len(model.log_total) - 257
+    for group, log_count in model.frequent.values():
+        within[group] += 10 ** (log_count - model.log_total[group])
     for byte in range(256):
-        code = model.exchanged + byte
-        within[model.class_of[code]] += 10 ** (np.log10(0.1) - model.log_total[code])
-    used = set(model.class_of[1:-1])
-    assert [within[c] for c in used] == pytest.approx([1] * len(used))
+        within[first_ending + byte] += 10 ** (np.log10(0.1) - model.log_total[first_ending + byte])
+    assert list(within.values()) == pytest.approx([1] * len(within))
+
+
+def test_all_words_choose_the_likeliest_class():
+    """Each word's choice against the likelihood of the whole text with the word in every class."""
+    draw = np.random.default_rng(2)
+    words, classes = 12, 3
+    text = draw.integers(words, size=400)
+    text = text[np.flatnonzero(np.diff(text, prepend=-1))]  # no word follows itself
+    text = np.append(text, text[0])  # as many words begin a pair as end one
+    size = 1 + classes + 2  # class 0 is not used, and two classes cannot be chosen
+    class_of = np.concatenate([draw.integers(1, classes + 1, words - 4), [4, 4, 5, 5]])
+
+    def count(class_of):
+        pairs = np.zeros((size, size))
+        np.add.at(pairs, (class_of[text[:-1]], class_of[text[1:]]), 1)
+        return pairs
+
+    def likelihood(class_of):
+        pairs = count(class_of)
+        n = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return n(pairs) - n(pairs.sum(axis=1)) - n(pairs.sum(axis=0))
+
+    rows, kinds, times = [], [], []
+    for w in range(words):
+        met = Counter(class_of[text[1:]][text[:-1] == w].tolist()) + Counter((size + class_of[text[:-1]][text[1:] == w]).tolist())
+        rows += [w] * len(met)
+        kinds += met.keys()
+        times += met.values()
+    best = language_model.best_classes(np.array(rows), np.array(kinds), np.array(times, float), class_of, count(class_of), classes)
+    for w in range(words):
+        scores = [likelihood(np.where(np.arange(words) == w, c, class_of)) for c in range(1, classes + 1)]
+        assert scores[best[w] - 1] == pytest.approx(max(scores))
+
+
+def test_more_exchanged_words_predict_unseen_text_better(spark):
+    """Made-up sentences of a fixed pattern of word kinds, with many words of each kind."""
+    draw = random.Random(12)
+    kinds = [[f"{''.join(draw.choices('abcdefgh', k=6))}x" for _ in range(60)] for _ in range(4)]
+    rows = [(i, " ".join(draw.choice(kinds[k % 4]) for k in range(40))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {}
+    for rounds in (0, 3):
+        model = language_model.fit_class_model(docs.where("doc_id < 300"), words=40, classes=4, rounds=rounds)
+        score[rounds] = language_model.score_texts(docs.where("doc_id >= 300"), model).agg(F.sum("score")).first()[0]
+        assert model.exchanged == (240 if rounds else 40)
+    assert score[3] > 0.85 * score[0]
 
 
 def test_exchange_separates_alternating_words():
@@ -312,6 +361,11 @@ def test_shards(docs, nothing, texts):
         slots[r.shard].append(r.slot)
         sizes[r.shard] += r.size
     assert all(len(shards) == 1 for shards in by_text.values())
+    # Largest first: the fullest shard exceeds the others by no more than the last group that it took.
+    groups = Counter()
+    for _, text in texts:
+        groups[text or ""] += len((text or "").encode()) + 16
+    assert max(sizes.values()) <= sum(sizes.values()) / 4 + max(groups.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sharding.shard_documents(nothing).count() == 0
 
