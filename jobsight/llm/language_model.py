@@ -198,44 +198,52 @@ def exchange_all(texts: DataFrame, class_of: dict[bytes, int], candidates: list[
     classes, so the counts of one word are few.
     """
     size = classes + 258
-    number = {word: i for i, word in enumerate(candidates)}
-    codes = {word: (number.get(word, -1), class_of.get(word, classes + 1 + word[-1])) for word in {*candidates, *class_of}}
-    shared = texts.sparkSession.sparkContext.broadcast(codes)
+    vocabulary = [*candidates, *(class_of.keys() - set(candidates))]
+    codes = {word: i for i, word in enumerate(vocabulary, 1)}
+    first_ending = len(codes) + 1
+    groups = [0, *(class_of.get(word, classes + 1 + word[-1]) for word in vocabulary), *range(classes + 1, size)]
+    group_of = np.array(groups)
+    shared = texts.sparkSession.sparkContext.broadcast((codes, group_of))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def taken(keys: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            key, place = np.unique(np.concatenate(keys), return_inverse=True)
-            return key, np.bincount(place, np.concatenate(times)).astype(np.int64)
-
-        get, keys, times, held = shared.value.get, [], [], 0
+        def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+            keys, times = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(keys, kind="stable")  # fast, since it consists of sorted runs
+            keys, times = keys[order], times[order]
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            return keys[first], np.add.reduceat(times, first) if len(first) else times
+
+        (codes, group_of), found, held = shared.value, [], 0
+        get, end, pairs = codes.get, len(group_of) - 1, np.zeros(size * size, np.int64)
         for batch in pieces(batches, "text"):
-            line = [(-1, size - 1)]
+            line = [end]
             for text in batch.column("text").to_pylist():
-                line += [get(w) or (-1, classes + 1 + w[-1]) for w in words_of(text)]
-                line.append((-1, size - 1))
-            word, kind = np.array(line).T
-            follows = (word[:-1] * 2 * size + kind[1:])[word[:-1] >= 0]
-            precedes = (word[1:] * 2 * size + size + kind[:-1])[word[1:] >= 0]
-            between = -1 - (kind[:-1] * size + kind[1:])  # pairs of classes have keys below 0
-            key, n = np.unique(np.concatenate([follows, precedes, between]), return_counts=True)
-            keys.append(key)
-            times.append(n)
-            held += len(key)
-            if held > 2_000_000:
-                key, n = taken(keys, times)
-                keys, times, held = [key], [n], len(key)
-                if held > 1_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
-                    keys, times, held = [], [], 0
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in taken(keys, times)], names=["key", "n"])
+                line += [get(w) or first_ending + w[-1] for w in words_of(text)]
+                line.append(end)
+            word = np.array(line)
+            kind = group_of[word]
+            pairs += np.bincount(kind[:-1] * size + kind[1:], minlength=size * size)
+            chosen = word <= len(candidates)
+            keys = [(word[:-1] * 2 * size + kind[1:])[chosen[:-1]], (word[1:] * 2 * size + size + kind[:-1])[chosen[1:]]]
+            found.append(np.unique(np.concatenate(keys), return_counts=True))
+            held += len(found[-1][0])
+            if held > 4_000_000:
+                found = [merged(found)]
+                held = len(found[0][0])
+                if held > 2_000_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[0]], names=["key", "n"])
+                    found, held = [], 0
+        seen = np.flatnonzero(pairs)
+        # Pairs of classes have keys below 0.
+        for keys, times in ([merged(found)] if found else []) + [(-1 - seen, pairs[seen])]:
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["key", "n"])
 
     counted = durable(texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     pairs = np.zeros(size * size)
     between = counted.where("key < 0").toPandas()
     pairs[-1 - between["key"].to_numpy(np.int64)] = between["n"].to_numpy(float)
     pairs = pairs.reshape(size, size)
-    old = np.array([codes[word][1] for word in candidates])
+    old = group_of[: len(candidates) + 1]
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,7 +258,7 @@ def exchange_all(texts: DataFrame, class_of: dict[bytes, int], candidates: list[
 
     by_word = counted.where("key >= 0").select(F.floor(F.col("key") / (2 * size)).alias("word"), (F.col("key") % (2 * size)).alias("kind"), "n")
     moved = by_word.groupBy("word").agg(F.collect_list(F.struct("kind", "n")).alias("met")).mapInArrow(choose, "word long, class long").toPandas()
-    return class_of | {candidates[word]: int(best) for word, best in zip(moved["word"], moved["class"])}
+    return class_of | {vocabulary[word - 1]: int(best) for word, best in zip(moved["word"], moved["class"])}
 
 
 def fit_class_model(texts: DataFrame, words: int = 1000, classes: int = 50, least_count: int = 10, rounds: int = 2) -> ClassModel:
