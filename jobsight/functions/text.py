@@ -51,6 +51,12 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def composed(c: Column | str) -> Column:
+    """Long text in Unicode NFC form. Only texts with characters from U+0300 on can change, so no others leave the JVM."""
+    c = _col(c)
+    return F.coalesce(nfc(F.when(c.rlike(r"[^\x{0}-\x{2FF}]"), c)), c)
+
+
 def normalize_name(c: Column | str) -> Column:
     """Unicode NFC, full lower case, trimmed, inner white-space runs collapsed to one space."""
     folded = F.lower(nfc(_col(c)))

@@ -110,9 +110,9 @@ def filter_postings(
     return staging
 
 
-def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
-    """One row per (saved search, matching staged row), with the staged columns and the search's limit."""
-    s = searches.select(
+def with_conditions(searches: DataFrame) -> DataFrame:
+    """Searches as ``meeting_conditions`` needs them beside the columns of a staged row."""
+    return searches.select(
         "search_id",
         "keyword",
         F.col("location").alias("s_location"),
@@ -122,8 +122,10 @@ def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | st
         "company_names",
         "levels",
     )
-    pairs = _keyword_pairs(staging, s, "title")
-    age = posting_age("date", as_of)
+
+
+def meeting_conditions(pairs: DataFrame, age: Column) -> DataFrame:
+    """(staged row, search) pairs that meet all conditions but the keyword, without the conditions."""
     cond = (
         (F.col("s_location").isNull() | (F.col("location") == F.col("s_location")))
         & _in_list(F.col("employment_type"), F.col("job_types"))
@@ -136,26 +138,55 @@ def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | st
     )
 
 
-def ranked_matches(matches: DataFrame, searches: DataFrame) -> DataFrame:
-    """The newest ``max_results`` matches of each search with their rank and parsed date (``_d``).
+def match_searches(staging: DataFrame, searches: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """One row per (saved search, matching staged row), with the staged columns and the search's limit."""
+    return meeting_conditions(_keyword_pairs(staging, with_conditions(searches), "title"), posting_age("date", as_of))
 
-    Order: parsed date descending with unparsed dates last, then ingest_seq
-    descending. A search may match a large share of staging, so its matches
-    are first ranked in as many parts as there are shuffle partitions, and
-    only the newest ``max_results`` of each part are ranked together. With a
-    limit of up to 1,000 as a constant, Spark also drops older matches before
+
+def match_arriving(rows: DataFrame, searches: DataFrame) -> DataFrame:
+    """``match_searches`` for a stream of staged rows, whose age counts up to the UTC day they were loaded.
+
+    A stream cannot tell which characters are rare, so each keyword meets the
+    titles that have its last three.
+    """
+    low = F.lower(F.trim("keyword"))
+    wanted = with_conditions(searches).withColumn("gram", F.right(low, F.lit(_GRAM)))
+    sizes = wanted.select(F.char_length("gram").alias("size")).distinct().collect()  # at most _GRAM + 1 rows
+    grams = _stretches(F.lower("title"), [r["size"] for r in sizes] or [_GRAM])
+    held = rows.where("title is not null").withColumn("gram", F.explode(grams))
+    pairs = held.join(wanted, "gram").where(contains_keyword("title", "keyword")).drop("gram")
+    loaded = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / F.lit(86_400)).cast("int"))
+    return meeting_conditions(pairs, F.datediff(loaded, parse_posting_date("date")))
+
+
+def best_per_search(rows: DataFrame, searches: DataFrame, order: list[Column], key: str) -> DataFrame:
+    """The first ``max_results`` rows of each search in the given order, with their rank.
+
+    A search may match a large share of all rows, so its rows are first ranked
+    in as many parts as there are shuffle partitions, dealt by ``key``, and
+    only the first ``max_results`` of each part are ranked together. With a
+    limit of up to 1,000 as a constant, Spark also drops later rows before
     the first shuffle.
     """
-    newest = [F.col("_d").desc_nulls_last(), F.col("ingest_seq").desc()]
     limit = searches.agg(F.max("max_results")).first()[0] or 0
-    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = matches.withColumn("_d", parse_posting_date("date")).withColumn("_part", F.pmod(F.xxhash64("ingest_seq"), F.lit(parts)))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = rows.withColumn("_part", F.pmod(F.xxhash64(key), F.lit(parts)))
     for keys in (["search_id", "_part"], ["search_id"]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         ranked = ranked.withColumn("rank", place).where(F.col("rank") <= F.lit(limit)).where(F.col("rank") <= F.col("max_results"))
     return ranked.drop("_part").withColumn("rank", F.col("rank").cast("int"))
 
 
+def ranked_matches(matches: DataFrame, searches: DataFrame) -> DataFrame:
+    """The newest ``max_results`` matches of each search with their rank and parsed date (``_d``).
+
+    Order: parsed date descending with unparsed dates last, then ingest_seq
+    descending.
+    """
+    newest = [F.col("_d").desc_nulls_last(), F.col("ingest_seq").desc()]
+    return best_per_search(matches.withColumn("_d", parse_posting_date("date")), searches, newest, "ingest_seq")
+
+
 def recent_per_search(matches: DataFrame, searches: DataFrame) -> DataFrame:
     """(search_id, rank, ingest_seq, date) of the newest matches of each search."""
     ranked = ranked_matches(matches, searches)

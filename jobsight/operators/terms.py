@@ -12,9 +12,14 @@ from jobsight.sources.store import durable
 _TERM = r"(?U)[\p{L}\p{M}\p{N}+#](?:\S*[\p{L}\p{M}\p{N}+#])?"
 
 
+def all_terms(text: Column | str) -> Column:
+    """The terms of a text in lower case, without the punctuation around them: 'C++,' gives 'c++'."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0))
+
+
 def text_terms(text: Column | str) -> Column:
-    """The distinct terms of a text in lower case, without the punctuation around them: 'C++,' gives 'c++'."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
+    """The distinct terms of a text."""
+    return F.array_distinct(all_terms(text))
 
 
 def latest_descriptions(staging: DataFrame) -> DataFrame:

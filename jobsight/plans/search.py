@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobsight.operators import relevance
 from jobsight.operators import search as S
 from jobsight.plans.common import REPORT_AS_OF, job_facts, search_terms, staging
 
@@ -38,3 +39,8 @@ def matches_per_search_and_type(spark: SparkSession, root: str, as_of=REPORT_AS_
 
 def keyword_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
     return S.keyword_trend_by_month(job_facts(spark, root, "job_title", "job_date_posted"), search_terms(spark, root))
+
+
+def search_jobs_by_relevance(spark: SparkSession, root: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """The jobs whose title and description fit each saved search's keyword best."""
+    return relevance.search_by_relevance(staging(spark, root), search_terms(spark, root), as_of)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators import terms
+from jobsight.operators import pay, terms
 from jobsight.operators import trends as T
 from jobsight.plans.common import job_facts, staging
 
@@ -20,3 +20,8 @@ def employer_activity_timeline(spark: SparkSession, root: str) -> DataFrame:
 def description_terms_by_function(spark: SparkSession, root: str) -> DataFrame:
     """Terms of job descriptions per business function, with how typical of the function each is."""
     return terms.terms_by_function(terms.latest_descriptions(staging(spark, root)))
+
+
+def pay_by_title(spark: SparkSession, root: str) -> DataFrame:
+    """The pay that job descriptions state, per country and title."""
+    return pay.pay_by_title(staging(spark, root))

@@ -21,8 +21,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from jobsight.functions.dates import parse_posting_date
 from jobsight.functions.text import fill_others
 from jobsight.operators.reports import PANEL_LISTS
+from jobsight.operators.search import match_arriving
 
-_FIRST_SCHEMA = "job_post_id string, ingest_seq long, snapshot_stamp string, loaded_at timestamp"
 _CHANGE_SCHEMA = "panel string, label string, change long"
 
 
@@ -49,8 +49,8 @@ def _pick(frames: Iterator[pd.DataFrame], latest: bool) -> tuple[int, pd.DataFra
     return (max if latest else min)(found, key=lambda row: row[0])
 
 
-def first_sightings(staged: DataFrame) -> DataFrame:
-    """Each posting key when it is first seen, and again only if a row with a lower number arrives later."""
+def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key with the lowest ingest_seq: once, and again only if a lower number arrives later."""
 
     def emit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seq, frame, at = _pick(frames, latest=False)
@@ -58,9 +58,21 @@ def first_sightings(staged: DataFrame) -> DataFrame:
             state.update((seq,))
             yield frame.iloc[at : at + 1]
 
+    grouped = _one_per_key(rows, keys, latest=False).groupBy(*keys)
+    return grouped.applyInPandasWithState(emit, rows.schema, "ingest_seq long", "append", GroupStateTimeout.NoTimeout)
+
+
+def first_sightings(staged: DataFrame) -> DataFrame:
+    """Each posting key when it is first seen."""
     rows = staged.where("job_id is not null").select(F.col("job_id").alias("job_post_id"), "ingest_seq", "snapshot_stamp", "loaded_at")
-    grouped = _one_per_key(rows, ["job_post_id"], latest=False).groupBy("job_post_id")
-    return grouped.applyInPandasWithState(emit, _FIRST_SCHEMA, "ingest_seq long", "append", GroupStateTimeout.NoTimeout)
+    return _firsts(rows, ["job_post_id"])
+
+
+def search_alerts(staged: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each saved search and job when a sighting of the job first matches the search."""
+    rows = staged.where("job_id is not null").drop("description")
+    matches = match_arriving(rows, searches).withColumnRenamed("job_id", "job_post_id")
+    return _firsts(matches.select("search_id", "job_post_id", "ingest_seq", "title", "company", "link", "loaded_at"), ["search_id", "job_post_id"])
 
 
 def panel_changes(staged: DataFrame, month: int = 4) -> DataFrame:

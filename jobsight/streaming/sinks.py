@@ -73,9 +73,9 @@ def read_company_counts(store: TableStore, table: str = "stream_company_counts")
     return count_by(latest.select(F.col("company").alias("job_cmp_name")), "job_cmp_name")
 
 
-def _first_per_key(rows: DataFrame) -> DataFrame:
-    first = F.min_by(F.struct("ingest_seq", "snapshot_stamp", "loaded_at"), F.col("ingest_seq")).alias("_first")
-    return rows.groupBy("job_post_id").agg(first).select("job_post_id", "_first.*")
+def _first_per_key(rows: DataFrame, *keys: str) -> DataFrame:
+    first = F.min_by(F.struct(*[c for c in rows.columns if c not in keys]), F.col("ingest_seq")).alias("_first")
+    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*")
 
 
 def batch_appender(store: TableStore, table: str):
@@ -92,7 +92,20 @@ def read_first_sightings(store: TableStore, table: str = "stream_first_sightings
     log = store.read(table)
     if log is None:
         return store.spark.createDataFrame([], "job_post_id string, ingest_seq long, snapshot_stamp string, loaded_at timestamp")
-    return _first_per_key(log)
+    return _first_per_key(log, "job_post_id")
+
+
+def read_search_alerts(store: TableStore, table: str = "stream_search_alerts") -> DataFrame:
+    """One alert per saved search and job, from the first matching sighting streamed so far.
+
+    Where sightings arrive in load order, these are the stored alerts as they
+    are. An earlier sighting that arrives late corrects its alert.
+    """
+    alerts = store.read(table)
+    if alerts is None:
+        schema = "search_id long, job_post_id string, ingest_seq long, title string, company string, link string, loaded_at timestamp"
+        return store.spark.createDataFrame([], schema)
+    return _first_per_key(alerts, "search_id", "job_post_id")
 
 
 def panel_refresher(store: TableStore, table: str = "stream_dashboard_panels", k: int = 20, fold_after: int = 16):
