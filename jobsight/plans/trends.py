@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobsight.operators import pay, terms
+from jobsight.operators import pay, rivals, terms
 from jobsight.operators import trends as T
 from jobsight.plans.common import job_facts, staging
 
@@ -25,3 +25,8 @@ def description_terms_by_function(spark: SparkSession, root: str) -> DataFrame:
 def pay_by_title(spark: SparkSession, root: str) -> DataFrame:
     """The pay that job descriptions state, per country and title."""
     return pay.pay_by_title(staging(spark, root))
+
+
+def employer_rivals(spark: SparkSession, root: str) -> DataFrame:
+    """For each employer, those that advertise the same titles in the same places."""
+    return rivals.employer_rivals(job_facts(spark, root, "job_cmp_name", "job_title", "job_place"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from jobsight.operators.masters import build_job_facts, company_names
 from jobsight.operators.reports import dashboard_panels
 from jobsight.plans.common import REPORT_AS_OF
+from jobsight.plans.sql import expected_sql
 from jobsight.sources.store import TableStore
-from jobsight.sources.tables import read_staging
+from jobsight.sources.tables import read_search_terms, read_staging
 from jobsight.streaming import jobs, keyed, sinks, sources
-from tests.conftest import data_dir, spark_rows
+from tests.conftest import data_dir, spark_rows, sql_rows
 
 
 def _panels(rows):
@@ -66,3 +67,27 @@ def test_first_sightings_are_emitted_once(spark, tmp_path):
         jobs.start_first_sightings(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
     firsts = rows.where("job_id is not null").groupBy("job_id").agg(F.min("ingest_seq"))
     assert spark_rows(store.read("stream_first_sightings").select("job_post_id", "ingest_seq")) == spark_rows(firsts)
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_alerts_across_stops(spark, tmp_path, backwards):
+    """Sightings arrive in two halves with a restart between, and are streamed again from the start of a new checkpoint."""
+    root = data_dir("odd")
+    rows, searches = read_staging(spark, root), read_search_terms(spark, root)
+    middle = rows.agg(F.percentile_approx("ingest_seq", 0.5)).first()[0]
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def run(checkpoint, files):
+        stream = sources.staging_stream(spark, str(tmp_path / "landing"), files)
+        jobs.start_search_alerts(stream, searches, store, str(tmp_path / checkpoint)).awaitTermination()
+
+    for half in sorted((False, True), reverse=backwards):
+        _land(rows.where((F.col("ingest_seq") > middle) == half), tmp_path / "landing", 1)
+        run("checkpoint", 1)
+    want = sql_rows(root, expected_sql("stream_search_alerts"))[1]
+    assert len(want) > 20
+    assert spark_rows(sinks.read_search_alerts(store)) == want
+    if not backwards:
+        assert spark_rows(store.read("stream_search_alerts")) == want
+    run("another", 9)
+    assert spark_rows(sinks.read_search_alerts(store)) == want

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from jobsight.operators import search as S
+from jobsight.operators.relevance import search_by_relevance
 from jobsight.plans import search
 from jobsight.plans.sql import expected_sql
+from jobsight.schemas import STAGING_SCHEMA
 from jobsight.sources.tables import read_search_terms, read_staging
 from tests.conftest import data_dir, spark_rows, sql_rows
 
@@ -18,6 +23,7 @@ CASES = [
     (search.search_overlap, "search_overlap"),
     (search.matches_per_search_and_type, "matches_per_search_and_type"),
     (search.keyword_trend_by_month, "keyword_trend_by_month"),
+    (search.search_jobs_by_relevance, "search_jobs_by_relevance"),
 ]
 
 
@@ -52,6 +58,32 @@ def test_newest_matches_of_a_search_with_a_high_limit(spark):
     assert [(r["rank"], r["ingest_seq"]) for r in got] == list(enumerate(newest[:1500], 1))
 
 
+def test_relevance_of_made_up_jobs(spark):
+    """Repeats and short texts score higher; conditions and older sightings leave jobs out."""
+    job = {"title": "Nurse", "employment_type": "Full-time", "snapshot_stamp": "", "loaded_at": dt.datetime(2022, 5, 1)}
+    sightings = [
+        {"job_id": "once", "description": "C++ and more words than the other texts"},
+        {"job_id": "often", "description": "c++, C++; (C++)"},
+        {"job_id": "part", "description": "C++", "employment_type": "Part-time"},
+        {"job_id": "past", "description": "C++"},
+        {"job_id": "past", "description": None},
+        {"job_id": "tie", "description": "c++, C++; (C++)"},
+        {"job_id": None, "description": "C++"},
+    ]
+    rows = [tuple((job | {"ingest_seq": i} | s).get(c) for c in STAGING_SCHEMA.fieldNames()) for i, s in enumerate(sightings)]
+    table = spark.createDataFrame(rows, STAGING_SCHEMA)
+    conditions = "search_id long, keyword string, location string, job_types array<string>, within_days int, max_results int, company_names array<string>, levels array<string>"
+    searches = [(1, "C++ c++", None, ["Full-time"], None, 9, None, None), (2, "c++", None, ["Full-time"], None, 1, None, None), (3, " - ", None, ["Full-time"], None, 9, None, None)]
+    searches = spark.createDataFrame(searches, conditions)
+    got = search_by_relevance(table, searches).orderBy("search_id", "rank").collect()
+    assert [(r.search_id, r["rank"], r.job_post_id) for r in got] == [(1, 1, "often"), (1, 2, "tie"), (1, 3, "once"), (2, 1, "often")]
+    # Five jobs, four of them with the term; 'often' has it 3 times among 4 terms.
+    lengths = [9, 4, 2, 1, 4]
+    want = math.log(1 + 1.5 / 4.5) * 2.2 * 3 / (3 + 1.2 * (0.25 + 0.75 * 4 / (sum(lengths) / 5)))
+    assert got[0].score == pytest.approx(want)
+    assert search_by_relevance(table.limit(0), searches).count() == 0
+
+
 def test_rare_characters_leave_few_candidates(spark):
     """Made up: many titles share a keyword's first characters, few its rarest ones."""
     titles = [f"Data {w} {i}" for i in range(50) for w in ("Analyst", "Entry", "Steward")] + ["Data Engineer", "big data ENGINEER", "Engineer", "Ox"]
