@@ -6,8 +6,8 @@ one language holds several kinds of text. A text takes the language of the
 centroid with the highest cosine. It is rejected when even that is low for its
 length: longer texts come closer to every centroid, the right one most of all.
 
-Document frequencies come from all labelled texts. The centroids are fitted on
-the driver on a sample of about ``fit_per_language`` texts of each language.
+Document frequencies come from all labelled texts. The centroids are fitted in
+one task for each language, on a sample of about ``fit_per_language`` texts.
 """
 
 from __future__ import annotations
@@ -91,8 +91,8 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_
     """Learn from ``labelled`` (doc_id, text, lang); rows without text or language are left out.
 
     Sampled texts are those whose ids have the smallest hashes, so a rerun fits
-    the same model. The driver holds the sample and a few centroids for each
-    language, which are as many as there are languages.
+    the same model. Of each language the driver holds only the centroids, of
+    16 KB each.
     """
     rows = labelled.select("doc_id", F.col("text").cast("binary"), F.col("lang").cast("string")).where("text is not null and lang is not null")
 
@@ -117,15 +117,20 @@ def fit_languages(labelled: DataFrame, centroids_per_language: int = 4, fit_per_
     languages = rows.groupBy("lang").agg(F.count("*").alias("texts"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = rows.join(F.broadcast(languages), "lang").where(share * F.col("texts") < fit_per_language)
-    by_language: dict[str, list[bytes]] = {}
-    for lang, counts in sample.select("text", "lang").mapInArrow(count, "lang string, counts binary").collect():
-        by_language.setdefault(lang, []).append(bytes(counts))
+
+    def fit(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(sorted(table.column("counts").to_pylist())), "<u2").reshape(-1, FEATURES)
+        centroids = cluster(unit_vectors(counts, idf), centroids_per_language)
+        typical = typical_scores(counts, centroids, idf)
+        return pa.table({"lang": table.column("lang")[:1], "centroids": [centroids.astype("<f4").tobytes()], "typical": [typical.tolist()]})
+
+    counts = sample.select("text", "lang").mapInArrow(count, "lang string, counts binary")
+    fitted = counts.groupBy("lang").applyInArrow(fit, "lang string, centroids binary, typical array<double>").collect()
     names, centroids, typical = [], [np.zeros((0, FEATURES), np.float32)], [np.ones(13)]
-    for lang in sorted(by_language):
-        counts = np.frombuffer(b"".join(sorted(by_language[lang])), "<u2").reshape(-1, FEATURES)
-        centroids.append(cluster(unit_vectors(counts, idf), centroids_per_language))
-        typical.append(typical_scores(counts, centroids[-1], idf))
-        names += [lang] * len(centroids[-1])
+    for row in sorted(fitted, key=lambda row: row.lang):
+        centroids.append(np.frombuffer(row.centroids, "<f4").reshape(-1, FEATURES))
+        typical.append(np.array(row.typical))
+        names += [row.lang] * len(centroids[-1])
     return LanguageModel(names, np.concatenate(centroids).astype(np.float32), idf, np.min(typical, axis=0))
 
 

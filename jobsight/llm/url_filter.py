@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from jobsight.sources.store import durable
 
-#: Public suffixes of two labels; every other suffix is a host's last label.
-TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "org.uk")
+#: Public suffixes of two labels, a kind of owner under a country; every other suffix is a host's last label.
+TWO_LABEL_SUFFIXES = r"^(ac|co|com|edu|go|gob|gouv|gov|mil|ne|net|or|org)\.[a-z]{2}$"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -49,14 +49,15 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _suffix(host: Column) -> Column:
+def host_suffix(host: Column, two_labels: str = TWO_LABEL_SUFFIXES) -> Column:
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(two.rlike(two_labels), two).otherwise(F.substring_index(host, ".", -1))
 
 
-def _domain(host: Column) -> Column:
+def registered_domain(host: Column, two_labels: str = TWO_LABEL_SUFFIXES) -> Column:
+    """A host's suffix and the label before it."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+    return F.when(two.rlike(two_labels), F.substring_index(host, ".", -3)).otherwise(two)
 
 
 def _shrink(level: DataFrame) -> DataFrame:
@@ -77,17 +78,17 @@ def _shrink(level: DataFrame) -> DataFrame:
     )
 
 
-def host_reputation(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 2.0, two_labels: str = TWO_LABEL_SUFFIXES) -> DataFrame:
     """(host, pages, mean, lower, upper) from labelled pages (host, good).
 
     ``mean`` is the posterior mean share of good pages, ``lower`` and ``upper``
     lie ``z`` posterior standard deviations from it. Rows without a label or
-    host say nothing.
+    host say nothing. ``two_labels`` is a pattern of the suffixes of two labels.
     """
     hosts = outcomes.where("good is not null and host is not null").groupBy("host").agg(
         F.sum(F.col("good").cast("int")).alias("good"), F.count("*").alias("pages")
     )
-    hosts = durable(hosts.withColumn("domain", _domain(F.col("host"))).withColumn("suffix", _suffix(F.col("host"))))
+    hosts = durable(hosts.withColumn("domain", registered_domain(F.col("host"), two_labels)).withColumn("suffix", host_suffix(F.col("host"), two_labels)))
     total = ["good", "pages"]
     domains = hosts.groupBy("suffix", "domain").agg(*[F.sum(c).alias(c) for c in total])
     suffixes = domains.groupBy("suffix").agg(*[F.sum(c).alias(c) for c in total])
@@ -100,7 +101,7 @@ def host_reputation(outcomes: DataFrame, z: float = 2.0) -> DataFrame:
     return hosts.select("host", "pages", "mean", (F.col("mean") - spread).alias("lower"), (F.col("mean") + spread).alias("upper"))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_good: float = 0.3) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_good: float = 0.3, two_labels: str = TWO_LABEL_SUFFIXES) -> DataFrame:
     """A verdict for every row of ``pages`` (page_id, url): the longest fitting rule's, else the host's reputation's.
 
     Hosts without labelled pages are allowed. A null url, or one without
@@ -113,7 +114,7 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], least_g
         for r in sorted(rules, key=lambda r: -len(r.name))
     ]
     none = F.lit(None).cast("struct<rule: string, verdict: string>")
-    reputation = durable(host_reputation(outcomes))
+    reputation = durable(host_reputation(outcomes, two_labels=two_labels))
     by_reputation = F.when(F.col("upper") < least_good, F.lit("block")).otherwise(F.lit("allow"))
     return (
         judged.withColumn("fit", F.coalesce(*fitting, none))
