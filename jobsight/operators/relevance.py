@@ -28,13 +28,14 @@ def term_counts(staging: DataFrame, terms: DataFrame) -> DataFrame:
     """(ingest_seq, length, term, found) for each of ``terms`` (term) in each staged row's title and description.
 
     The empty term is found once in every text. Texts are cut into terms where
-    they are read, and only counts of searched terms are shuffled.
+    they are read, and only counts of searched terms are shuffled. Of the two
+    sides of a semi-join, Spark can send only the searched terms to all tasks.
     """
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))
     texts = staging.where("job_id is not null").select("ingest_seq", all_terms(composed(text)).alias("terms"))
     held = texts.select("ingest_seq", F.size("terms").alias("length"), F.explode(F.array_append("terms", F.lit(_EVERY_TEXT))).alias("term"))
-    wanted = terms.union(terms.sparkSession.createDataFrame([(_EVERY_TEXT,)], "term string")).distinct()
-    return held.join(wanted, "term").groupBy("ingest_seq", "length", "term").agg(F.count("*").alias("found"))
+    wanted = terms.union(terms.sparkSession.range(1).select(F.lit(_EVERY_TEXT)))
+    return held.join(wanted, "term", "left_semi").groupBy("ingest_seq", "length", "term").agg(F.count("*").alias("found"))
 
 
 def _weight(jobs: int, mean_length: float) -> Column:
@@ -53,7 +54,8 @@ def search_by_relevance(staging: DataFrame, searches: DataFrame, as_of: _dt.date
     """
     asked = searches.select("search_id", F.explode(F.array_distinct(all_terms(composed("keyword")))).alias("term"))
     winners = latest_per_key(staging, _JOB_COLUMNS).drop("count_records")
-    counts = durable(term_counts(staging, asked.select("term")).join(winners, "ingest_seq"))
+    # Both sides grow with the jobs, which Spark's guess from the size of the files does not show.
+    counts = durable(term_counts(staging, asked.select("term")).join(winners.hint("merge"), "ingest_seq"))
     jobs, mean_length = counts.where(F.col("term") == _EVERY_TEXT).agg(F.count("*"), F.avg("length")).first()
     term_jobs = counts.groupBy("term").agg(F.count("*").alias("term_jobs"))
     weights = counts.join(term_jobs, "term").withColumn("weight", _weight(jobs, mean_length or 1.0))

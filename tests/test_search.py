@@ -96,3 +96,19 @@ def test_rare_characters_leave_few_candidates(spark):
     assert found <= pairs
     assert len(pairs) < len(by_first) / 4
     assert S.keyword_candidates(table, searches.limit(0)).count() == 0
+
+
+def test_relevance_sends_no_texts_to_all_tasks(spark, tmp_path):
+    """Texts compress to small files but have many terms: more than may be sent to every task here."""
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("word"), i.cast("string"))))
+    job = {"ingest_seq": F.col("id"), "job_id": F.col("id").cast("string"), "employment_type": F.lit("Full-time"), "description": words}
+    columns = [job.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA]
+    spark.range(2000).select(*columns).write.parquet(str(tmp_path / "postings"))
+    search = "1L search_id, 'word7' keyword, string(null) location, array('Full-time') job_types, int(null) within_days, 3 max_results, cast(null as array<string>) company_names, cast(null as array<string>) levels"
+    spark.sql(f"select {search}").write.parquet(str(tmp_path / "searches"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "8m")
+    try:
+        got = search_by_relevance(spark.read.parquet(str(tmp_path / "postings")), spark.read.parquet(str(tmp_path / "searches"))).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert sorted((r["rank"], r.job_post_id) for r in got) == [(1, "0"), (2, "1"), (3, "10")]
