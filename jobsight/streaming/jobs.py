@@ -82,14 +82,14 @@ def start_first_sightings(
     staged: DataFrame, store: TableStore, checkpoint: str, table: str = "stream_first_sightings", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Each posting key once, at its first sighting; ``sinks.read_first_sightings`` returns them."""
-    return _start(keyed.first_sightings(staged), "first_sightings", checkpoint, sinks.batch_appender(store, table), trigger)
+    return _start(keyed.first_sightings(staged), "first_sightings", checkpoint, sinks.batch_appender(store, table), trigger, mode="update")
 
 
 def start_search_alerts(
     staged: DataFrame, searches: DataFrame, store: TableStore, checkpoint: str, table: str = "stream_search_alerts", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Alert each saved search once about every job that newly matches it; ``sinks.read_search_alerts`` returns the alerts."""
-    return _start(keyed.search_alerts(staged, searches), "search_alerts", checkpoint, sinks.batch_appender(store, table), trigger)
+    return _start(keyed.search_alerts(staged, searches), "search_alerts", checkpoint, sinks.batch_appender(store, table), trigger, mode="update")
 
 
 def start_dashboard_panels(

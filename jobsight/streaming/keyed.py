@@ -50,16 +50,17 @@ def _pick(frames: Iterator[pd.DataFrame], latest: bool) -> tuple[int, pd.DataFra
 
 
 def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key with the lowest ingest_seq: once, and again only if a lower number arrives later."""
+    """The row of each key with the lowest ingest_seq: once, and again only if a lower number arrives later.
 
-    def emit(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seq, frame, at = _pick(frames, latest=False)
-        if not state.exists or seq < state.get[0]:
-            state.update((seq,))
-            yield frame.iloc[at : at + 1]
-
-    grouped = _one_per_key(rows, keys, latest=False).groupBy(*keys)
-    return grouped.applyInPandasWithState(emit, rows.schema, "ingest_seq long", "append", GroupStateTimeout.NoTimeout)
+    For update mode, in which a micro-batch gives the first row of every key it
+    has rows of. That row is new if it bears the micro-batch's own time, which
+    stays the same when the micro-batch is repeated.
+    """
+    others = [c for c in rows.columns if c not in (*keys, "ingest_seq")]
+    timed = rows.withColumn("_arrived", F.current_timestamp())
+    firsts = timed.groupBy(*keys).agg(F.min(F.struct("ingest_seq", "_arrived", *others)).alias("_first"))
+    new = firsts.where(F.col("_first._arrived") == F.current_timestamp())
+    return new.select(*[c if c in keys else f"_first.{c}" for c in rows.columns])
 
 
 def first_sightings(staged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from jobsight.operators.masters import build_job_facts, company_names
 from jobsight.operators.reports import dashboard_panels
 from jobsight.plans.common import REPORT_AS_OF
 from jobsight.plans.sql import expected_sql
+from jobsight.schemas import STAGING_SCHEMA
 from jobsight.sources.store import TableStore
 from jobsight.sources.tables import read_search_terms, read_staging
 from jobsight.streaming import jobs, keyed, sinks, sources
@@ -91,3 +92,20 @@ def test_alerts_across_stops(spark, tmp_path, backwards):
         assert spark_rows(store.read("stream_search_alerts")) == want
     run("another", 9)
     assert spark_rows(sinks.read_search_alerts(store)) == want
+
+
+def _made_up(spark, sightings):
+    """Staged rows of made-up jobs, from (ingest_seq, job_id)."""
+    rows = spark.createDataFrame(sightings, "ingest_seq long, job_id string")
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in STAGING_SCHEMA])
+
+
+def test_first_sightings_after_late_rows(spark, tmp_path):
+    """A lower number that arrives later is emitted, a higher one is not, and no key costs a call of Python."""
+    store = TableStore(spark, str(tmp_path / "store"))
+    for sightings in ([(5, "a"), (6, "a")], [(7, "a"), (3, "a")], [(4, "a"), (9, "b")]):
+        _land(_made_up(spark, sightings), tmp_path / "landing", 1)
+        stream = sources.staging_stream(spark, str(tmp_path / "landing"), 1)
+        jobs.start_first_sightings(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
+    assert spark_rows(store.read("stream_first_sightings").select("job_post_id", "ingest_seq")) == [("a", 3), ("a", 5), ("b", 9)]
+    assert "Pandas" not in keyed.first_sightings(stream)._jdf.queryExecution().analyzed().toString()
