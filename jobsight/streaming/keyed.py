@@ -1,15 +1,19 @@
 """Streams with state per key: what a sighting changes, given the one that was known before.
 
-Spark keeps the state in the query's checkpoint. A micro-batch reads and writes
-the state of its own keys only, so its work does not grow with the history, and
-a repeated micro-batch starts from the state before it.
-
-Rows of one key are first reduced within every Arrow batch, so a key that holds
-a large share of all rows reaches its task as a few of them.
+Spark keeps the state in the query's checkpoint, and a repeated micro-batch
+starts from the state before it. First rows are kept by a streaming aggregate.
+What needs the row known before goes through Python, where a call costs far more
+than a row. So keys share their state in many small parts, and a micro-batch
+reads and writes the parts of its own keys only.
+
+Rows of one key are first reduced where they are read, so a key that holds a
+large share of all rows reaches its task as a few of them.
 """
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,30 +29,23 @@ from jobsight.operators.search import match_arriving
 
 _CHANGE_SCHEMA = "panel string, label string, change long"
 
+# Into so many parts the state of all keys is dealt: four million keys make parts of about 1,000. A checkpoint depends on it.
+_STATE_PARTS = 2**12
+
 
-def _one_per_key(rows: DataFrame, keys: list[str], latest: bool) -> DataFrame:
-    """Of the rows of each key in an Arrow batch, the one with the highest (or lowest) ingest_seq."""
+def _latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the rows of each key in an Arrow batch, the one with the highest ingest_seq."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seqs = batch.column("ingest_seq").to_pylist()
-            order = sorted(range(batch.num_rows), key=seqs.__getitem__, reverse=not latest)
+            order = sorted(range(batch.num_rows), key=seqs.__getitem__)
             last = dict(zip(zip(*[batch.column(k).take(pa.array(order, pa.int64())).to_pylist() for k in keys]), order))
             yield batch.take(pa.array(sorted(last.values()), pa.int64()))
 
     return rows.mapInArrow(reduce, rows.schema)
 
 
-def _pick(frames: Iterator[pd.DataFrame], latest: bool) -> tuple[int, pd.DataFrame, int]:
-    """The highest (or lowest) ingest_seq, and its row as a frame and a position in it."""
-    found = []
-    for frame in frames:
-        seqs = frame["ingest_seq"].to_numpy()
-        at = int(seqs.argmax() if latest else seqs.argmin())
-        found.append((int(seqs[at]), frame, at))
-    return (max if latest else min)(found, key=lambda row: row[0])
-
-
 def _firsts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key with the lowest ingest_seq: once, and again only if a lower number arrives later.
 
@@ -99,24 +96,25 @@ def panel_changes(staged: DataFrame, month: int = 4) -> DataFrame:
     rows = staged.select("ingest_seq", F.explode(F.array(*keyed)).alias("row")).select("ingest_seq", "row.*").where("key is not null")
 
     def groups(in_month: bool, labels: list) -> set[tuple]:
+        if not labels:
+            return {("total_companies", None)}
         return {*zip(panels, labels), ("total_jobs", None), *([("jobs_in_month", None)] if in_month else [])}
 
-    def change(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if key[0] == "employer":
-            old, new = set(), set() if state.exists else {("total_companies", None)}
-            if new:
-                state.update((0, False, []))
-        else:
-            (seq, frame, at), known = _pick(frames, latest=True), state.getOption
-            if known and known[0] >= seq:
-                return
-            now = (seq, bool(frame["in_month"].iat[at]), list(frame["labels"].iat[at]))
-            old, new = groups(*known[1:]) if known else set(), groups(*now[1:])
-            state.update(now)
-        changes = [(*group, 1) for group in new - old] + [(*group, -1) for group in old - new]
-        if changes:
-            yield pd.DataFrame(changes, columns=["panel", "label", "change"])
-
-    grouped = _one_per_key(rows, ["kind", "key"], latest=True).groupBy("kind", "key")
-    kept = "ingest_seq long, in_month boolean, labels array<string>"
-    return grouped.applyInPandasWithState(change, _CHANGE_SCHEMA, kept, "append", GroupStateTimeout.NoTimeout)
+    def change(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = json.loads(state.get[0]) if state.exists else {"job": {}, "employer": {}}
+        changes = Counter()
+        for frame in frames:
+            for kind, key, seq, in_month, labels in zip(*[frame[c].tolist() for c in ("kind", "key", "ingest_seq", "in_month", "labels")]):
+                old, now = known[kind].get(key), [seq, in_month, list(labels)]
+                if old is None or old[0] < seq:
+                    known[kind][key] = now
+                    changes.update(groups(*now[1:]))
+                    changes.subtract(groups(*old[1:]) if old else ())
+        state.update((json.dumps(known, ensure_ascii=False),))
+        changed = [(*group, n) for group, n in changes.items() if n]
+        if changed:
+            yield pd.DataFrame(changed, columns=["panel", "label", "change"])
+
+    part = F.pmod(F.xxhash64("kind", "key"), F.lit(_STATE_PARTS)).alias("part")
+    grouped = _latest_per_key(rows, ["kind", "key"]).select(part, "*").groupBy("part")
+    return grouped.applyInPandasWithState(change, _CHANGE_SCHEMA, "known string", "append", GroupStateTimeout.NoTimeout)

@@ -109,3 +109,13 @@ def test_first_sightings_after_late_rows(spark, tmp_path):
         jobs.start_first_sightings(stream, store, str(tmp_path / "checkpoint")).awaitTermination()
     assert spark_rows(store.read("stream_first_sightings").select("job_post_id", "ingest_seq")) == [("a", 3), ("a", 5), ("b", 9)]
     assert "Pandas" not in keyed.first_sightings(stream)._jdf.queryExecution().analyzed().toString()
+
+
+def test_panel_state_is_shared_by_many_jobs(spark, tmp_path):
+    """Python is called once for each part of the state, not once for each job."""
+    _land(_made_up(spark, [(i, f"job {i}") for i in range(9000)]), tmp_path / "landing", 1)
+    store = TableStore(spark, str(tmp_path / "store"))
+    query = jobs.start_dashboard_panels(sources.staging_stream(spark, str(tmp_path / "landing")), store, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4096
+    assert store.read("stream_dashboard_panels").where("panel = 'total_jobs'").first()["value"] == 9000
