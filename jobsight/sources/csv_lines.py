Read short CSV files whole instead of joining their lines

Symptom: export_postings_csv read every exported file twice and shuffled its text twice before it returned a row.
Evidence: On 98,072 postings in 909 files, 340,671 rows were read and 308 MB shuffled, 200 MB of it only to put lines back in order.
Fix: A file of up to 4 MB is read as one text, in which its task finds the records alone. Only longer files are still read in blocks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1062 -> 734 s, shuffle 3.13 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.44 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 204 -> 136 MB; at 6 GB of input CPU 3905 -> 3185 s, shuffle 18.78 -> 6.18 GB, spill 0.00 -> 0.00 GB, read 26.40 -> 14.65 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 252 -> 136 MB; with hot keys, at 1 GB of input CPU 1059 -> 938 s, shuffle 3.12 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.43 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 204 -> 136 MB.

@@ -1,32 +1,61 @@
-"""Records of CSV files of any size, split among many tasks.
+"""Records of CSV files of any size.
+
+Most files are short, as a scraper's run finds a few hundred postings. A short file
+is read whole, so its task finds the records alone. Long files are split among tasks.
 
 A line break ends a record only outside quotes, and whether a line begins inside
 quotes depends on all text before it. It is enough to know whether that text has
-an odd number of quotes. So the quotes are counted per block of a file first; the
+an odd number of quotes. So the quotes are counted per block of a long file first; the
 counts are few and are summed up along each file. Every block then knows how it
 begins and which number its first record has, without reading the others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsight.sources.store import written
 
+# One record: quoted sections (which may hold line breaks), other text, then a
+# line end or the end of the file. An unclosed quote runs to the end of the file.
+RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+(?:\r?\n|\z)'
+
+#: No longer file is held in one row.
+WHOLE_FILE_BYTES = 4 << 20
+
 _BLOCK = ["file_path", "block"]
+_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+
+def records_of_text(files: DataFrame, text: str | Column, *others: str | Column) -> DataFrame:
+    """One row per record of each file's whole ``text``: the columns ``others``, record_no from 0, record with its line end."""
+    found = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+    return files.select(*others, F.posexplode(found).alias("record_no", "record")).where(F.col("record") != F.lit(""))
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, record_no, record) of all CSV files under ``path``, headers as record 0.
 
     ``record`` keeps its line end, and only a file's last record can lack one. A
-    quote that is never closed makes all text after it one record, which is
-    returned as null, as it may be too large for a row.
+    quote that is never closed makes all text after it one record. In a long file
+    that record is returned as null, as it may be too large for a row.
 
-    How many tasks read a file follows from ``spark.sql.files.maxPartitionBytes``.
+    Files above ``WHOLE_FILE_BYTES`` or ``spark.sql.files.maxPartitionBytes`` are
+    long. How many tasks read a long file follows from that setting.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
+    files = spark.read.format("binaryFile").options(**_FILES).load(path)
+    size = F.col("_metadata.file_size")
+    most = min(WHOLE_FILE_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    short = records_of_text(files.where(size <= most), F.col("content").cast("string"), F.col("_metadata.file_path").alias("file_path"))
+    if files.where(size > most).isEmpty():  # answered from the list of files
+        return short
+    return short.unionByName(_records_of_long_files(spark, path, most))
+
+
+def _records_of_long_files(spark: SparkSession, path: str, above: int) -> DataFrame:
+    """``csv_records`` of the files with more than ``above`` bytes, each read by many tasks."""
+    lines = spark.read.options(**_FILES, lineSep="\n").text(path).where(F.col("_metadata.file_size") > above)
     lines = lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),

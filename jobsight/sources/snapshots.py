@@ -20,11 +20,8 @@ from pyspark.sql import functions as F
 from jobsight.functions.text import null_na_tokens
 from jobsight.operators.ordering import number_rows
 from jobsight.schemas import NA_TOKENS, RAW_POSTING_SCHEMA, SCRAPED_COLUMNS, STAGING_SCHEMA
-from jobsight.sources.csv_lines import csv_records
+from jobsight.sources.csv_lines import csv_records, records_of_text
 
-# One record: quoted sections (which may hold line breaks), other text, then a
-# line end or the end of the file. An unclosed quote runs to the end of the file.
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+(?:"|\z)|[^"\r\n]++|\r(?!\n))*+(?:\r?\n|\z)'
 QUOTED_PATTERN = r'"(?:[^"]++|"")*+(?:"|\z)'
 
 #: No file has more well-formed records: it is one string, below 2 GiB, and a record has at least eleven bytes.
@@ -50,10 +47,7 @@ def split_records(files: DataFrame, content: str = "content") -> DataFrame:
     break of a text that ends inside an open quote belongs to the text.
     """
     others = [c for c in files.columns if c != content]
-    matches = files.select(
-        *others, F.posexplode(F.regexp_extract_all(F.col(content), F.lit(RECORD_PATTERN), 0)).alias("record_no", "record")
-    )
-    return _judge_records(matches.where(F.col("record") != F.lit("")))
+    return _judge_records(records_of_text(files, content, *others))
 
 
 def _judge_records(records: DataFrame) -> DataFrame:

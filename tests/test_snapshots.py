@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsight.plans import snapshots as P
-from jobsight.schemas import SCRAPED_COLUMNS, STAGING_SCHEMA
+from jobsight.schemas import NA_TOKENS, SCRAPED_COLUMNS, STAGING_SCHEMA
+from jobsight.sources import csv_lines
 from jobsight.sources import snapshots as SN
 from jobsight.sources.tables import read_snapshot_files, read_staging
 from tests import csv_rules
@@ -227,3 +228,19 @@ def test_export_writes_few_files(spark, tmp_path):
     SN.write_postings_csv(staged, str(tmp_path / "out"), "snapshot_stamp")
     folders = staged.select("snapshot_stamp").distinct().count()
     assert len(list((tmp_path / "out").rglob("*.csv"))) <= folders + 8
+
+
+def test_short_files_are_read_once_where_they_are(spark, tmp_path, monkeypatch):
+    """Files of a few hundred records need no shuffle, and give the rows that reading them in blocks gives."""
+    # Made-up postings: empty ones, one sighted twice, and texts that look like the ends of fields, records and files.
+    texts = [None, "", " ", "a", "a", '"', '""', "x,\n", '"\r\n",,\n', "None", "\\", "\r", "é \n\n"]
+    rows = [(text,) * 11 + (f"2023010{n % 3}_0",) for n, text in enumerate(texts)] + [(None,) * 6 + ("a\nb",) + (None,) * 4 + ("20230100_0",)]
+    table = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in (*SCRAPED_COLUMNS, "snapshot_stamp")))
+    SN.write_postings_csv(table, str(tmp_path / "out"), "snapshot_stamp")
+    short = SN.read_postings_csv(spark, str(tmp_path / "out"), "snapshot_stamp")
+    plan = short._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 10)
+    long = SN.read_postings_csv(spark, str(tmp_path / "out"), "snapshot_stamp")
+    assert short.count() == len(rows)
+    assert spark_rows(short) == spark_rows(long) == normalized(tuple(None if v in NA_TOKENS else v for v in r[:11]) + r[11:] for r in rows)
