Pair each two employers once when looking for rivals

Symptom: employer_rivals shuffled far more than it kept, and the more so the more employers share markets.
Evidence: On 98,072 postings it shuffled 29.0 MB. Pairs of employers made up 11.8 MB: each pair was built both ways, and most were listed a second time by the markets they share.
Fix: Two employers meet once, and both directions follow from that row. The second list holds only pairs whose shared market is the largest of one of them. Markets of a single employer are dropped before they are numbered, and jobs are counted once, after their spelling is unified.
Effect: at 1 GB of input CPU 515 -> 464 s, shuffle 1.17 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 671 -> 286 MB; at 6 GB of input CPU 2905 -> 1818 s, shuffle 7.25 -> 4.41 GB, spill 5.96 -> 3.39 GB, read 0.08 -> 0.08 GB, longest task 175 -> 86 s, peak JVM execution memory of a task 2449 -> 1313 MB; with hot keys, at 1 GB of input CPU 531 -> 512 s, shuffle 0.92 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 547 -> 273 MB.

@@ -6,9 +6,9 @@ facts make most of these pairs needless, without changing the result:
 
 * Employers that share several markets also share one that is the largest
   market of neither. So nobody is paired within their own largest market.
-* Of the rivals that share just one market with an employer, all have the same
-  number of contested jobs. So only the first few of the market in the order of
-  ties can be listed.
+* All others share just one market, the largest of one of them. An employer's
+  rivals of this kind in a market all have the same number of contested jobs. So
+  only the first few of the market in the order of ties can be listed.
 """
 
 from __future__ import annotations
@@ -31,35 +31,48 @@ def _folded(c: str) -> Column:
 
 
 def market_members(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Employers (employer, rival_jobs, id) and members (market, id, jobs) from jobs (job_cmp_name, job_title, job_place).
+    """Employers (employer, rival_jobs, id) and members (market, size, id, jobs) from jobs (job_cmp_name, job_title, job_place).
 
-    Markets are numbered by size, smallest first. Employers are numbered in the
-    order of ties: fewest jobs first, then by name.
+    Markets are numbered by size, smallest first, without those of a single
+    employer. Employers are numbered in the order of ties: fewest jobs first,
+    then by name.
     """
-    exact = jobs.groupBy("job_cmp_name", "job_title", "job_place").agg(F.count("*").alias("jobs"))
-    named = exact.select(_folded("job_cmp_name").alias("employer"), _folded("job_title").alias("title"), _folded("job_place").alias("place"), "jobs")
-    held = durable(named.dropna().groupBy("employer", "title", "place").agg(F.sum("jobs").alias("jobs")))
+    named = jobs.select(_folded("job_cmp_name").alias("employer"), _folded("job_title").alias("title"), _folded("job_place").alias("place"))
+    held = durable(named.dropna().groupBy("employer", "title", "place").agg(F.count("*").alias("jobs")))
     employers = number_rows(held.groupBy("employer").agg(F.sum("jobs").alias("rival_jobs")), ["rival_jobs", "employer"], "id")
-    markets = number_rows(held.groupBy("title", "place").agg(F.count("*").alias("size")), ["size", "title", "place"], "market")
-    members = held.join(employers, "employer").join(markets, ["title", "place"])
+    shared = held.groupBy("title", "place").agg(F.count("*").alias("size")).where("size > 1")
+    markets = number_rows(shared, ["size", "title", "place"], "market")
+    members = held.join(markets, ["title", "place"]).join(employers, "employer")
     return employers, durable(members.select("market", "size", "id", "jobs"))
 
 
+def _with_largest(members: DataFrame) -> DataFrame:
+    """``members`` with each employer's largest market, top, and its jobs there, top_jobs."""
+    largest = members.groupBy("id").agg(F.max_by(F.struct(F.col("market").alias("top"), F.col("jobs").alias("top_jobs")), "market").alias("_t"))
+    return durable(members.join(largest.select("id", "_t.*"), "id"))
+
+
 def _sharing_several(members: DataFrame) -> DataFrame:
     """(id, rival, contested_jobs) of all employers that share a market that is the largest of neither."""
-    largest = members.groupBy("id").agg(F.max_by(F.struct(F.col("market").alias("top"), F.col("jobs").alias("top_jobs")), "market").alias("_t"))
-    inner = members.join(largest.select("id", "_t.*"), "id").where("market <> top")
+    inner = members.where("market <> top")
     stripes = F.ceil(F.col("size") / F.lit(_STRIPE))
     left = inner.withColumn("stripe", F.pmod(F.xxhash64("id"), stripes))
-    right = inner.select("market", F.col("id").alias("rival"), F.col("top").alias("rival_top"), F.explode(F.sequence(F.lit(0), stripes - 1)).alias("stripe"))
-    pairs = left.join(right, ["market", "stripe"]).where("id <> rival")
-    pairs = pairs.groupBy("id", "rival", "top", "top_jobs", "rival_top").agg(F.sum("jobs").alias("jobs"))
-    # The one market still missing is the smaller of both largest ones, if the other employer is in it too.
-    other = F.when(F.col("top") < F.col("rival_top"), F.col("rival")).otherwise(F.col("id"))
-    found = members.select(F.col("market").alias("missing"), F.col("id").alias("other"), F.col("jobs").alias("found"))
-    pairs = pairs.withColumn("missing", F.least("top", "rival_top")).withColumn("other", other).join(found, ["missing", "other"], "left")
-    more = F.when(F.col("found").isNull(), 0).when(F.col("top") <= F.col("rival_top"), F.col("top_jobs")).otherwise(F.col("found"))
-    return pairs.select("id", "rival", (F.col("jobs") + more).alias("contested_jobs"))
+    right = inner.select(
+        "market",
+        F.col("id").alias("rival"),
+        F.col("jobs").alias("rival_jobs"),
+        F.col("top").alias("rival_top"),
+        F.explode(F.sequence(F.lit(0), stripes - 1)).alias("stripe"),
+    )
+    # Two employers meet once, first the one whose largest market is smaller. That market is the only one still missing, if the other is in it too.
+    pairs = left.join(right, ["market", "stripe"]).where("top < rival_top or top = rival_top and id < rival")
+    pairs = pairs.groupBy("id", "rival", "top", "top_jobs").agg(F.sum("jobs").alias("jobs"), F.sum("rival_jobs").alias("rival_jobs"))
+    found = members.select(F.col("market").alias("top"), F.col("id").alias("rival"), F.col("jobs").alias("found"))
+    pairs = pairs.join(found, ["top", "rival"], "left")
+    contested = F.col("jobs") + F.when(F.col("found").isNull(), 0).otherwise(F.col("top_jobs"))
+    rival_contested = F.col("rival_jobs") + F.coalesce("found", F.lit(0))
+    ways = [F.struct("id", "rival", contested.alias("contested_jobs")), F.struct(F.col("rival").alias("id"), F.col("id").alias("rival"), rival_contested.alias("contested_jobs"))]
+    return pairs.select(F.inline(F.array(*ways)))
 
 
 def employer_rivals(jobs: DataFrame, k: int = 20) -> DataFrame:
@@ -69,9 +82,11 @@ def employer_rivals(jobs: DataFrame, k: int = 20) -> DataFrame:
     without an employer, title or place are left out.
     """
     employers, members = market_members(jobs)
+    members = _with_largest(members)
     place = F.row_number().over(Window.partitionBy("market").orderBy("id"))
-    first = members.withColumn("place", place).where(F.col("place") <= k + 1).select("market", F.col("id").alias("rival"))
-    sharing_one = members.join(first, "market").where("id <> rival").select("id", "rival", F.col("jobs").alias("contested_jobs"))
+    first = members.withColumn("place", place).where(F.col("place") <= k + 1).select("market", F.col("id").alias("rival"), F.col("top").alias("rival_top"))
+    sharing_one = members.join(first, "market").where("id <> rival and market in (top, rival_top)").select("id", "rival", F.col("jobs").alias("contested_jobs"))
+    # A rival can be in both lists, with all contested jobs in the first.
     pairs = _sharing_several(members).unionByName(sharing_one).groupBy("id", "rival").agg(F.max("contested_jobs").alias("contested_jobs"))
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("contested_jobs"), "rival"))
     best = pairs.withColumn("rank", rank).where(F.col("rank") <= k)

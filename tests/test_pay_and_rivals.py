@@ -87,3 +87,22 @@ def test_spelling_does_not_part_rivals(spark):
     table = spark.createDataFrame(jobs, "job_cmp_name string, job_title string, job_place string")
     assert spark_rows(rivals.employer_rivals(table)) == [("acme", 1, "bolt", 2, 1), ("bolt", 1, "acme", 1, 2)]
     assert rivals.employer_rivals(table.limit(0)).count() == 0
+
+
+def test_markets_of_one_employer_are_left_out(spark):
+    """They pair nobody, but their jobs count as jobs of the rival. Repeated jobs count each, those without a name never."""
+    jobs = [("a", "t", "p")] * 2 + [("b", "t", "p"), ("c", "u", "p")] + [("b", "lonely", "p")] * 3 + [(None, "u", "p"), ("c", None, "p"), ("c", "t", None)]
+    table = spark.createDataFrame(jobs, "job_cmp_name string, job_title string, job_place string")
+    employers, members = rivals.market_members(table)
+    assert spark_rows(employers.select("employer", "rival_jobs")) == [("a", 2), ("b", 4), ("c", 1)]
+    assert spark_rows(members.select("market", "size", "jobs")) == [(1, 2, 1), (1, 2, 2)]
+    assert spark_rows(rivals.employer_rivals(table)) == [("a", 1, "b", 2, 4), ("b", 1, "a", 1, 2)]
+
+
+def test_two_employers_are_paired_once(spark):
+    """All share two markets, and a third is the largest of each: three pairs, listed both ways."""
+    jobs = [(e, t, "p") for e in "abc" for t in "tu"] + [(e, "v", "p") for e in "abcd"]
+    table = spark.createDataFrame(jobs, "job_cmp_name string, job_title string, job_place string")
+    pairs = rivals._sharing_several(rivals._with_largest(rivals.market_members(table)[1]))
+    assert spark_rows(pairs.drop("id", "rival")) == [(3,)] * 6
+    assert spark_rows(rivals.employer_rivals(table)) == _rivals(jobs, 20)
