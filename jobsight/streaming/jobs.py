@@ -33,10 +33,11 @@ def _start(df: DataFrame, name: str, checkpoint: str, batch_fn, trigger: dict, m
 def start_snapshot_ingest(
     files: DataFrame, store: TableStore, base_staging: DataFrame, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Load arriving snapshot files into the store's staging table, each file exactly once."""
-    base_top = base_staging.agg(F.max("ingest_seq")).first()[0]
-    loader = sinks.snapshot_loader(store, -1 if base_top is None else base_top)
-    return _start(files, "snapshot_ingest", checkpoint, loader, trigger)
+    """Load arriving snapshot files into the store's staging table, each file exactly once.
+
+    ``base_staging`` is read when the first new file arrives, and not at all if none does.
+    """
+    return _start(files, "snapshot_ingest", checkpoint, sinks.snapshot_loader(store, base_staging), trigger)
 
 
 def start_job_master(

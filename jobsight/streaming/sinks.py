@@ -14,6 +14,7 @@ what it should, and no micro-batch rewrites what earlier ones stored.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame
@@ -146,16 +147,21 @@ def row_upserter(store: TableStore, table: str, key: str):
     return run
 
 
-def snapshot_loader(store: TableStore, base_top: int):
+def snapshot_loader(store: TableStore, base_staging: DataFrame):
     """foreachBatch function loading each new snapshot file into the store's staging table once.
 
     Files already recorded as loaded are skipped, so a replayed batch or a
     file that arrives again under a loaded name adds nothing. A batch's rows,
     its file records, its quarantined records and its highest ingest_seq
-    commit together; new ingest_seq values continue above ``base_top`` (the
-    input staging's highest) and above every committed batch.
+    commit together; new ingest_seq values continue above the highest of
+    ``base_staging`` and above every committed batch.
     """
 
+    @functools.cache
+    def base_top() -> int:
+        top = base_staging.agg(F.max("ingest_seq")).first()[0]
+        return -1 if top is None else top
+
     def run(files: DataFrame, batch_id: int) -> None:
         loaded = store.read("staging", part="files")
         if loaded is not None:
@@ -164,7 +170,7 @@ def snapshot_loader(store: TableStore, base_top: int):
         if files.limit(1).count() == 0:
             files.unpersist()
             return
-        after = max([base_top] + [int(v) for v in store.batch_marks("staging", "top")])
+        after = max([base_top()] + [int(v) for v in store.batch_marks("staging", "top")])
         records = parse_snapshot_files(files, number_files(files), after).persist()
         rows = records.where("well_formed").select(*STAGING_SCHEMA.fieldNames())
         bad = records.where("not well_formed").select("file_name", "raw")

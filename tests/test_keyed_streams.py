@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from jobsight.operators.masters import build_job_facts, company_names
 from jobsight.operators.reports import dashboard_panels
 from jobsight.plans.common import REPORT_AS_OF
 from jobsight.plans.sql import expected_sql
-from jobsight.schemas import STAGING_SCHEMA
+from jobsight.schemas import SCRAPED_COLUMNS, SNAPSHOT_FILES_SCHEMA, STAGING_SCHEMA
 from jobsight.sources.store import TableStore
 from jobsight.sources.tables import read_search_terms, read_staging
 from jobsight.streaming import jobs, keyed, sinks, sources
@@ -119,3 +121,22 @@ def test_panel_state_is_shared_by_many_jobs(spark, tmp_path):
     query.awaitTermination()
     assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 4096
     assert store.read("stream_dashboard_panels").where("panel = 'total_jobs'").first()["value"] == 9000
+
+
+def test_base_staging_is_read_only_for_new_files(spark, tmp_path):
+    """Made-up files of one record each; new rows are numbered above the base table and all loaded rows."""
+    text = ",".join(SCRAPED_COLUMNS) + "\n1,a,b,c,d,e,f,g,h,i,j\n"
+    store, landing = TableStore(spark, str(tmp_path / "store")), str(tmp_path / "landing")
+
+    def deliver(name, base, run):
+        spark.createDataFrame([(name, dt.datetime(2023, 1, 1), text)] * 2, SNAPSHOT_FILES_SCHEMA).write.mode("append").parquet(landing)
+        stream = sources.snapshot_row_stream(spark, landing, 100)
+        jobs.start_snapshot_ingest(stream, store, base, str(tmp_path / run)).awaitTermination()
+        return sorted(r.ingest_seq for r in store.read("staging").collect())
+
+    numbers = spark.createDataFrame([(5,), (None,), (70,)], "ingest_seq long")
+    assert deliver("data_1.csv", numbers.limit(0), "first") == [0]
+    assert deliver("data_2.csv", numbers, "second") == [0, 71]
+    assert deliver("data_3.csv", numbers.where("ingest_seq < 70"), "third") == [0, 71, 72]
+    unreadable = numbers.select(F.raise_error(F.lit("the base table was read")).cast("long").alias("ingest_seq"))
+    assert deliver("data_3.csv", unreadable, "again") == [0, 71, 72]
