@@ -55,9 +55,9 @@ def _judge_records(records: DataFrame) -> DataFrame:
     record = F.col("record")
     closed = (F.char_length(record) - F.char_length(F.replace(record, F.lit('"')))) % 2 == 0
     ended = closed & record.endswith("\n")
-    judged = records.where("record_no > 0").withColumns({"raw": F.when(ended, F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record), "_ended": ended})
-    fields = F.size(F.split(F.regexp_replace("raw", QUOTED_PATTERN, ""), ",", -1))
-    return judged.withColumn("well_formed", F.col("_ended") & (fields == F.lit(len(SCRAPED_COLUMNS)))).drop("record", "_ended")
+    raw = F.when(ended, F.regexp_replace(record, r"\r?\n\z", "")).otherwise(record)
+    fields = F.size(F.split(F.regexp_replace(record, QUOTED_PATTERN, ""), ",", -1))
+    return records.where("record_no > 0").withColumns({"raw": raw, "well_formed": ended & (fields == F.lit(len(SCRAPED_COLUMNS)))}).drop("record")
 
 
 def decode_fields(records: DataFrame, na_values: tuple[str, ...] = NA_TOKENS) -> DataFrame:
@@ -143,7 +143,9 @@ def read_postings_csv(spark, path: str, folder_by: str | None = None, na_values:
     there, which need no path escaping); without it, the file name's snapshot
     stamp is.
     """
-    decoded = decode_fields(_judge_records(csv_records(spark, path)).where("well_formed"), na_values)
+    # All that are left are well formed. Without the literal Spark would judge each of them again.
+    good = _judge_records(csv_records(spark, path)).where("well_formed").withColumn("well_formed", F.lit(True))
+    decoded = decode_fields(good, na_values)
     if folder_by is None:
         name = F.regexp_extract("file_path", r"([^/]+)$", 1)
         return decoded.select(*SCRAPED_COLUMNS, stamp_from_file_name(name).alias("snapshot_stamp"))

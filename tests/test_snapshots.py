@@ -240,6 +240,7 @@ def test_short_files_are_read_once_where_they_are(spark, tmp_path, monkeypatch):
     short = SN.read_postings_csv(spark, str(tmp_path / "out"), "snapshot_stamp")
     plan = short._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert plan.count("size(split(") == 1  # the fields of a record are counted once
     monkeypatch.setattr(csv_lines, "WHOLE_FILE_BYTES", 10)
     long = SN.read_postings_csv(spark, str(tmp_path / "out"), "snapshot_stamp")
     assert short.count() == len(rows)
